@@ -40,7 +40,7 @@ def list_text(items: Column, brackets: str = "[]") -> Column:
 
 
 def nested_text(value: Column, data_type: DataType) -> Column:
-    """``(5,[(2,1,[4])])``: structs in round brackets and arrays in square ones, to any depth."""
+    """``(5,[(2,1,[4])])``: structs in parentheses and arrays in square brackets, to any depth."""
     if isinstance(data_type, StructType):
         fields = [nested_text(value[field.name], field.dataType) for field in data_type]
         return F.concat(F.lit("("), F.concat_ws(",", *fields), F.lit(")"))

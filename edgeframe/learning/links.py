@@ -44,8 +44,8 @@ def candidate_features(edges: DataFrame) -> DataFrame:
 def predict_links(edges: DataFrame, changes: DataFrame, cutoff: datetime) -> Scored:
     """``a``, ``b``, ``n_mutual`` and ``score``, the probability that either will follow the other.
 
-    The model learns from the adds made before ``cutoff``. Later adds serve only to judge it, on the pairs that had
-    not linked by then.
+    The model learns from the adds made before ``cutoff``. Later adds serve only to measure it, on the pairs that
+    had not linked by then.
     """
     described = candidate_features(edges)
     features = [name for name in described.columns if name not in _IDENTITY]

@@ -1,4 +1,4 @@
-"""Fitting a probability to labelled rows, and judging it on rows that it has not seen."""
+"""Fitting a probability to labelled rows, and measuring it on rows that it has not seen."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

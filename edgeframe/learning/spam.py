@@ -42,8 +42,8 @@ def account_features(edges: DataFrame) -> DataFrame:
 def spam_scores(edges: DataFrame, reviews: DataFrame, cutoff: datetime) -> Scored:
     """``id`` and ``score``, the probability of being spam, for every vertex.
 
-    The model learns from the verdicts given before ``cutoff``, where one verdict of spam is enough. It is judged on
-    the accounts that were first reviewed later.
+    The model learns from the verdicts given before ``cutoff``, where one verdict of spam is enough. It is measured
+    on the accounts that were first reviewed later.
     """
     accounts = materialize(account_features(edges))
     verdicts = (

@@ -15,7 +15,7 @@ from edgeframe.operators.edges import links, undirected_edges, vertices
 from edgeframe.operators.undirected import arcs
 from edgeframe.support.frames import union_all
 from edgeframe.support.passes import LinkLayout, LoopState, chain, laid_out, with_own_links
-from edgeframe.support.scratch import materialize
+from edgeframe.support.scratch import ScratchTable, materialize
 from edgeframe.support.skew import attach, hot_keys, salted_join
 
 _PASSES_PER_SHORTCUT = 5
@@ -31,10 +31,10 @@ def name_groups(labels: DataFrame, name: str, **flags: Column) -> DataFrame:
 
     ``flags`` are further aggregates over the rows of each group.
     """
-    labels = materialize(labels)
+    stored = ScratchTable(labels)
     extras = [flag.alias(flag_name) for flag_name, flag in flags.items()]
-    groups = labels.groupBy("label").agg(F.min("id").alias(name), F.count("*").alias("n_members"), *extras)
-    return salted_join(labels.select("id", "label"), groups, ["label"], hot_keys(labels, "label")).drop("label")
+    groups = stored.rows.groupBy("label").agg(F.min("id").alias(name), F.count("*").alias("n_members"), *extras)
+    return salted_join(stored.rows.select("id", "label"), groups, ["label"], hot_keys(stored, "label")).drop("label")
 
 
 def _label_all(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -53,18 +53,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     remaining = undirected_edges(edges)
     while graph.save(remaining).count:
-        hot = hot_keys(graph.rows, "a", "b")
+        hot = graph.hot_keys("a", "b")
         first = _first_by_hash(F.col("label"), seed=len(merges)).alias("label")
         around = arcs(graph.rows)
         near = around.select("id", F.explode(F.array("id", "neighbor")).alias("label")).groupBy("id").agg(first)
         passed_on = salted_join(around, near, ["id"], hot)
-        merges.append(materialize(passed_on.groupBy(F.col("neighbor").alias("id")).agg(first)))
-        contracted = attach(graph.rows, merges[-1], ["a", "b"], hot).select("label_a", "label_b")
+        merges.append(ScratchTable(passed_on.groupBy(F.col("neighbor").alias("id")).agg(first)))
+        contracted = attach(graph.rows, merges[-1].rows, ["a", "b"], hot).select("label_a", "label_b")
         remaining = undirected_edges(contracted.toDF("src", "dst"))
 
     labels = graph.rows.toDF("id", "label")
     for merge in reversed(merges):
-        followed = salted_join(merge, labels.toDF("label", "final"), ["label"], hot_keys(merge, "label"), "left")
+        followed = salted_join(merge.rows, labels.toDF("label", "final"), ["label"], hot_keys(merge, "label"), "left")
         labels = followed.select("id", F.coalesce("final", "label").alias("label"))
     return name_groups(_label_all(edges, labels), "component")
 
@@ -110,7 +110,7 @@ def _reach_labels(live: DataFrame, seed: int) -> DataFrame:
         labels = labels.toDF("id", "ancestor", "descendant")
         state = LoopState(labels)
         while state.save(chain(labels, step, _PASSES_PER_SHORTCUT), changed=F.bool_or("changed")).metrics["changed"]:
-            labels = _take_shortcuts(state.rows.drop("changed"))
+            labels = _take_shortcuts(state.rows.drop("changed"), state.hot_keys("ancestor", "descendant"))
     return state.rows.drop("changed")
 
 
@@ -125,9 +125,8 @@ def _reach_pass(layout: LinkLayout, seed: int, labels: DataFrame) -> DataFrame:
     return received.agg(ancestor.alias("ancestor"), descendant.alias("descendant"), changed.alias("changed"))
 
 
-def _take_shortcuts(labels: DataFrame) -> DataFrame:
+def _take_shortcuts(labels: DataFrame, hot: list[int]) -> DataFrame:
     """Replace each ancestor by its own ancestor, and each descendant by its own descendant."""
-    hot = hot_keys(labels, "ancestor", "descendant")
     jumped = labels
     for name in ("ancestor", "descendant"):
         further = labels.select("id", name).toDF(name, "further")

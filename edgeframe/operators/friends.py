@@ -11,7 +11,7 @@ from edgeframe.operators.edges import BOTH_WAYS, pair_counts, pair_directions, w
 from edgeframe.operators.undirected import UndirectedGraph, answer_probes, probed_pairs
 from edgeframe.support.ordering import sorted_lists, with_list_offsets
 from edgeframe.support.scratch import materialize
-from edgeframe.support.skew import attach, crowded_keys, hot_keys, salted_join, spread_join
+from edgeframe.support.skew import attach, crowded_keys, salted_join, spread_join
 
 FriendRule = Literal["reciprocal", "count2"]
 
@@ -57,19 +57,20 @@ def friends_in_common(graph: UndirectedGraph, about_friend: DataFrame | None = N
     return spread_join(left, right, "id", crowded).where(F.col("a") < F.col("b"))
 
 
-def _mutual_lists(graph: UndirectedGraph, shared: DataFrame) -> DataFrame:
-    lists = sorted_lists(shared.toDF("a", "b", "mutual"), ["a", "b"], graph.hot)
-    return lists.select("a", "b", F.size("mutual").cast("long").alias("n_mutual"), "mutual")
+def mutual_friends(graph: UndirectedGraph, wanted: DataFrame, x: str = "a", y: str = "b") -> DataFrame:
+    """Those of the distinct rows ``wanted`` whose ``x`` and ``y`` share a friend, with ``n_mutual`` and ``mutual``."""
+    return _gather_mutual(graph, graph.shared_neighbors(wanted, x, y), x, y)
 
 
-def mutual_friends(graph: UndirectedGraph, wanted: DataFrame) -> DataFrame:
-    """``n_mutual`` and the ascending list ``mutual`` for those of the distinct pairs ``wanted`` that share a friend."""
-    return _mutual_lists(graph, graph.shared_neighbors(materialize(wanted)))
+def _gather_mutual(graph: UndirectedGraph, rows: DataFrame, x: str, y: str) -> DataFrame:
+    kept = rows.drop("shared").columns
+    lists = sorted_lists(rows, [x, y], graph.hot, also_by=[name for name in kept if name not in (x, y)])
+    return lists.select(*kept, F.size("shared").cast("long").alias("n_mutual"), F.col("shared").alias("mutual"))
 
 
 def candidate_pairs(graph: UndirectedGraph) -> DataFrame:
     """``friend_candidates`` of a graph of friendships."""
-    lists = _mutual_lists(graph, friends_in_common(graph).select("a", "b", "id"))
+    lists = _gather_mutual(graph, friends_in_common(graph).withColumnRenamed("id", "shared"), "a", "b")
     return lists.join(graph.pairs, ["a", "b"], "left_anti")
 
 
@@ -81,9 +82,9 @@ def friend_candidates(edges: DataFrame, rule: FriendRule = "reciprocal") -> Data
 def mutual_friends_lookup(edges: DataFrame, probes: DataFrame) -> DataFrame:
     """Per request: ``probe_id``, ``are_friends``, ``n_mutual`` and ``mutual``. Repeated requests are answered once."""
     graph = friend_graph(edges)
-    wanted = materialize(probed_pairs(probes))
+    wanted = probed_pairs(probes)
     befriended = graph.pairs.join(wanted, ["a", "b"], "left_semi").withColumn("are_friends", F.lit(True))
-    answers = _mutual_lists(graph, graph.shared_neighbors(wanted)).join(befriended, ["a", "b"], "full")
+    answers = mutual_friends(graph, wanted).join(befriended, ["a", "b"], "full")
     return answer_probes(probes, answers).select(
         "probe_id",
         F.col("are_friends").isNotNull().alias("are_friends"),
@@ -115,12 +116,12 @@ def similar_friend_circles(edges: DataFrame, min_similarity: float = 0.5, min_mu
 
     met = spread_join(prefix("smaller", 2 * threshold / (1 + threshold)), prefix("larger", threshold), "neighbor")
     similar_size = at_least(F.col("degree_smaller"), threshold, F.col("degree_larger"))
-    likely = met.where(comes_before("smaller", "larger") & similar_size).select(*ordered_pair("smaller", "larger"))
-    likely = materialize(likely.distinct())
+    n_friends = (F.col("degree_smaller") + F.col("degree_larger")).alias("n_friends")
+    likely = met.where(comes_before("smaller", "larger") & similar_size)
+    likely = likely.select(*ordered_pair("smaller", "larger"), n_friends).distinct()
 
-    counted = graph.shared_neighbors(likely).groupBy("a", "b").agg(F.count("*").alias("n_mutual"))
-    counted = attach(counted, graph.degrees, ["a", "b"], hot_keys(likely, "a", "b"))
+    counted = graph.shared_neighbors(likely).groupBy(*likely.columns).agg(F.count("*").alias("n_mutual"))
     n_mutual = F.col("n_mutual")
-    n_either = F.col("degree_a") + F.col("degree_b") - n_mutual
+    n_either = F.col("n_friends") - n_mutual
     similar = counted.where(at_least(n_mutual, threshold, n_either))
     return similar.select("a", "b", "n_mutual", (n_mutual / n_either).alias("similarity"))

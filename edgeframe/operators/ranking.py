@@ -6,16 +6,24 @@ costs one shuffle of partial sums; the edges stay where they are cached.
 """
 
 import logging
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from edgeframe.functions.pairs import each_of, record
 from edgeframe.operators.edges import clean_edges, links, reverse_edges, vertices
-from edgeframe.support.frames import union_all
 from edgeframe.support.ordering import with_offsets
-from edgeframe.support.passes import PASSES_PER_SAVE, LinkLayout, LoopState, chain, laid_out, repeat, with_own_links
+from edgeframe.support.passes import (
+    PASSES_PER_SAVE,
+    LinkLayout,
+    LoopState,
+    chain,
+    check_passes,
+    laid_out,
+    repeat,
+    with_own_links,
+)
 from edgeframe.support.scratch import ScratchTable, materialize
 from edgeframe.support.skew import hot_keys, salted_join
 
@@ -27,8 +35,6 @@ BASE_RANK = 0.15
 
 MIN_DIGITS, MAX_DIGITS = 1, 20
 
-_TOPICS_PER_RUN = 32
-
 
 def check_digits(digits: int) -> None:
     """Refuse a tolerance outside 1 to 20 digits."""
@@ -36,17 +42,12 @@ def check_digits(digits: int) -> None:
         raise ValueError(f"digits must lie between {MIN_DIGITS} and {MAX_DIGITS}, not {digits}")
 
 
-def _check_passes(passes: int) -> None:
-    if passes < 1:
-        raise ValueError(f"the number of passes must be positive, not {passes}")
-
-
 def _with_out_degree(rows: DataFrame, edges: DataFrame) -> DataFrame:
     out_degrees = edges.groupBy("src").agg(F.count("*").alias("out_degree"))
     return salted_join(rows, out_degrees, ["src"], hot_keys(edges, "src"))
 
 
-def _share_links(edges: DataFrame) -> DataFrame:
+def share_links(edges: DataFrame) -> DataFrame:
     """Distinct edges with the ``share`` of its source's rank that each carries."""
     edges = clean_edges(edges)
     counted = _with_out_degree(edges.groupBy("src", "dst").count(), edges)
@@ -55,7 +56,7 @@ def _share_links(edges: DataFrame) -> DataFrame:
 
 def rank_links(edges: DataFrame) -> DataFrame:
     """The links for ``rank_pass``: the edges' shares, and a link without share from every vertex to itself."""
-    return with_own_links(_share_links(edges), vertices(edges))
+    return with_own_links(share_links(edges), vertices(edges))
 
 
 def starting_ranks(layout: LinkLayout) -> DataFrame:
@@ -77,7 +78,7 @@ def pagerank(edges: DataFrame, digits: int = 8, max_passes: int = 200, start: Da
     Stops with a warning after ``max_passes``. Vertices begin at 1, or at their rank in ``start`` if they have one.
     """
     check_digits(digits)
-    _check_passes(max_passes)
+    check_passes(max_passes)
     with laid_out(rank_links(edges)) as layout:
         ranks = starting_ranks(layout)
         if start is not None:
@@ -91,27 +92,31 @@ def _converge(layout: LinkLayout, start: DataFrame, tolerance: float, max_passes
     """Run passes in blocks, watching each one. A block that settles early is run again up to that pass."""
     step = partial(rank_pass, layout)
     ranks = LoopState(start)
-    for done in range(0, max_passes, PASSES_PER_SAVE):
-        watches = [Observation() for _ in range(min(PASSES_PER_SAVE, max_passes - done))]
+    done, expected = 0, max_passes
+    while done < max_passes:
+        watches = [Observation() for _ in range(min(PASSES_PER_SAVE, expected, max_passes - done))]
         plan = ranks.rows
         for watch in watches:
             plan = step(plan).observe(watch, F.max("change").alias("change"))
         block = ScratchTable(plan)
-        settled = [number for number, watch in enumerate(watches, 1) if watch.get["change"] < tolerance]
-        if settled and settled[0] < len(watches):
+        changes = [watch.get["change"] for watch in watches]
+        n_needed = next((number for number, change in enumerate(changes, 1) if change < tolerance), len(changes))
+        if n_needed < len(changes):
             block.drop()
-            block = ScratchTable(chain(ranks.rows, step, settled[0]))
+            block = ScratchTable(chain(ranks.rows, step, n_needed))
         ranks.adopt(block)
-        if settled:
-            log.info("PageRank settled after %d passes", done + settled[0])
+        done, change = done + n_needed, changes[n_needed - 1]
+        log.info("PageRank pass %d moved ranks by up to %g", done, change)
+        if change < tolerance:
             return ranks.rows
+        # Changes shrink by about the damping factor in each pass, which tells where the last block should end.
+        expected = math.floor(math.log(tolerance / change, DAMPING)) + 1
     log.warning("PageRank still moves by %g or more after %d passes", tolerance, max_passes)
     return ranks.rows
 
 
 def pagerank_passes(edges: DataFrame, passes: int) -> DataFrame:
     """``id`` and ``rank`` of every vertex after exactly ``passes`` passes from rank 1."""
-    _check_passes(passes)
     with laid_out(rank_links(edges)) as layout:
         return repeat(starting_ranks(layout), lambda ranks: rank_pass(layout, ranks).drop("change"), passes)
 
@@ -121,12 +126,12 @@ def pagerank_steps(edges: DataFrame, steps: int = 1) -> DataFrame:
 
     The vertices with an outgoing edge start at 1. A single step is the quick influence score, and needs no loop.
     """
-    _check_passes(steps)
+    check_passes(steps)
     if steps == 1:
         edges = clean_edges(edges)
         rank = BASE_RANK + DAMPING * F.sum(1 / F.col("out_degree"))
         return _with_out_degree(edges, edges).groupBy(F.col("dst").alias("id")).agg(rank.alias("rank"))
-    with laid_out(_share_links(edges)) as layout:
+    with laid_out(share_links(edges)) as layout:
         senders = layout.links.select(F.col("src").alias("id")).distinct().withColumn("rank", F.lit(1.0))
         return repeat(senders, lambda ranks: rank_pass(layout, ranks).drop("change"), steps)
 
@@ -147,51 +152,13 @@ def rank_vertices(ranks: DataFrame, limit: int | None = None) -> DataFrame:
     return placed.select(F.col("position").cast("long"), "id", "rank", share.alias("share")).orderBy("position")
 
 
-def known_roots(edges: DataFrame, roots: DataFrame) -> DataFrame:
-    """The distinct ``topic`` and ``id`` of those ``roots`` (``topic``, ``vertex_id``) that are vertices."""
-    named = roots.select("topic", F.col("vertex_id").alias("id")).distinct()
-    return named.join(vertices(edges), "id", "left_semi").select("topic", "id")
-
-
-def topic_pagerank(edges: DataFrame, roots: DataFrame, passes: int = 20) -> DataFrame:
-    """Personalized PageRank: ``topic``, ``id`` and ``score`` for the vertices that a topic's roots reach in time.
-
-    A topic's k roots start at 1/k and regain 0.15/k in each pass. Topics travel side by side as columns, a few dozen
-    at a time, so that they share each pass over the edges.
-    """
-    _check_passes(passes)
-    roots = materialize(known_roots(edges, roots))
-    topics = ScratchTable(with_offsets(roots.groupBy("topic").count(), [], ["topic"]))
-    scores = [roots.withColumn("score", F.lit(0.0)).limit(0)]
-    with laid_out(_share_links(edges)) as layout:
-        for first in range(0, topics.count, _TOPICS_PER_RUN):
-            batch = topics.rows.where(F.col("offset").between(first, first + _TOPICS_PER_RUN - 1)).collect()
-            scores.append(_spread_topics(layout, roots, {row.topic: row["count"] for row in batch}, passes))
-    return union_all(*scores)
-
-
-def _spread_topics(layout: LinkLayout, roots: DataFrame, n_roots: dict[str, int], passes: int) -> DataFrame:
-    columns = {f"score_{number}": topic for number, topic in enumerate(n_roots)}
-    shares = [F.when(F.col("topic") == topic, 1 / n_roots[topic]).alias(name) for name, topic in columns.items()]
-    start = roots.where(F.col("topic").isin(list(n_roots))).select("id", *shares)
-    regained = start.select("id", *((BASE_RANK * F.col(name)).alias(name) for name in columns))
-    passed_on = [(DAMPING * F.col("share") * F.col(name)).alias(name) for name in columns]
-    sums = [F.sum(name).alias(name) for name in columns]
-
-    def step(scores: DataFrame) -> DataFrame:
-        return layout.send(scores).select(F.col("dst").alias("id"), *passed_on).union(regained).groupBy("id").agg(*sums)
-
-    by_topic = each_of(*(record(topic=F.lit(topic), id="id", score=name) for name, topic in columns.items()))
-    return repeat(start, step, passes).select(by_topic).where(F.col("score") > 0)
-
-
 def hubs_and_authorities(edges: DataFrame, passes: int = 10) -> DataFrame:
     """Kleinberg's ``hub`` and ``authority`` scores per ``id``, each scaled to a maximum of 1.
 
     A pass sums hub scores into the authorities they link to, and those back into the hubs. The sums are linear, so
     scaling can wait until a result is saved, which is soon enough to rule out overflow.
     """
-    _check_passes(passes)
+    check_passes(passes)
 
     def summed(layout: LinkLayout, scores: DataFrame) -> DataFrame:
         return layout.send(scores).groupBy(F.col("dst").alias("id")).agg(F.sum("score").alias("score"))

@@ -7,7 +7,7 @@ nobody. All top lists are exact, and ties go to the smaller id.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeframe.functions.pairs import ordered_pair, record
+from edgeframe.functions.pairs import record
 from edgeframe.operators.changes import adds
 from edgeframe.operators.edges import links
 from edgeframe.operators.friends import FriendRule, candidate_pairs, friend_graph, mutual_friends
@@ -42,9 +42,7 @@ def recommend_friends(edges: DataFrame, limit: int = 0, rule: FriendRule = "reci
     _check_limit(limit)
     graph = friend_graph(edges, rule)
     if limit:
-        offers = materialize(_best_friend_candidates(graph, limit).drop("n_mutual"))
-        offers = offers.select("*", *ordered_pair("id", "candidate"))
-        ranked = offers.join(mutual_friends(graph, offers.select("a", "b").distinct()), ["a", "b"])
+        ranked = mutual_friends(graph, _best_friend_candidates(graph, limit).drop("n_mutual"), "id", "candidate")
     else:
         offers = arcs(candidate_pairs(graph), "id", "candidate")
         placed = with_offsets(offers, ["id"], [F.desc("n_mutual"), "candidate"])

@@ -90,17 +90,16 @@ def triangles(edges: DataFrame) -> DataFrame:
     return list_triangles(UndirectedGraph(undirected_edges(edges)))
 
 
-def triangles_through(pairs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The triangles ``a < b < c`` that have one of the distinct pairs ``wanted`` as a side.
+def triangles_on(wanted: DataFrame, others: DataFrame) -> DataFrame:
+    """Each triangle ``a < b < c`` once per side that is among the pairs ``wanted``, with that pair's other columns.
 
-    ``pairs`` is the graph as columns ``a`` and ``b``, in any order and with any repeats. Only its rows at an end of a
-    wanted pair are shuffled.
+    The graph is ``wanted``, which holds distinct pairs ``a < b``, together with ``others``, whose ``a`` and ``b`` may
+    come in any order and repeat. Only the rows at an end of a wanted pair are worked on.
     """
     ends = materialize(arcs(wanted).select("id").distinct())
-    around = salted_join(arcs(pairs.select("a", "b")), ends, ["id"], hot_keys(pairs, "a", "b"), "left_semi")
-    nearby = UndirectedGraph(undirected_edges(around.toDF("src", "dst")))
-    present = materialize(nearby.pairs.join(wanted, ["a", "b"], "left_semi"))
-    return nearby.shared_neighbors(present).select(*ordered_triple("a", "b", "shared")).distinct()
+    around = salted_join(arcs(others.select("a", "b")), ends, ["id"], hot_keys(others, "a", "b"), "left_semi")
+    nearby = UndirectedGraph(undirected_edges(around.union(wanted.select("a", "b")).toDF("src", "dst")))
+    return nearby.shared_neighbors(wanted).select(*ordered_triple("a", "b", "shared"), *wanted.drop("a", "b").columns)
 
 
 def triangle_weights(edges: DataFrame) -> DataFrame:

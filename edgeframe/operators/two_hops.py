@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.support.frames import literal_table, union_all
-from edgeframe.support.ordering import top_per_group, with_offsets
+from edgeframe.support.ordering import list_heads, top_per_group, with_offsets
 from edgeframe.support.scratch import materialize
 from edgeframe.support.skew import CrowdedKey, attach, crowded_keys, hot_keys, salted_join, spread_join
 
@@ -175,17 +175,8 @@ class _Hubs:
         unscored = {"hubs": in_scope, "n_paths": F.lit(0), "score": F.lit(0.0)}
         scored = self.add_hub_paths(spread_join(scopes, members, "bit").withColumns(unscored), scoring)
         ranked = with_offsets(scored, ["scope"], scoring.order()).where(F.col("offset") < F.col("deepest"))
-
-        # A ranking is handed out in segments that double in length, so nobody is sent over twice what they asked for.
-        def segment_of(position: Column) -> Column:
-            return F.floor(F.log2(position))
-
-        offered_segment = F.xxhash64("scope", segment_of(F.col("offset") + 1)).alias("segment")
-        offered = materialize(ranked.select(*carried, "offset", offered_segment))
-        asked = requests.withColumn("number", F.explode(F.sequence(F.lit(0), segment_of(F.col("depth")))))
-        asked = asked.select("id", "hubs_id", "depth", F.xxhash64("scope", "number").alias("segment"))
-        pairs = spread_join(asked, offered, "segment").where(F.col("offset") < F.col("depth"))
-        return self._with_shared_hubs(pairs.select("id", "hubs_id", *carried)).where(F.col("hubs") != 0)
+        pairs = list_heads(requests.drop("bit"), ranked.select("scope", "offset", *carried), "scope")
+        return self._with_shared_hubs(pairs.select("id", "hubs_id", *carried))
 
     def candidate_counts(self) -> DataFrame:
         """Rows of ``id`` and ``n_candidates`` that add up to the offerable candidates that hubs lead each id to."""

@@ -20,15 +20,15 @@ class UndirectedGraph:
     """Distinct pairs ``a < b`` with any attributes, computed once for the several joins that read them."""
 
     def __init__(self, pairs: DataFrame) -> None:
-        stored = ScratchTable(pairs)
-        self.pairs = stored.rows
-        self.n_pairs = stored.count
+        self._stored = ScratchTable(pairs)
+        self.pairs = self._stored.rows
+        self.n_pairs = self._stored.count
         self.arcs = arcs(self.pairs.select("a", "b"))
 
     @cached_property
     def hot(self) -> list[int]:
         """The vertices with too many neighbours for one task."""
-        return hot_keys(self.pairs, "a", "b")
+        return hot_keys(self._stored, "a", "b")
 
     @cached_property
     def degrees(self) -> DataFrame:
@@ -39,19 +39,19 @@ class UndirectedGraph:
         """The pairs with ``degree_a`` and ``degree_b``."""
         return attach(self.pairs, self.degrees, ["a", "b"], self.hot)
 
-    def shared_neighbors(self, wanted: DataFrame) -> DataFrame:
-        """A row ``a``, ``b``, ``shared`` for each neighbour common to a pair in ``wanted``.
+    def shared_neighbors(self, wanted: DataFrame, x: str = "a", y: str = "b") -> DataFrame:
+        """Each row of ``wanted`` once for every neighbour, ``shared``, that its vertices ``x`` and ``y`` both have.
 
-        ``wanted`` holds distinct pairs and is read twice. Only the end with fewer neighbours is expanded, so asking
-        about a hub costs no more than asking about its partner.
+        Only the end with fewer neighbours is expanded, so asking about a hub costs no more than its partner does.
         """
-        hot = sorted({*self.hot, *hot_keys(wanted, "a", "b")})
-        sized = attach(wanted.select("a", "b"), self.degrees, ["a", "b"], hot)
-        ends = F.when(comes_before("a", "b"), record(id="a", far="b")).otherwise(record(id="b", far="a"))
-        starts = materialize(sized.select(ends.alias("ends")).select("ends.*"))
-        reached = spread_join(starts, self.arcs, "id").select("*", *ordered_pair("far", "neighbor"))
-        closed = salted_join(reached, self.pairs.select("a", "b"), ["a", "b"], hot, "left_semi")
-        return closed.select(*ordered_pair("id", "far"), F.col("neighbor").alias("shared"))
+        stored = ScratchTable(wanted)
+        hot = sorted({*self.hot, *hot_keys(stored, x, y)})
+        ends = F.when(comes_before(x, y), record(_near=x, _far=y)).otherwise(record(_near=y, _far=x))
+        starts = attach(stored.rows, self.degrees, [x, y], hot).select(*wanted.columns, each_of(ends))
+        reached = spread_join(materialize(starts), self.arcs.toDF("_near", "shared"), "_near")
+        reached = reached.withColumns({"_a": F.least("_far", "shared"), "_b": F.greatest("_far", "shared")})
+        closed = salted_join(reached, self.pairs.select("a", "b").toDF("_a", "_b"), ["_a", "_b"], hot, "left_semi")
+        return closed.select(*wanted.columns, "shared")
 
 
 def probed_pairs(probes: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine with that many cores")
     parser.add_argument("--debug", action="store_true", help="log the progress of each job")
 
-    jobs = parser.add_argument_group("jobs", "with none named: --adjacency both --pagerank 8 --recommendations 0 --triangles")
+    jobs = parser.add_argument_group(
+        "jobs", "with none named: --adjacency both --pagerank 8 --recommendations 0 --triangles"
+    )
     jobs.add_argument("--adjacency", choices=DIRECTIONS, help="list the links of each vertex")
     jobs.add_argument("--pagerank", type=int, metavar="DIGITS", help="PageRank converged to 1 to 20 decimals")
     jobs.add_argument("--pagerank-one-pass", action="store_true", help="PageRank after a single pass")
@@ -81,7 +83,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(local_cores=options.local)
     try:
         reports = run_jobs(
-            spark, options.input, jobs, output_base=options.outputs, partitions=options.partitions, strict=options.strict
+            spark,
+            options.input,
+            jobs,
+            output_base=options.outputs,
+            partitions=options.partitions,
+            strict=options.strict,
         )
     except (FileNotFoundError, EdgeListError) as error:
         print(f"edgeframe: error: {error}", file=sys.stderr)

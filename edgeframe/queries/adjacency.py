@@ -12,11 +12,13 @@ def list_ctes(edges: str) -> str:
     """SQL for ``in_lists`` and ``out_lists`` of an edge table, each as an array and as text."""
     return f"""
 in_lists AS (
-    SELECT dst AS id, list(src ORDER BY src) AS in_neighbors, '(' || string_agg(src, ',' ORDER BY src) || ')' AS in_text
+    SELECT dst AS id, list(src ORDER BY src) AS in_neighbors,
+           '(' || string_agg(src, ',' ORDER BY src) || ')' AS in_text
     FROM {edges} GROUP BY dst
 ),
 out_lists AS (
-    SELECT src AS id, list(dst ORDER BY dst) AS out_neighbors, '(' || string_agg(dst, ',' ORDER BY dst) || ')' AS out_text
+    SELECT src AS id, list(dst ORDER BY dst) AS out_neighbors,
+           '(' || string_agg(dst, ',' ORDER BY dst) || ')' AS out_text
     FROM {edges} GROUP BY src
 )"""
 
@@ -74,7 +76,9 @@ def adjacency_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ADJACENCY_CHUNKS_SQL = f"""WITH {GRAPH_CTES},
 entries AS (SELECT 'in' AS direction, dst AS id, src AS entry FROM edges UNION ALL SELECT 'out', src, dst FROM edges),
-paged AS (SELECT *, (row_number() OVER (PARTITION BY direction, id ORDER BY entry) + 999) // 1000 AS chunk_no FROM entries)
+paged AS (
+    SELECT *, (row_number() OVER (PARTITION BY direction, id ORDER BY entry) + 999) // 1000 AS chunk_no FROM entries
+)
 SELECT direction, id, chunk_no, list(entry ORDER BY entry) AS neighbors FROM paged GROUP BY ALL"""
 
 

@@ -28,7 +28,7 @@ def offers_sql(friends_table: str) -> str:
 def offer_lists_sql(friends_table: str) -> str:
     """SQL for ``offers_sql`` as one list per person."""
     return f"""
-    SELECT id, list({{'candidate': candidate, 'n_mutual': n_mutual, 'mutual': mutual}} ORDER BY position) AS recommendations
+    SELECT id, list(struct_pack(candidate, n_mutual, mutual) ORDER BY position) AS recommendations
     FROM ({offers_sql(friends_table)}) GROUP BY id"""
 
 
@@ -113,7 +113,8 @@ ranked AS (
     SELECT o.id, candidate, n_mutual, rank AS candidate_rank
     FROM offers o JOIN edges_passes p ON p.id = candidate AND pass_no = 10
 )
-SELECT id, row_number() OVER (PARTITION BY id ORDER BY n_mutual DESC, round(candidate_rank, 9) DESC, candidate) AS position,
+SELECT id,
+       row_number() OVER (PARTITION BY id ORDER BY n_mutual DESC, round(candidate_rank, 9) DESC, candidate) AS position,
        candidate, n_mutual, candidate_rank
 FROM ranked QUALIFY position <= 5"""
 

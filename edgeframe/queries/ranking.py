@@ -2,22 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeframe.operators import ranking
+from edgeframe.operators import ranking, topics
 from edgeframe.plans.resumable import ResumablePageRank
 from edgeframe.queries.inputs import GRAPH_CTES, follow_edges
 from edgeframe.sources.tables import read_table
 from edgeframe.support.scratch import new_folder
 
 
-def rank_ctes(edges: str, passes: int = 200) -> str:
-    """Recursive SQL for every pass of PageRank, ``<edges>_passes``, and for the converged one, ``<edges>_ranks``."""
+def rank_ctes(edges: str, passes: int = 200, start: str = "1e0") -> str:
+    """Recursive SQL for every pass of PageRank, ``<edges>_passes``, and for the converged one, ``<edges>_ranks``.
+
+    ``start`` is an expression for the first rank of the vertex ``src``.
+    """
     return f"""
 {edges}_shares AS MATERIALIZED (
     SELECT src, dst, 1e0 / count(*) OVER (PARTITION BY src) AS share FROM {edges}
     UNION ALL SELECT src, src, NULL FROM (SELECT src FROM {edges} UNION SELECT dst FROM {edges})
 ),
 {edges}_passes(pass_no, id, rank, previous) AS (
-    SELECT 0::BIGINT, src, 1e0, NULL::DOUBLE FROM {edges}_shares WHERE share IS NULL
+    SELECT 0::BIGINT, src, {start}, NULL::DOUBLE FROM {edges}_shares WHERE share IS NULL
     UNION ALL
     SELECT pass_no + 1, dst, 0.15e0 + 0.85e0 * coalesce(sum(rank * share), 0), max(rank) FILTER (share IS NULL)
     FROM {edges}_passes JOIN {edges}_shares ON id = src WHERE pass_no < {passes} GROUP BY pass_no, dst
@@ -31,7 +34,7 @@ def rank_ctes(edges: str, passes: int = 200) -> str:
 
 
 _SHARES = "shares AS MATERIALIZED (SELECT src, dst, 1e0 / count(*) OVER (PARTITION BY src) AS share FROM edges)"
-ROOTS_CTE = "roots AS (SELECT DISTINCT topic, id FROM topic_roots JOIN vertices ON id = vertex_id)"
+_ROOTS = "roots AS (SELECT DISTINCT topic, id FROM topic_roots JOIN vertices ON id = vertex_id)"
 
 
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +45,15 @@ def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 PAGERANK_SQL = f"WITH RECURSIVE {GRAPH_CTES}, {rank_ctes('edges')} SELECT * FROM edges_ranks"
 
 
+def pagerank_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quick influence scores: the ranks of the followed accounts after a single pass."""
+    return ranking.pagerank_steps(follow_edges(spark, data_dir), steps=1)
+
+
+PAGERANK_ONE_PASS_SQL = f"""WITH {GRAPH_CTES}, {_SHARES}
+SELECT dst AS id, 0.15e0 + 0.85e0 * sum(share) AS rank FROM shares GROUP BY dst"""
+
+
 def pagerank_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks after ten passes in which accounts that receive nothing drop out."""
     return ranking.pagerank_steps(follow_edges(spark, data_dir), steps=10)
@@ -84,10 +96,10 @@ FROM edges_passes WHERE pass_no > 0 GROUP BY pass_no"""
 
 def topic_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's closeness to each topic's hand-picked accounts, after 20 passes."""
-    return ranking.topic_pagerank(follow_edges(spark, data_dir), read_table(spark, data_dir, "topic_roots"), passes=20)
+    return topics.topic_pagerank(follow_edges(spark, data_dir), read_table(spark, data_dir, "topic_roots"), passes=20)
 
 
-TOPIC_PAGERANK_SQL = f"""WITH RECURSIVE {GRAPH_CTES}, {_SHARES}, {ROOTS_CTE},
+TOPIC_PAGERANK_SQL = f"""WITH RECURSIVE {GRAPH_CTES}, {_SHARES}, {_ROOTS},
 starts AS MATERIALIZED (SELECT topic, id, 1e0 / count(*) OVER (PARTITION BY topic) AS stake FROM roots),
 passes(pass_no, topic, id, score) AS (
     SELECT 0, topic, id, stake FROM starts

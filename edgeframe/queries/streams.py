@@ -35,7 +35,8 @@ FROM (SELECT dst AS id, true AS incoming FROM edges_after UNION ALL SELECT src,
 
 def stream_trending_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten accounts that gained the most followers in each hour."""
-    return TrendingAccounts(spark, new_folder(spark, "trending")).catch_up(stream_table(spark, data_dir, "edge_changes"))
+    job = TrendingAccounts(spark, new_folder(spark, "trending"))
+    return job.catch_up(stream_table(spark, data_dir, "edge_changes"))
 
 
 TRENDING_ACCOUNTS_SQL = f"""WITH {CHANGE_CTES},
@@ -44,7 +45,8 @@ gains AS (
            count(DISTINCT src) AS n_followers
     FROM adds WHERE epoch_us(received_at) - epoch_us(changed_at) <= 24 * 3600e6 GROUP BY ALL
 )
-SELECT hour_start, row_number() OVER (PARTITION BY hour_start ORDER BY n_followers DESC, id) AS position, id, n_followers
+SELECT hour_start, row_number() OVER (PARTITION BY hour_start ORDER BY n_followers DESC, id) AS position,
+       id, n_followers
 FROM gains QUALIFY position <= 10"""
 
 
@@ -89,6 +91,9 @@ paused AS (
     SELECT *, epoch_us(changed_at) - epoch_us(lag(changed_at) OVER (PARTITION BY src ORDER BY changed_at)) AS pause
     FROM adds
 ),
-numbered AS (SELECT *, count(*) FILTER (pause > 600e6) OVER (PARTITION BY src ORDER BY changed_at) AS session FROM paused)
-SELECT src, min(changed_at) AS started_at, max(changed_at) AS ended_at, count(*) AS n_adds, count(DISTINCT dst) AS n_targets
+numbered AS (
+    SELECT *, count(*) FILTER (pause > 600e6) OVER (PARTITION BY src ORDER BY changed_at) AS session FROM paused
+)
+SELECT src, min(changed_at) AS started_at, max(changed_at) AS ended_at,
+       count(*) AS n_adds, count(DISTINCT dst) AS n_targets
 FROM numbered GROUP BY src, session HAVING count(*) >= 20"""

@@ -143,7 +143,8 @@ def run_selected_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SELECTED_JOB_SIZES_SQL = f"""{_CRAWL}
 SELECT 'adjacency' AS job, count(DISTINCT src) AS n_rows, count(*) AS n_entries FROM crawl
-UNION ALL SELECT 'recommendations', count(DISTINCT id), count(*) FROM ({offers_sql("befriended")}) WHERE position <= 5"""
+UNION ALL SELECT 'recommendations', count(DISTINCT id), count(*)
+FROM ({offers_sql("befriended")}) WHERE position <= 5"""
 
 
 def analyze_edge_table(spark: SparkSession, data_dir: str) -> DataFrame:

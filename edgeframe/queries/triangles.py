@@ -21,7 +21,9 @@ def triangle_ctes(edges: str) -> str:
 def closure_weights_sql(edges: str) -> str:
     """SQL that lists every way in which three edge rows close, and sums their worth per vertex set."""
     return f"""
-    WITH walks AS MATERIALIZED (SELECT p.src AS x, p.dst AS y, q.dst AS z FROM {edges} p JOIN {edges} q ON p.dst = q.src)
+    WITH walks AS MATERIALIZED (
+        SELECT p.src AS x, p.dst AS y, q.dst AS z FROM {edges} p JOIN {edges} q ON p.dst = q.src
+    )
     SELECT list_sort(list_distinct([x, y, z])) AS vertices, sum(thirds) / 3 AS weight FROM (
         SELECT x, y, z, 3 AS thirds FROM walks JOIN {edges} ON src = x AND dst = z
         UNION ALL SELECT x, y, z, if(x = z, 3, 1) FROM walks JOIN {edges} ON src = z AND dst = x
@@ -92,7 +94,8 @@ def triangle_weights_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_records(triangle_weights(spark, data_dir))
 
 
-TRIANGLE_WEIGHTS_TEXT_SQL = f"SELECT '(' || concat_ws(',', a, b, c, weight) || ')' AS value FROM ({TRIANGLE_WEIGHTS_SQL})"
+TRIANGLE_WEIGHTS_TEXT_SQL = f"""
+SELECT '(' || concat_ws(',', a, b, c, weight) || ')' AS value FROM ({TRIANGLE_WEIGHTS_SQL})"""
 
 
 def multigraph_triangle_weights(spark: SparkSession, data_dir: str) -> DataFrame:

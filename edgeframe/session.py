@@ -9,6 +9,8 @@ _SINGLE_MACHINE = {
     "spark.ui.showConsoleProgress": "false",
     # Tasks on one machine are short, and would spend much of their time clearing Spark's default 64 MB pages.
     "spark.buffer.pageSize": "2m",
+    # Lets a file of a few megabytes be read by all cores.
+    "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every expression costs more than a small pass does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -16,7 +18,7 @@ _SINGLE_MACHINE = {
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session: on ``local_cores`` of this machine, or else wherever ``spark-submit`` points."""
-    builder = SparkSession.builder.appName("edgeframe").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("edgeframe")
     if local_cores is not None:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
         builder = builder.config(map=_SINGLE_MACHINE)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeframe.functions import text
+from edgeframe.functions.pairs import each_of, record
 from edgeframe.sources.results import write_result
 from edgeframe.sources.tables import FILES_PER_BATCH, replace_table
 from edgeframe.support.filesystem import exists
@@ -49,8 +50,9 @@ def _is_kind(kind: str) -> Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add the ``kind`` of each ``line_text``, and ``src`` and ``dst``, which are null unless it is an edge."""
     line = F.col("line_text")
-    parsed = lines.withColumns({"src": text.id_field(line, 1), "dst": text.id_field(line, 2)})
-    is_edge = text.starts_with_two_integers(line) & F.col("src").isNotNull() & F.col("dst").isNotNull()
+    ids = record(src=text.id_field(line, 1), dst=text.id_field(line, 2))
+    parsed = lines.select("*", each_of(F.when(text.starts_with_two_integers(line), ids)))
+    is_edge = F.col("src").isNotNull() & F.col("dst").isNotNull()
     kind = F.when(is_edge, EDGE).when(text.is_comment(line), COMMENT).otherwise(MALFORMED)
     ends = {end: F.when(_is_kind(EDGE), F.col(end)) for end in ("src", "dst")}
     return parsed.withColumn("kind", kind).withColumns(ends)
@@ -58,7 +60,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def drop_parsed_text(classified: DataFrame) -> DataFrame:
     """Keep ``file_name`` and ``line_text`` only for malformed lines, which makes the table as small as its edges."""
-    return classified.withColumns({name: F.when(_is_kind(MALFORMED), F.col(name)) for name in ("file_name", "line_text")})
+    kept = {name: F.when(_is_kind(MALFORMED), F.col(name)) for name in ("file_name", "line_text")}
+    return classified.withColumns(kept)
 
 
 def parse_edges(lines: DataFrame) -> DataFrame:

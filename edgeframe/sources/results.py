@@ -31,12 +31,13 @@ def write_result(lines: DataFrame, name: str, base: str = DEFAULT_BASE) -> str:
 
 def format_adjacency(adjacency: DataFrame) -> DataFrame:
     """Render a table of ``id`` with ``in_neighbors``, ``out_neighbors`` or both as lines in the column ``value``."""
-    lists = [text.list_text(F.col(name), "()") for name in ("in_neighbors", "out_neighbors") if name in adjacency.columns]
+    present = [name for name in ("in_neighbors", "out_neighbors") if name in adjacency.columns]
+    lists = [text.list_text(F.col(name), "()") for name in present]
     return adjacency.select(text.arrow_text(*lists[:-1], F.col("id"), lists[-1]).alias("value"))
 
 
 def format_records(result: DataFrame) -> DataFrame:
-    """Render each row as a tuple in the column ``value``: structs in round brackets, arrays in square ones."""
+    """Render each row as a tuple in the column ``value``: structs in parentheses, arrays in square brackets."""
     return result.select(text.nested_text(F.struct(*result.columns), result.schema).alias("value"))
 
 

@@ -7,13 +7,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from edgeframe.functions.pairs import ordered_pair, ordered_triple
 from edgeframe.operators.changes import adds
 from edgeframe.operators.edges import undirected_edges
-from edgeframe.operators.triangles import sides, triangles_through
+from edgeframe.operators.triangles import sides, triangles_on
 from edgeframe.plans.edge_store import EdgeStore
 from edgeframe.plans.refresh import StoredDegrees
 from edgeframe.sources.edge_list import COMMENT, EDGE, MALFORMED, classify_lines, drop_parsed_text
 from edgeframe.sources.versioned import VersionedTable
 from edgeframe.streaming.job import StreamJob, append_files, for_each_version
-from edgeframe.support.scratch import materialize
+from edgeframe.support.scratch import ScratchTable, materialize
 from edgeframe.support.skew import hot_keys, salted_join
 
 
@@ -85,8 +85,9 @@ class NewTriangles(StreamJob):
         new = materialize(earliest.join(old, ["a", "b"], "left_anti"))
         self._pairs.write_changes(version, new)
         pairs = self._pairs.read(version)
-        found = sides(materialize(triangles_through(pairs, new)))
-        timed = salted_join(found, pairs.dropna(subset=["added_at"]), ["a", "b"], hot_keys(found, "a", "b"))
+        found = ScratchTable(triangles_on(new.select("a", "b"), pairs).distinct())
+        hot = hot_keys(found, "a", "b", "c")
+        timed = salted_join(sides(found.rows), pairs.dropna(subset=["added_at"]), ["a", "b"], hot)
         closed = timed.groupBy(*ordered_triple("a", "b", "opposite")).agg(
             F.count("*").alias("n_new_sides"), F.max("added_at").alias("closed_at")
         )

@@ -49,7 +49,8 @@ class TrendingAccounts(StreamJob):
     def _rerank(self, raised: DataFrame, version: int) -> None:
         """Counts only rise, so an hour's new leaders are among its old leaders and the counts that just rose."""
         leaders = self._top.read(version - 1).join(raised.select("hour_start").distinct(), "hour_start", "left_semi")
-        contenders = union_all(leaders, raised).groupBy("hour_start", "id").agg(F.max("n_followers").alias("n_followers"))
+        latest = F.max("n_followers").alias("n_followers")
+        contenders = union_all(leaders, raised).groupBy("hour_start", "id").agg(latest)
         top = top_per_group(contenders, ["hour_start"], [F.desc("n_followers"), "id"], self._limit)
         self._top.write_changes(version, top)
 

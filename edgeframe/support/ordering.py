@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeframe.support.scratch import materialize
-from edgeframe.support.skew import all_hot
+from edgeframe.support.skew import all_hot, spread_join
 
 Order = Sequence[Column | str]
 
@@ -47,6 +47,23 @@ def with_list_offsets(rows: DataFrame, group: Sequence[str], order: Order, hot:
     return rows.where(~is_hot).withColumn("offset", offset).unionByName(with_offsets(rows.where(is_hot), group, order))
 
 
+def list_heads(requests: DataFrame, ranked: DataFrame, key: str) -> DataFrame:
+    """Join each request to the first ``depth`` rows of the list ``key``, whose rows have an ``offset`` from 0.
+
+    Lists are handed out in segments that double in length, so a request never meets over twice the rows it asked for.
+    """
+
+    def segment_of(position: Column) -> Column:
+        return F.length(F.bin(position))
+
+    asked = requests.withColumn("_number", F.explode(F.sequence(F.lit(1), segment_of(F.col("depth")))))
+    asked = asked.withColumn("_segment", F.xxhash64(key, "_number"))
+    offered = materialize(ranked.withColumn("_segment", F.xxhash64(key, segment_of(F.col("offset") + 1))))
+    met = spread_join(asked, offered.withColumnRenamed(key, "_key"), "_segment")
+    heads = met.where((F.col(key) == F.col("_key")) & (F.col("offset") < F.col("depth")))
+    return heads.drop("_key", "_number", "_segment")
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: int) -> DataFrame:
     """Keep the first ``limit`` rows of each group and add their ``position``, from 1.
 
@@ -56,17 +73,18 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: in
     return ranked.where(F.col("position") <= limit).withColumn("position", F.col("position").cast("long"))
 
 
-def sorted_lists(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
-    """One row per key, with each other column gathered into an ascending array of its non-null values.
+def sorted_lists(rows: DataFrame, ids: Sequence[str], hot: Sequence[int], also_by: Sequence[str] = ()) -> DataFrame:
+    """Group by the columns ``ids`` and ``also_by``, gathering each other column's values into an ascending array.
 
     A row may fill only one of those columns. The lists of hot ids are sorted in pieces by many tasks, which leaves
     the last task nothing to do but lay the pieces end to end in the result row.
     """
+    keys = [*ids, *also_by]
     columns = [name for name in rows.columns if name not in keys]
     gathered = [F.sort_array(F.collect_list(name)).alias(name) for name in columns]
     if not hot:
         return rows.repartition(*keys).groupBy(*keys).agg(*gathered)
-    is_hot = all_hot(keys, hot)
+    is_hot = all_hot(ids, hot)
     pieces = _in_ranges(rows.where(is_hot), [*keys, *columns]).groupBy(*keys, "_range").agg(*gathered)
     joined = [F.flatten(F.sort_array(F.collect_list(F.struct("_range", name)))[name]).alias(name) for name in columns]
     return sorted_lists(rows.where(~is_hot), keys, ()).unionByName(pieces.groupBy(*keys).agg(*joined))

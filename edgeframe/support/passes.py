@@ -65,7 +65,7 @@ def laid_out(links: DataFrame) -> Iterator[LinkLayout]:
     Results must be saved before the block ends. A lost cache partition is rebuilt from a scratch table.
     """
     stored = ScratchTable(links)
-    hot = hot_keys(stored.rows, "src")
+    hot = hot_keys(stored, "src")
     with sized_for(links.sparkSession, stored.count) as partitions:
         if hot:
             cached = scatter(stored.rows, all_hot(["src"], hot)).repartition(partitions, "src", SALT)
@@ -90,6 +90,10 @@ class LoopState:
         """Write ``rows``, which may be computed from the current value, and make them the current value."""
         return self.adopt(ScratchTable(rows, **metrics))
 
+    def hot_keys(self, *columns: str) -> list[int]:
+        """The hot ids in ``columns`` of the current value."""
+        return hot_keys(self._table or self.rows, *columns)
+
     def adopt(self, table: ScratchTable) -> ScratchTable:
         """Make a table that is already written the current value."""
         if self._table:
@@ -125,6 +129,12 @@ class GrowingTable:
         return newest
 
 
+def check_passes(passes: int) -> None:
+    """Refuse a number of passes below 1."""
+    if passes < 1:
+        raise ValueError(f"the number of passes must be positive, not {passes}")
+
+
 def chain(rows: DataFrame, step: Step, passes: int) -> DataFrame:
     """The plan that applies ``step`` to ``rows`` ``passes`` times."""
     for _ in range(passes):
@@ -134,8 +144,9 @@ def chain(rows: DataFrame, step: Step, passes: int) -> DataFrame:
 
 def repeat(start: DataFrame, step: Step, passes: int) -> DataFrame:
     """Run ``step`` exactly ``passes`` times. It must read its input only once, or the plan doubles with each pass."""
+    check_passes(passes)
     state = LoopState(start)
-    for done in range(0, max(passes, 1), PASSES_PER_SAVE):
+    for done in range(0, passes, PASSES_PER_SAVE):
         state.save(chain(state.rows, step, min(PASSES_PER_SAVE, passes - done)))
     return state.rows
 

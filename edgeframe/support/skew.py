@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeframe.support.frames import literal_table, union_all
+from edgeframe.support.scratch import ScratchTable
 from edgeframe.support.settings import hot_key_pairs, hot_key_rows, shuffle_partitions
 
 SALT = "_salt"
@@ -29,12 +30,15 @@ _SAMPLED_ROWS_PER_HOT_KEY = 200
 _CELLS_PER_PARTITION = 8
 
 
-def hot_keys(rows: DataFrame, *columns: str) -> list[int]:
+def hot_keys(table: DataFrame | ScratchTable, *columns: str) -> list[int]:
     """The ids that occur too often in ``columns`` for one task, heaviest first.
 
     They are estimated from a sample, which only decides how rows are spread and never which rows are kept.
     """
+    rows = table.rows if isinstance(table, ScratchTable) else table
     threshold = hot_key_rows(rows.sparkSession)
+    if isinstance(table, ScratchTable) and table.count <= threshold:
+        return []
     rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     keys = rows.select(*columns).sample(rate, seed=0).select(F.explode(F.array(*columns)).alias("key")).dropna()
     heavy = keys.groupBy("key").count().where(F.col("count") > threshold * rate)
@@ -104,8 +108,8 @@ class CrowdedKey(NamedTuple):
 def crowded_keys(left: DataFrame, right: DataFrame, key: str) -> list[CrowdedKey]:
     """The keys whose part of the join of ``left`` and ``right`` is too much for one task, heaviest first."""
     spark = left.sparkSession
-    sides = union_all(left.select(key, F.lit(True).alias("is_left")), right.select(key, F.lit(False).alias("is_left")))
-    sizes = sides.groupBy(key).agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
+    sides = left.select(key, F.lit(1).alias("left")).union(right.select(key, F.lit(0)))
+    sizes = sides.groupBy(key).agg(F.sum("left").alias("n_left"), F.sum(1 - F.col("left")).alias("n_right"))
     n_rows = F.col("n_left") + F.col("n_right")
     n_pairs = F.col("n_left").cast("double") * F.col("n_right")
     crowded = sizes.where((n_rows > hot_key_rows(spark)) | (n_pairs > hot_key_pairs(spark)))
