@@ -1,3 +1,63 @@
-"""Analytics for large directed graphs held as Spark DataFrames of ``src`` and ``dst``."""
+"""Analytics for large directed graphs held as Spark DataFrames of ``src`` and ``dst``.
+
+The most used functions are gathered here. ``operators``, ``plans``, ``streaming`` and ``learning`` hold the rest.
+"""
+
+from edgeframe.operators.adjacency import adjacency_chunks, adjacency_full, adjacency_lists, degrees, neighbors
+from edgeframe.operators.components import connected_components, strong_components
+from edgeframe.operators.friends import friend_candidates, friend_lists, friend_pairs
+from edgeframe.operators.profile import graph_profile, vertex_profile
+from edgeframe.operators.ranking import pagerank, pagerank_steps, rank_vertices
+from edgeframe.operators.recommendations import recommend_follows, recommend_friends, recommendation_lists
+from edgeframe.operators.triangles import triangle_count, triangle_weights, triangles, vertex_triangles
+from edgeframe.plans.jobs import (
+    AdjacencyJob,
+    OnePassPageRankJob,
+    PageRankJob,
+    RecommendationsJob,
+    TrianglesJob,
+    analyze_graph,
+    run_jobs,
+)
+from edgeframe.session import build_session
+from edgeframe.sources.edge_list import load_edge_list, read_edge_list, write_edge_list
+from edgeframe.support.scratch import scratch_scope
 
 __version__ = "0.1.0"
+
+__all__ = [
+    "AdjacencyJob",
+    "OnePassPageRankJob",
+    "PageRankJob",
+    "RecommendationsJob",
+    "TrianglesJob",
+    "adjacency_chunks",
+    "adjacency_full",
+    "adjacency_lists",
+    "analyze_graph",
+    "build_session",
+    "connected_components",
+    "degrees",
+    "friend_candidates",
+    "friend_lists",
+    "friend_pairs",
+    "graph_profile",
+    "load_edge_list",
+    "neighbors",
+    "pagerank",
+    "pagerank_steps",
+    "rank_vertices",
+    "read_edge_list",
+    "recommend_follows",
+    "recommend_friends",
+    "recommendation_lists",
+    "run_jobs",
+    "scratch_scope",
+    "strong_components",
+    "triangle_count",
+    "triangle_weights",
+    "triangles",
+    "vertex_profile",
+    "vertex_triangles",
+    "write_edge_list",
+]

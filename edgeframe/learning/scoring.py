@@ -1,7 +1,7 @@
 """Fitting a probability to labelled rows, and measuring it on rows that it has not seen."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -9,6 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeframe.sources.tables import replace_table
+from edgeframe.support.frames import literal_table
 from edgeframe.support.scratch import ScratchTable
 
 
@@ -28,6 +30,12 @@ class Scored:
     scores: DataFrame
     quality: Quality
 
+    def save(self, folder: str) -> DataFrame:
+        """Write the tables ``<folder>/quality`` and ``<folder>/scores``, and return the saved scores."""
+        schema = "n_positive bigint, n_negative bigint, auc double"
+        replace_table(literal_table(self.scores.sparkSession, [astuple(self.quality)], schema), f"{folder}/quality")
+        return replace_table(self.scores, f"{folder}/scores")
+
 
 def _with_outcome_counts(labelled: DataFrame) -> tuple[DataFrame, int, int]:
     stored = ScratchTable(labelled.hint("rebalance"), n_positive=F.count_if("label"))

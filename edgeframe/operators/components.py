@@ -121,7 +121,7 @@ def _reach_pass(layout: LinkLayout, seed: int, labels: DataFrame) -> DataFrame:
     changed = (ancestor != F.max(F.when(own, F.col("ancestor")))) | (
         descendant != F.max(F.when(own, F.col("descendant")))
     )
-    received = layout.send(labels.drop("changed")).groupBy(F.col("dst").alias("id"))
+    received = layout.send(labels).groupBy(F.col("dst").alias("id"))
     return received.agg(ancestor.alias("ancestor"), descendant.alias("descendant"), changed.alias("changed"))
 
 

@@ -68,7 +68,7 @@ def rank_pass(layout: LinkLayout, ranks: DataFrame) -> DataFrame:
     """One pass: ``id``, its new ``rank`` and the absolute ``change``."""
     rank = F.expr(f"{BASE_RANK}D + {DAMPING}D * coalesce(sum(rank * share), 0D)")
     previous = F.expr("max(if(share is null, rank, null))")
-    received = layout.send(ranks.select("id", "rank")).groupBy(F.col("dst").alias("id"))
+    received = layout.send(ranks).groupBy(F.col("dst").alias("id"))
     return received.agg(rank.alias("rank"), F.abs(rank - previous).alias("change"))
 
 

@@ -15,8 +15,9 @@ from edgeframe.operators.friends import FriendRule, check_rule
 from edgeframe.operators.ranking import by_rank, check_digits, pagerank, pagerank_steps
 from edgeframe.operators.recommendations import recommendation_lists
 from edgeframe.operators.triangles import multigraph_triangle_weights
-from edgeframe.sources.edge_list import read_edge_list
+from edgeframe.sources.edge_list import EdgeListError, read_edge_list
 from edgeframe.sources.results import format_adjacency, format_records, write_result
+from edgeframe.support.filesystem import lies_within
 from edgeframe.support.frames import literal_table
 from edgeframe.support.scratch import scratch_scope
 
@@ -183,6 +184,8 @@ def run_jobs(
     names do not start with 'soc'.
     """
     jobs = _chosen(jobs)
+    if output_base and any(lies_within(spark, input_path, f"{output_base}/{job.name}") for job in jobs):
+        raise EdgeListError(f"The input {input_path} lies in a result folder that this run would replace")
     with scratch_scope():
         return analyze_graph(read_edge_list(spark, input_path, partitions, strict).edges, jobs, output_base)
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgeframe.operators import ranking, topics
 from edgeframe.plans.resumable import ResumablePageRank
 from edgeframe.queries.inputs import GRAPH_CTES, follow_edges
-from edgeframe.sources.tables import read_table
+from edgeframe.sources.tables import read_table, replace_table
 from edgeframe.support.scratch import new_folder
 
 
@@ -85,6 +85,7 @@ def pagerank_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     ResumablePageRank(spark, folder).run(edges, passes=8)
     resumed = ResumablePageRank(spark, folder)
     resumed.run(edges, passes=20)
+    replace_table(resumed.ranks(), f"{folder}/final")
     return resumed.log()
 
 

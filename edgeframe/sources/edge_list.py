@@ -29,7 +29,7 @@ _ROW_NUMBER_BITS = 33
 
 
 class EdgeListError(ValueError):
-    """A strict run met input that it does not accept."""
+    """A run met input that it does not accept."""
 
 
 @dataclass(frozen=True)

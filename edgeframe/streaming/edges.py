@@ -81,7 +81,7 @@ class NewTriangles(StreamJob):
         return {"triangles": for_each_version(earliest, self._close, "update")}
 
     def _close(self, earliest: DataFrame, version: int) -> None:
-        old = self._pairs.read(0).join(earliest, ["a", "b"], "left_semi")
+        old = self._pairs.read(0, only=earliest.select("a", "b"))
         new = materialize(earliest.join(old, ["a", "b"], "left_anti"))
         self._pairs.write_changes(version, new)
         pairs = self._pairs.read(version)

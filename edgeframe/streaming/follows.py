@@ -10,15 +10,14 @@ from edgeframe.functions.time import more_than_after, period_number, period_star
 from edgeframe.operators.changes import adds, follow_bursts
 from edgeframe.sources.tables import SCHEMAS
 from edgeframe.sources.versioned import VersionedTable
-from edgeframe.streaming.job import StreamJob, append_files, for_each_version
+from edgeframe.streaming.job import StreamJob, append_files, first_copies, for_each_version
 from edgeframe.support.frames import union_all
 from edgeframe.support.ordering import top_per_group
 from edgeframe.support.scratch import materialize
-from edgeframe.support.skew import hot_keys, salted_join
 
 
-def _distinct_adds(changes: DataFrame) -> DataFrame:
-    return adds(changes).select("change_id", "src", "dst", "changed_at").dropDuplicates(["change_id"])
+def _timed_adds(changes: DataFrame) -> DataFrame:
+    return adds(changes).select("change_id", "src", "dst", "changed_at")
 
 
 class TrendingAccounts(StreamJob):
@@ -39,7 +38,7 @@ class TrendingAccounts(StreamJob):
     def _writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         too_late = more_than_after("received_at", "changed_at", self._max_delay)
         hour_start = period_start("changed_at", timedelta(hours=1)).alias("hour_start")
-        followers = adds(source).where(~too_late).select(hour_start, F.col("dst").alias("id"), "src").dropDuplicates()
+        followers = first_copies(adds(source).where(~too_late).select(hour_start, F.col("dst").alias("id"), "src"))
         counts = followers.groupBy("hour_start", "id").agg(F.count("*").alias("n_followers"))
         return {
             "top": for_each_version(counts, self._rerank, "update"),
@@ -48,7 +47,7 @@ class TrendingAccounts(StreamJob):
 
     def _rerank(self, raised: DataFrame, version: int) -> None:
         """Counts only rise, so an hour's new leaders are among its old leaders and the counts that just rose."""
-        leaders = self._top.read(version - 1).join(raised.select("hour_start").distinct(), "hour_start", "left_semi")
+        leaders = self._top.read(version - 1, only=raised.select("hour_start").distinct())
         latest = F.max("n_followers").alias("n_followers")
         contenders = union_all(leaders, raised).groupBy("hour_start", "id").agg(latest)
         top = top_per_group(contenders, ["hour_start"], [F.desc("n_followers"), "id"], self._limit)
@@ -80,7 +79,7 @@ class FollowBacks(StreamJob):
         self._within = within
 
     def _writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        follows = _distinct_adds(source.where(F.col("src") != F.col("dst")))
+        follows = first_copies(_timed_adds(source).where(F.col("src") != F.col("dst")))
         period = period_number("changed_at", self._within)
         first = follows.select("*", F.explode(F.array(period, period + 1)))
         first = first.toDF("first_change_id", "src", "dst", "followed_at", "period")
@@ -113,14 +112,13 @@ class FollowBursts(StreamJob):
         self._bursts = VersionedTable(spark, f"{folder}/bursts", schema, ["src", "started_at"])
 
     def _writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"bursts": for_each_version(_distinct_adds(source), self._redo_sessions, "append")}
+        return {"bursts": for_each_version(_timed_adds(source), self._redo_sessions, "append")}
 
     def _redo_sessions(self, new_adds: DataFrame, version: int) -> None:
-        self._adds.write_changes(version, new_adds)
+        self._adds.write_changes(version, new_adds.distinct())
         active = materialize(new_adds.select("src").distinct())
-        history = salted_join(self._adds.read(version), active, ["src"], hot_keys(new_adds, "src"), "left_semi")
-        bursts = follow_bursts(materialize(history), self._gap, self._min_adds)
-        earlier = self._bursts.read(version - 1).join(active, "src", "left_semi").select("src", "started_at")
+        bursts = follow_bursts(materialize(self._adds.read(version, only=active)), self._gap, self._min_adds)
+        earlier = self._bursts.read(version - 1, only=active).select("src", "started_at")
         current = bursts.join(earlier, ["src", "started_at"], "full")
         self._bursts.write_changes(version, current.withColumn("deleted", F.col("n_adds").isNull()))
 

@@ -1,8 +1,9 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -74,3 +75,17 @@ def for_each_version(stream: DataFrame, process: Callable[[DataFrame, int], None
 def append_files(stream: DataFrame, path: str) -> DataStreamWriter:
     """Append a stream to a Parquet folder, each row exactly once."""
     return stream.writeStream.format("parquet").option("path", path)
+
+
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once.
+
+    Unlike its batch form, streaming deduplication shuffles every copy of a row to one task. Copies are therefore
+    thinned out where they are read, an Arrow batch at a time.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()

@@ -20,3 +20,9 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob names anything."""
     filesystem, location = locate(spark, pattern)
     return bool(filesystem.globStatus(location))
+
+
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or something under it."""
+    inner, outer = (fs.makeQualified(place).toString() for fs, place in (locate(spark, path), locate(spark, folder)))
+    return f"{inner}/".startswith(f"{outer}/")

@@ -52,8 +52,13 @@ def sized_for(spark: SparkSession, n_links: int) -> Iterator[int]:
     """Fit the session to a loop over ``n_links`` rows, and yield the partition count chosen."""
     busy_cores = min(spark.sparkContext.defaultParallelism, n_links // _MIN_LINKS_PER_TASK)
     partitions = max(1, busy_cores, math.ceil(n_links / _MAX_LINKS_PER_TASK))
-    # All passes generate the same code. Without stage numbers in its class names it is compiled only once.
-    settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.codegen.useIdInClassName": False}
+    settings = {
+        "spark.sql.shuffle.partitions": partitions,
+        # Partitions are sized here and hot keys are salted, so replanning after each stage would only take time.
+        "spark.sql.adaptive.enabled": False,
+        # All passes generate the same code. Without stage numbers in its class names it is compiled only once.
+        "spark.sql.codegen.useIdInClassName": False,
+    }
     with session_settings(spark, settings):
         yield partitions
 

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeframe.support.frames import literal_table, union_all
+from edgeframe.support.frames import literal_table
 from edgeframe.support.scratch import ScratchTable
 from edgeframe.support.settings import hot_key_pairs, hot_key_rows, shuffle_partitions
 
@@ -27,7 +27,9 @@ MAX_HOT_KEYS = 1_000
 MAX_CROWDED_KEYS = 50_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
-_CELLS_PER_PARTITION = 8
+# Pieces land on tasks by hash, so it takes several per task for the tasks to come out even.
+_PIECES_PER_TASK = 8
+_ENOUGH_SALTS = 2_000
 
 
 def hot_keys(table: DataFrame | ScratchTable, *columns: str) -> list[int]:
@@ -50,16 +52,20 @@ def all_hot(columns: Sequence[str], hot: Sequence[int]) -> Column:
     return reduce(operator.and_, (F.col(column).isin(list(hot)) for column in columns))
 
 
+def _n_salts(spark: SparkSession) -> int:
+    partitions = shuffle_partitions(spark)
+    return max(partitions, min(_PIECES_PER_TASK * partitions, _ENOUGH_SALTS))
+
+
 def scatter(rows: DataFrame, is_hot: Column) -> DataFrame:
     """Give each hot row one of many salts. The input partition takes part, so that copies of a row spread too."""
-    n_salts = shuffle_partitions(rows.sparkSession)
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(n_salts))
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(_n_salts(rows.sparkSession)))
     return rows.withColumn(SALT, F.when(is_hot, salt).otherwise(0))
 
 
 def replicate(rows: DataFrame, is_hot: Column) -> DataFrame:
     """Copy each hot row once for every salt that ``scatter`` gives out."""
-    last_salt = F.when(is_hot, shuffle_partitions(rows.sparkSession) - 1).otherwise(0)
+    last_salt = F.when(is_hot, _n_salts(rows.sparkSession) - 1).otherwise(0)
     return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
@@ -139,11 +145,11 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, crowded: Sequence[C
 
 def _grids(spark: SparkSession, key: str, crowded: Sequence[CrowdedKey]) -> DataFrame:
     max_rows, max_pairs = hot_key_rows(spark), hot_key_pairs(spark)
-    max_cells = _CELLS_PER_PARTITION * shuffle_partitions(spark)
+    max_cells = _PIECES_PER_TASK * shuffle_partitions(spark)
 
     def n_cells(entry: CrowdedKey) -> int:
         overload = max((entry.n_left + entry.n_right) / max_rows, entry.n_left * entry.n_right / max_pairs)
-        return min(math.ceil(_CELLS_PER_PARTITION * overload), max_cells)
+        return min(math.ceil(_PIECES_PER_TASK * overload), max_cells)
 
     grids = [(entry.key, *entry.grid(n_cells(entry))) for entry in crowded]
     return literal_table(spark, grids, f"{key} bigint, _left_blocks int, _right_blocks int")

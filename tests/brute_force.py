@@ -47,35 +47,36 @@ class Graph:
         return sum(len(self.neighbors[vertex] & self.neighbors[other]) for other in self.neighbors[vertex]) // 2
 
 
-def distances(adjacent, start):
+def distances(adjacent, start, avoiding=()):
     found, queue = {start: 0}, [start]
     for vertex in queue:
         for other in adjacent.get(vertex, ()):
-            if other not in found:
+            if other not in found and other not in avoiding:
                 found[other] = found[vertex] + 1
                 queue.append(other)
     return found
 
 
-def _groups(vertices, group_of):
-    left = set(vertices)
-    while left:
-        group = group_of(min(left))
-        left -= group
-        yield group
+def _mutually_reachable(forward, backward):
+    grouped = set()
+    for vertex in forward:
+        if vertex not in grouped:
+            group = distances(forward, vertex, grouped).keys() & distances(backward, vertex, grouped).keys()
+            grouped |= group
+            yield group
 
 
 def connected_components(graph):
-    groups = _groups(graph.vertices, lambda vertex: set(distances(graph.neighbors, vertex)))
-    return [(vertex, min(group), len(group)) for group in groups for vertex in group]
+    rows = []
+    for group in _mutually_reachable(graph.neighbors, graph.neighbors):
+        facts = min(group), len(group)
+        rows += [(vertex, *facts) for vertex in group]
+    return rows
 
 
 def strong_components(graph):
-    def group_of(vertex):
-        return set(distances(graph.followed, vertex)) & set(distances(graph.followers, vertex))
-
     rows = []
-    for group in _groups(graph.vertices, group_of):
+    for group in _mutually_reachable(graph.followed, graph.followers):
         facts = min(group), len(group), all(graph.followed[member] <= group for member in group)
         rows += [(vertex, *facts) for vertex in group]
     return rows

@@ -101,6 +101,14 @@ def test_default_jobs_replace_stale_and_half_written_folders(spark, tmp_path):
     assert saved_lines(base / "triangles") == ["([2,3,4],4.0)"]
 
 
+def test_a_run_does_not_replace_its_own_input(spark, tmp_path):
+    (tmp_path / "triangles").mkdir()
+    path = edge_file(tmp_path / "triangles", MIXED)
+    with pytest.raises(EdgeListError, match="result folder"):
+        run_jobs(spark, path, output_base=str(tmp_path))
+    assert Path(path).exists()
+
+
 def test_saved_ranks_descend_across_files(spark, graph, tmp_path):
     edges = graph([(src, dst) for src in range(60) for dst in range(src)])
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
