@@ -1,6 +1,9 @@
 """Structural roles, such as stars, lurkers and members of tight circles."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,24 +15,38 @@ from edgeframe.support.scratch import ScratchTable, materialize
 
 COUNTS = ("n_in", "n_out", "n_friends", "n_triangles")
 
+_SEEDING_PARTS = 10_000
+
 
-def vertex_roles(edges: DataFrame, n_roles: int = 8, restarts: int = 3) -> DataFrame:
+def vertex_roles(edges: DataFrame, n_roles: int = 8, restarts: int = 4) -> DataFrame:
     """``link_counts`` of each vertex with its ``role``, from k-means on the standardized logarithms of the counts.
 
-    Vertices with equal counts are clustered as one weighted point, of which even a huge graph has few. The best of
-    several ``restarts`` is kept.
+    Vertices with equal counts are clustered as one weighted point, of which even a huge graph has few. Several
+    ``restarts`` run side by side, and the best is kept.
     """
     means = {f"mean_{name}": F.avg(F.log1p(name)) for name in COUNTS}
     spreads = {f"spread_{name}": F.stddev_pop(F.log1p(name)) for name in COUNTS}
     counts = ScratchTable(link_counts(UndirectedGraph(pair_directions(edges))), **means, **spreads)
-    if not counts.count:
+    stats = counts.metrics
+    if not any(stats[name] for name in spreads):
         return counts.rows.withColumn("role", F.lit(0).cast("long"))
 
-    stats = counts.metrics
     standardized = ((F.log1p(name) - stats[f"mean_{name}"]) / (stats[f"spread_{name}"] or 1.0) for name in COUNTS)
     point = array_to_vector(F.array(*standardized)).alias("features")
-    points = materialize(counts.rows.groupBy(*COUNTS).count().orderBy(*COUNTS)).select(point, "count")
-    fits = (KMeans(k=n_roles, weightCol="count", maxIter=100, seed=seed).fit(points) for seed in range(restarts))
-    best = min(fits, key=lambda model: model.summary.trainingCost)
+    points = _weighted_counts(counts).select(point, "weight")
+
+    @inheritable_thread_target(edges.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=n_roles, weightCol="weight", initSteps=4, maxIter=100, tol=0.003, seed=seed).fit(points)
+
+    with ThreadPoolExecutor(restarts) as pool:
+        best = min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
     assigned = best.transform(counts.rows.select("*", point))
     return assigned.select("id", *COUNTS, F.col("prediction").cast("long").alias("role"))
+
+
+def _weighted_counts(counts: ScratchTable) -> DataFrame:
+    """The distinct counts with a ``weight``. Heavy ones come in several parts, since seeding ignores weights."""
+    n_parts = F.ceil(F.col("count") / counts.count * min(counts.count, _SEEDING_PARTS)).cast("int")
+    parts = F.explode(F.array_repeat(F.col("count") / n_parts, n_parts))
+    return materialize(counts.rows.groupBy(*COUNTS).count().orderBy(*COUNTS).select(*COUNTS, parts.alias("weight")))

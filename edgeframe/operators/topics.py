@@ -64,7 +64,7 @@ def topic_pagerank(edges: DataFrame, roots: DataFrame, passes: int = 20) -> Data
     A topic's k roots start at 1/k and regain 0.15/k in each pass; all other score comes along the edges.
     """
     scores = [literal_table(edges.sparkSession, [], "topic string, id bigint, score double")]
-    with laid_out(share_links(edges)) as layout:
+    with laid_out(share_links(edges), _TOPICS_PER_BATCH) as layout:
         scores += [_spread_scores(layout, batch, passes) for batch in _topic_batches(edges, roots)]
     return union_all(*scores)
 
@@ -88,7 +88,7 @@ def root_distances(edges: DataFrame, roots: DataFrame) -> DataFrame:
     The search is breadth-first, to any depth. Of equally near roots the smallest is named.
     """
     found = [literal_table(edges.sparkSession, [], "topic string, id bigint, hops bigint, nearest_root bigint")]
-    with laid_out(with_own_links(links(edges), vertices(edges))) as layout:
+    with laid_out(with_own_links(links(edges), vertices(edges)), _TOPICS_PER_BATCH) as layout:
         found += [_search_outwards(layout, batch) for batch in _topic_batches(edges, roots)]
     return union_all(*found)
 

@@ -43,12 +43,14 @@ def later_neighbors(graph: UndirectedGraph, attribute: str | None = None) -> Dat
 
 
 def close_triangles(graph: UndirectedGraph, lists: DataFrame) -> DataFrame:
-    """Each triangle as ``u``, ``v``, ``w`` in degree order, with the ``later_neighbors`` rows of ``u`` and ``v``."""
+    """Each triangle as ``u``, ``v``, ``w`` in degree order, with the lists of ``u`` and ``v`` that hold ``w``."""
     first, second = (
         lists.withColumnsRenamed({"id": name, "later": f"{name}_later", "sides": f"{name}_sides"}) for name in "uv"
     )
-    opened = first.withColumn("v", F.explode(F.slice("u_later", 1, F.size("u_later") - 1)))
-    met = salted_join(opened, second, ["v"], graph.hot)
+    n_later = F.size("u_later")
+    opened = first.select("*", F.posexplode(F.slice("u_later", 1, n_later - 1)).alias("place", "v"))
+    from_v_on = {name: F.slice(name, F.col("place") + 1, n_later) for name in first.drop("u").columns}
+    met = salted_join(opened.withColumns(from_v_on).drop("place"), second, ["v"], graph.hot)
     return met.withColumn("w", F.explode(F.array_intersect("u_later", "v_later")))
 
 

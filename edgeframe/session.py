@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 _SINGLE_MACHINE = {
-    "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Tasks on one machine are short, and would spend much of their time clearing Spark's default 64 MB pages.
     "spark.buffer.pageSize": "2m",
@@ -17,8 +16,11 @@ _SINGLE_MACHINE = {
 
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session: on ``local_cores`` of this machine, or else wherever ``spark-submit`` points."""
-    builder = SparkSession.builder.appName("edgeframe")
+    """Get or start a session: on ``local_cores`` of this machine, or else wherever ``spark-submit`` points.
+
+    Spark's web page is off unless ``settings`` turn it on.
+    """
+    builder = SparkSession.builder.appName("edgeframe").config("spark.ui.enabled", False)
     if local_cores is not None:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
         builder = builder.config(map=_SINGLE_MACHINE)

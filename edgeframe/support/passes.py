@@ -1,7 +1,7 @@
 """The common parts of jobs that pass values along edges many times."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 from edgeframe.support.frames import union_all
 from edgeframe.support.scratch import ScratchTable
 from edgeframe.support.settings import session_settings
-from edgeframe.support.skew import SALT, all_hot, hot_keys, replicate, scatter
+from edgeframe.support.skew import Salting, hot_keys
 
 Step = Callable[[DataFrame], DataFrame]
 
 # Passes that run as one Spark job before their result is saved. A lost executor costs at most this many.
 PASSES_PER_SAVE = 10
 
-_MIN_LINKS_PER_TASK = 40_000
-_MAX_LINKS_PER_TASK = 4_000_000
+# Task sizes, in rows of a few values. The upper bound keeps a task's hash tables in memory.
+_VALUES_PER_ROW = 8
+_MIN_ROWS_PER_TASK = 40_000
+_MAX_ROWS_PER_TASK = 4_000_000
+
 _PARTS_PER_MERGE = 8
 
 
@@ -29,14 +32,12 @@ class LinkLayout:
 
     links: DataFrame
     n_links: int
-    hot: Sequence[int]
+    salting: Salting
 
     def send(self, state: DataFrame) -> DataFrame:
         """Join per-vertex ``state`` (keyed by ``id``) to the links that leave each vertex."""
-        senders, keys = state.withColumnRenamed("id", "src"), ["src"]
-        if self.hot:
-            senders, keys = replicate(senders, all_hot(["src"], self.hot)), ["src", SALT]
-        return self.links.join(senders.hint("shuffle_hash"), keys)
+        senders = self.salting.replicate(state.withColumnRenamed("id", "src"))
+        return self.links.join(senders.hint("shuffle_hash"), self.salting.join_keys)
 
 
 def with_own_links(links: DataFrame, ids: DataFrame) -> DataFrame:
@@ -48,10 +49,10 @@ def with_own_links(links: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def sized_for(spark: SparkSession, n_links: int) -> Iterator[int]:
-    """Fit the session to a loop over ``n_links`` rows, and yield the partition count chosen."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, n_links // _MIN_LINKS_PER_TASK)
-    partitions = max(1, busy_cores, math.ceil(n_links / _MAX_LINKS_PER_TASK))
+def sized_for(spark: SparkSession, n_rows: int) -> Iterator[int]:
+    """Fit the session to a loop over ``n_rows``, and yield the partition count chosen."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_TASK)
+    partitions = max(1, busy_cores, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
     settings = {
         "spark.sql.shuffle.partitions": partitions,
         # Partitions are sized here and hot keys are salted, so replanning after each stage would only take time.
@@ -64,21 +65,21 @@ def sized_for(spark: SparkSession, n_links: int) -> Iterator[int]:
 
 
 @contextmanager
-def laid_out(links: DataFrame) -> Iterator[LinkLayout]:
-    """Cache ``links`` (``src``, ``dst`` and any attributes) for a loop, with the links of hot senders scattered.
+def laid_out(links: DataFrame, n_values: int = 1) -> Iterator[LinkLayout]:
+    """Cache ``links`` (``src``, ``dst`` and any attributes) for a loop that sends ``n_values`` along each of them.
 
-    Results must be saved before the block ends. A lost cache partition is rebuilt from a scratch table.
+    The links of hot senders are scattered, and a lost cache partition is rebuilt from a scratch table. Results must
+    be saved before the block ends.
     """
+    spark = links.sparkSession
     stored = ScratchTable(links)
     hot = hot_keys(stored, "src")
-    with sized_for(links.sparkSession, stored.count) as partitions:
-        if hot:
-            cached = scatter(stored.rows, all_hot(["src"], hot)).repartition(partitions, "src", SALT)
-        else:
-            cached = stored.rows.repartition(partitions, "src")
+    with sized_for(spark, stored.count * math.ceil(n_values / _VALUES_PER_ROW)) as partitions:
+        salting = Salting(spark, ["src"], hot)
+        cached = salting.scatter(stored.rows).repartition(partitions, *salting.join_keys)
         try:
             cached.persist().count()
-            yield LinkLayout(cached, stored.count, hot)
+            yield LinkLayout(cached, stored.count, salting)
         finally:
             cached.unpersist()
             stored.drop()

@@ -52,21 +52,29 @@ def all_hot(columns: Sequence[str], hot: Sequence[int]) -> Column:
     return reduce(operator.and_, (F.col(column).isin(list(hot)) for column in columns))
 
 
-def _n_salts(spark: SparkSession) -> int:
-    partitions = shuffle_partitions(spark)
-    return max(partitions, min(_PIECES_PER_TASK * partitions, _ENOUGH_SALTS))
-
-
-def scatter(rows: DataFrame, is_hot: Column) -> DataFrame:
-    """Give each hot row one of many salts. The input partition takes part, so that copies of a row spread too."""
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(_n_salts(rows.sparkSession)))
-    return rows.withColumn(SALT, F.when(is_hot, salt).otherwise(0))
-
-
-def replicate(rows: DataFrame, is_hot: Column) -> DataFrame:
-    """Copy each hot row once for every salt that ``scatter`` gives out."""
-    last_salt = F.when(is_hot, _n_salts(rows.sparkSession) - 1).otherwise(0)
-    return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+class Salting:
+    """One way to spread the rows whose ``keys`` are all ``hot``. Both sides of a join must use the same one."""
+
+    def __init__(self, spark: SparkSession, keys: Sequence[str], hot: Sequence[int]) -> None:
+        self.hot = hot
+        self.join_keys = [*keys, SALT] if hot else list(keys)
+        self._keys = keys
+        partitions = shuffle_partitions(spark)
+        self._n_salts = max(partitions, min(_PIECES_PER_TASK * partitions, _ENOUGH_SALTS))
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Give each hot row one of the salts. The input partition takes part, so that copies of a row spread too."""
+        if not self.hot:
+            return rows
+        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(self._n_salts))
+        return rows.withColumn(SALT, F.when(all_hot(self._keys, self.hot), salt).otherwise(0))
+
+    def replicate(self, rows: DataFrame) -> DataFrame:
+        """Copy each hot row once for every salt."""
+        if not self.hot:
+            return rows
+        last_salt = F.when(all_hot(self._keys, self.hot), self._n_salts - 1).otherwise(0)
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
 def salted_join(
@@ -81,10 +89,8 @@ def salted_join(
 
     ``keys`` are id columns, and a row is scattered if all of them are ``hot``. ``also_on`` names further join columns.
     """
-    if not hot:
-        return rows.join(table, [*keys, *also_on], how)
-    is_hot = all_hot(keys, hot)
-    return scatter(rows, is_hot).join(replicate(table, is_hot), [*keys, *also_on, SALT], how).drop(SALT)
+    salting = Salting(rows.sparkSession, keys, hot)
+    return salting.scatter(rows).join(salting.replicate(table), [*salting.join_keys, *also_on], how).drop(SALT)
 
 
 def attach(

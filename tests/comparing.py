@@ -1,8 +1,9 @@
 """Comparing results as bags of rows."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -13,11 +14,15 @@ from edgeframe.sources.tables import SCHEMAS
 
 
 def _plain(value):
-    if isinstance(value, dict):
-        value = list(value.values())
-    if isinstance(value, list | tuple):
-        return tuple(_plain(item) for item in value)
-    return round(value.timestamp() * 1e6) if isinstance(value, datetime) else value
+    if value is None or isinstance(value, (int, float, str)):
+        return value
+    if isinstance(value, datetime):
+        return value.astimezone(UTC)
+    return tuple(map(_plain, value.values() if isinstance(value, dict) else value))
+
+
+def _arrow_rows(table):
+    return zip(*(column.to_pylist() for column in table.columns))
 
 
 def _sort_key(row: tuple):
@@ -33,12 +38,12 @@ def _same(actual, expected) -> bool:
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Assert the same rows, as often each, in any order. Floats may differ by rounding error."""
-    actual = actual.toArrow().to_pylist() if isinstance(actual, DataFrame) else actual
-    found, wanted = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual, expected))
-    for found_row, wanted_row in zip(found, wanted):
-        assert len(found_row) == len(wanted_row), f"{found_row} != {wanted_row}"
-        assert all(map(_same, found_row, wanted_row)), f"{found_row} != {wanted_row}"
-    assert len(found) == len(wanted), f"{len(found)} rows, expected {len(wanted)}"
+    actual = _arrow_rows(actual.toArrow()) if isinstance(actual, DataFrame) else actual
+    found, wanted = Counter(map(_plain, actual)), Counter(map(_plain, expected))
+    extra, missing = (sorted(rows.elements(), key=_sort_key) for rows in (found - wanted, wanted - found))
+    assert len(extra) == len(missing), f"{len(extra)} extra rows {extra[:3]}, {len(missing)} missing {missing[:3]}"
+    for row, wanted_row in zip(extra, missing):
+        assert len(row) == len(wanted_row) and all(map(_same, row, wanted_row)), f"{row} != {wanted_row}"
 
 
 def run_sql(sql: str, data_dir: str):
@@ -57,4 +62,4 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Assert that ``result`` has the columns, types and rows of the SQL."""
     expected = run_sql(sql, data_dir)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_rows(result, expected.to_pylist())
+    assert_rows(result, _arrow_rows(expected))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from edgeframe.learning import links, spam, tastes
+from edgeframe.learning import links, roles, spam, tastes
 from edgeframe.operators import edges
 from edgeframe.queries import learning
 from edgeframe.queries.inputs import follow_edges
@@ -15,7 +15,7 @@ from edgeframe.queries.learning import CUTOFF
 from edgeframe.sources.tables import read_table
 from tests.brute_force import area_under_roc
 from tests.comparing import assert_rows
-from tests.made_up import read_rows
+from tests.made_up import MIXED, read_rows
 
 
 def _adds(data_dir):
@@ -126,15 +126,21 @@ def test_roles_are_a_good_clustering_of_the_counts(spark, any_dir, any_graph):
         return
     logs = np.log1p([row[1:-1] for row in rows])
     points = (logs - logs.mean(axis=0)) / logs.std(axis=0)
-    roles, labels = np.unique([row.role for row in rows], return_inverse=True)
+    used, labels = np.unique([row.role for row in rows], return_inverse=True)
     distances = _squared_distances(points, _means(points, labels))
     own = distances[np.arange(len(rows)), labels]
     rng = np.random.default_rng(0)
-    assert set(roles) <= set(range(8))
+    assert set(used) <= set(range(8))
     assert np.mean(own <= distances.min(axis=1)) >= 0.98
     assert own.sum() <= 1.15 * min(_k_means_cost(points, rng) for _ in range(50))
 
 
+@pytest.mark.parametrize("rows", [[(1, 2), (2, 1)], MIXED], ids=["one point", "five points"])
+def test_fewer_points_than_roles_get_a_role_each(graph, rows):
+    found = roles.vertex_roles(graph(rows)).collect()
+    assert len({row[1:-1] for row in found}) == len({row.role for row in found}) == len({row[1:] for row in found})
+
+
 def test_taste_suggestions_are_the_exact_top_of_the_model(spark, any_dir, any_graph):
     taste = dict(tastes.learn_tastes(edges.links(follow_edges(spark, any_dir))).collect())
     assert taste.keys() == {vertex for vertex, followed in any_graph.followed.items() if followed}

@@ -99,5 +99,10 @@ def test_hubs_with_billions_of_friend_pairs(spark):
     assert_rows(counts.groupBy("n_candidates").count(), [(1, 2), (n - 1, n)])
 
     assert_rows(triangles.triangle_count(edges), [(0,)])
+
+
+def test_separation_across_two_hubs_expands_neither(spark):
+    spokes = spark.range(-1, 200_000).selectExpr("if(id % 2 = 0, -1, -2) AS src", "id AS dst")
     probes = table(spark, "probe_pairs", [(number, number, number + 1) for number in range(20_000)])
-    assert_rows(distances.degrees_of_separation(edges, probes).groupBy("hops").count(), [(2, 20_000)])
+    found = distances.degrees_of_separation(spokes.union(spokes.select("dst", "src")), probes)
+    assert_rows(found.groupBy("hops").count(), [(3, 20_000)])

@@ -4,8 +4,9 @@ import random
 from collections import defaultdict
 from itertools import combinations, pairwise
 
-from edgeframe.operators import cohesion, communities, components, topics
+from edgeframe.operators import cohesion, communities, components, distances, topics
 from edgeframe.queries import profile, structure
+from edgeframe.support.settings import HOT_KEY_PAIRS, session_settings
 from tests import brute_force
 from tests.comparing import assert_rows
 from tests.made_up import both_ways, read_rows, table
@@ -30,6 +31,17 @@ def test_degrees_of_separation(spark, any_dir, any_graph):
     assert_rows(structure.degrees_of_separation(spark, any_dir), expected)
 
 
+def test_separation_with_a_few_landmarks(spark, sample_dir):
+    searched = structure.degrees_of_separation(spark, sample_dir).collect()
+    with session_settings(spark, {HOT_KEY_PAIRS: 300}):
+        assert_rows(structure.degrees_of_separation(spark, sample_dir), searched)
+
+
+def test_separation_stops_at_the_limit(spark, graph):
+    probes = table(spark, "probe_pairs", [(end, 0, end) for end in (3, 4)])
+    assert_rows(distances.degrees_of_separation(graph(both_ways(pairwise(range(5)))), probes, 3), [(3, 3), (4, None)])
+
+
 def test_core_numbers(spark, any_dir, any_graph):
     assert_rows(structure.core_numbers(spark, any_dir), brute_force.core_numbers(any_graph))
 
