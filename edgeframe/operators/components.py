@@ -13,7 +13,7 @@ from edgeframe.functions.pairs import each_of, record
 from edgeframe.operators.adjacency import degrees
 from edgeframe.operators.edges import links, undirected_edges, vertices
 from edgeframe.operators.undirected import arcs
-from edgeframe.support.frames import union_all
+from edgeframe.support.frames import literal_table, union_all
 from edgeframe.support.passes import LinkLayout, LoopState, chain, laid_out, with_own_links
 from edgeframe.support.scratch import ScratchTable, materialize
 from edgeframe.support.skew import attach, hot_keys, salted_join
@@ -37,6 +37,10 @@ def name_groups(labels: DataFrame, name: str, **flags: Column) -> DataFrame:
     return salted_join(stored.rows.select("id", "label"), groups, ["label"], hot_keys(stored, "label")).drop("label")
 
 
+def _no_labels(edges: DataFrame) -> DataFrame:
+    return literal_table(edges.sparkSession, [], "id bigint, label bigint")
+
+
 def _label_all(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Every vertex with its label; one without is a group of its own."""
     return vertices(edges).join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
@@ -49,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     within two steps (Lacki et al., "Connected Components at Scale via Local Contractions", 2018). The merges are then
     followed back from the smallest graph to the largest.
     """
-    graph = LoopState(edges)
+    graph = LoopState()
     merges = []
     remaining = undirected_edges(edges)
     while graph.save(remaining).count:
@@ -62,7 +66,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contracted = attach(graph.rows, merges[-1].rows, ["a", "b"], hot).select("label_a", "label_b")
         remaining = undirected_edges(contracted.toDF("src", "dst"))
 
-    labels = graph.rows.toDF("id", "label")
+    labels = _no_labels(edges)
     for merge in reversed(merges):
         followed = salted_join(merge.rows, labels.toDF("label", "final"), ["label"], hot_keys(merge, "label"), "left")
         labels = followed.select("id", F.coalesce("final", "label").alias("label"))
@@ -79,7 +83,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     all_links = materialize(links(edges))
     hot = hot_keys(all_links, "src", "dst")
     live = LoopState(all_links)
-    found = [all_links.toDF("id", "label").limit(0)]
+    found = [_no_labels(edges)]
     while live.save(_without_dead_ends(live.rows, hot)).count:
         labels = _reach_labels(live.rows, seed=len(found))
         settled = F.col("ancestor") == F.col("descendant")
@@ -108,7 +112,7 @@ def _reach_labels(live: DataFrame, seed: int) -> DataFrame:
         step = partial(_reach_pass, layout, seed)
         labels = layout.links.where(F.col("along").isNull()).select("src", "src", "src")
         labels = labels.toDF("id", "ancestor", "descendant")
-        state = LoopState(labels)
+        state = LoopState()
         while state.save(chain(labels, step, _PASSES_PER_SHORTCUT), changed=F.bool_or("changed")).metrics["changed"]:
             labels = _take_shortcuts(state.rows.drop("changed"), state.hot_keys("ancestor", "descendant"))
     return state.rows.drop("changed")

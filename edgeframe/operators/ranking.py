@@ -170,12 +170,12 @@ def hubs_and_authorities(edges: DataFrame, passes: int = 10) -> DataFrame:
     follows = materialize(links(edges))
     ids = vertices(follows)
     with laid_out(follows) as forward, laid_out(reverse_edges(follows)) as backward:
-        hubs, saved_authorities = ids.withColumn("score", F.lit(1.0)), LoopState(ids)
+        hubs, saved_authorities = ids.withColumn("score", F.lit(1.0)), LoopState()
         for number in range(1, passes + 1):
             authorities = summed(forward, hubs)
             if number == passes or 2 * number % PASSES_PER_SAVE == 0:
                 authorities = saved_and_scaled(authorities, saved_authorities)
             hubs = summed(backward, authorities)
-        hubs = saved_and_scaled(hubs, LoopState(hubs))
+        hubs = saved_and_scaled(hubs, LoopState())
     scored = ids.join(hubs.toDF("id", "hub"), "id", "left").join(authorities.toDF("id", "authority"), "id", "left")
     return scored.fillna(0.0, ["hub", "authority"])

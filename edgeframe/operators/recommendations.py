@@ -7,14 +7,15 @@ nobody. All top lists are exact, and ties go to the smaller id.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeframe.functions.pairs import record
+from edgeframe.functions.pairs import each_of, record
 from edgeframe.operators.changes import adds
-from edgeframe.operators.edges import links
+from edgeframe.operators.edges import BOTH_WAYS, UPWARD, links, pair_directions
 from edgeframe.operators.friends import FriendRule, candidate_pairs, friend_graph, mutual_friends
 from edgeframe.operators.ranking import pagerank_passes
+from edgeframe.operators.triangles import count_by_side
 from edgeframe.operators.two_hops import Scoring, TwoHops, best_candidates
 from edgeframe.operators.undirected import UndirectedGraph, arcs
-from edgeframe.support.ordering import sorted_lists, with_offsets
+from edgeframe.support.ordering import sorted_lists, top_per_group, with_offsets
 from edgeframe.support.scratch import materialize
 
 
@@ -85,6 +86,18 @@ def recommend_follows(edges: DataFrame, limit: int = 10) -> DataFrame:
     return best_candidates(hops, limit)
 
 
+def recommend_follow_backs(edges: DataFrame, limit: int = 5) -> DataFrame:
+    """Per ``id``, the followers most worth following back: those with the most neighbours in common, ``n_common``.
+
+    One follow would make each of them a friend. Followers with nobody in common are not suggested.
+    """
+    graph = UndirectedGraph(pair_directions(edges))
+    one_way = graph.pairs.where(F.col("ways") != BOTH_WAYS).join(count_by_side(graph), ["a", "b"])
+    ends = F.when(F.col("ways") == UPWARD, record(id="b", candidate="a")).otherwise(record(id="a", candidate="b"))
+    best = top_per_group(one_way.select(each_of(ends), "n_common"), ["id"], [F.desc("n_common"), "candidate"], limit)
+    return best.select("id", "position", "candidate", "n_common")
+
+
 def also_followed(edges: DataFrame, limit: int = 10) -> DataFrame:
     """Per ``id``, each ``other_id`` that most of its followers follow too, with their number, ``n_common``."""
     follows = materialize(links(edges))

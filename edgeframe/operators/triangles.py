@@ -152,6 +152,11 @@ def count_by_vertex(graph: UndirectedGraph) -> DataFrame:
     return corners(list_triangles(graph)).groupBy("id").agg(F.count("*").alias("n_triangles"))
 
 
+def count_by_side(graph: UndirectedGraph) -> DataFrame:
+    """``a < b`` and ``n_common``, their number of common neighbours, for the pairs that are a side of a triangle."""
+    return sides(list_triangles(graph)).groupBy("a", "b").agg(F.count("*").alias("n_common"))
+
+
 def vertex_triangles(edges: DataFrame) -> DataFrame:
     """``id`` and ``n_triangles`` for every vertex, 0 included."""
     counts = count_by_vertex(UndirectedGraph(undirected_edges(edges)))
@@ -177,8 +182,7 @@ def tie_strength(edges: DataFrame) -> DataFrame:
     A bridge between two groups has an overlap of 0; a tie inside a closed circle has 1.
     """
     graph = UndirectedGraph(undirected_edges(edges))
-    support = sides(list_triangles(graph)).groupBy("a", "b").agg(F.count("*").alias("n_common"))
-    ties = graph.sized_pairs().join(support, ["a", "b"], "left").fillna(0)
+    ties = graph.sized_pairs().join(count_by_side(graph), ["a", "b"], "left").fillna(0)
     n_either = F.col("degree_a") + F.col("degree_b") - F.col("n_common") - 2
     return ties.select("a", "b", "n_common", F.zeroifnull(F.try_divide("n_common", n_either)).alias("overlap"))
 

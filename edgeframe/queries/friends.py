@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgeframe.operators import friends, recommendations
 from edgeframe.queries.inputs import CHANGE_CTES, GRAPH_CTES, follow_edges
 from edgeframe.queries.ranking import rank_ctes
+from edgeframe.queries.triangles import TIE_STRENGTH_SQL
 from edgeframe.sources.tables import read_table
 
 
@@ -132,6 +133,19 @@ ANTI JOIN links known ON known.src = x.src AND known.dst = y.dst
 GROUP BY x.src, y.dst QUALIFY position <= 10"""
 
 
+def recommend_follow_backs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five unreturned followers with whom each account has the most neighbours in common."""
+    return recommendations.recommend_follow_backs(follow_edges(spark, data_dir), limit=5)
+
+
+RECOMMEND_FOLLOW_BACKS_SQL = f"""WITH {GRAPH_CTES}
+SELECT dst AS id, row_number() OVER (PARTITION BY dst ORDER BY n_common DESC, src) AS position,
+       src AS candidate, n_common
+FROM (SELECT src, dst FROM links EXCEPT SELECT dst, src FROM links)
+JOIN ({TIE_STRENGTH_SQL}) ON a = least(src, dst) AND b = greatest(src, dst)
+WHERE n_common > 0 QUALIFY position <= 5"""
+
+
 def also_followed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten accounts that each account's followers most often follow too."""
     return recommendations.also_followed(follow_edges(spark, data_dir), limit=10)

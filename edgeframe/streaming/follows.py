@@ -1,4 +1,8 @@
-"""Streams that watch who follows whom: trending accounts, returned follows and bursts of follows."""
+"""Streams that watch who follows whom: trending accounts, returned follows and bursts of follows.
+
+By default a row counts however late it arrives, so nothing can ever be forgotten. Where the feed promises that no row
+lags the newest one by more than some time, pass that as ``forget_after``: results stay the same and state is bounded.
+"""
 
 from datetime import timedelta
 
@@ -15,6 +19,8 @@ from edgeframe.support.frames import union_all
 from edgeframe.support.ordering import top_per_group
 from edgeframe.support.scratch import materialize
 
+_HOUR, _DAY = timedelta(hours=1), timedelta(days=1)
+
 
 def _timed_adds(changes: DataFrame) -> DataFrame:
     return adds(changes).select("change_id", "src", "dst", "changed_at")
@@ -28,17 +34,24 @@ class TrendingAccounts(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, limit: int = 10, max_delay: timedelta = timedelta(hours=24)
+        self,
+        spark: SparkSession,
+        folder: str,
+        limit: int = 10,
+        max_delay: timedelta = timedelta(hours=24),
+        forget_after: timedelta | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self._limit, self._max_delay = limit, max_delay
+        self._forget_hours_after = None if forget_after is None else forget_after + _HOUR
         schema = "hour_start timestamp, position bigint, id bigint, n_followers bigint"
         self._top = VersionedTable(spark, f"{folder}/top", schema, ["hour_start", "position"])
 
     def _writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         too_late = more_than_after("received_at", "changed_at", self._max_delay)
-        hour_start = period_start("changed_at", timedelta(hours=1)).alias("hour_start")
-        followers = first_copies(adds(source).where(~too_late).select(hour_start, F.col("dst").alias("id"), "src"))
+        hour_start = period_start("changed_at", _HOUR).alias("hour_start")
+        in_time = adds(source).where(~too_late).select(hour_start, F.col("dst").alias("id"), "src")
+        followers = first_copies(in_time, "hour_start", self._forget_hours_after)
         counts = followers.groupBy("hour_start", "id").agg(F.count("*").alias("n_followers"))
         return {
             "top": for_each_version(counts, self._rerank, "update"),
@@ -74,19 +87,32 @@ class FollowBacks(StreamJob):
         " followed_at timestamp, returned_at timestamp"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(days=7)) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        within: timedelta = timedelta(days=7),
+        forget_after: timedelta | None = None,
+    ) -> None:
         super().__init__(spark, folder)
-        self._within = within
+        self._within, self._forget_after = within, forget_after
 
     def _writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        follows = first_copies(_timed_adds(source).where(F.col("src") != F.col("dst")))
-        period = period_number("changed_at", self._within)
-        first = follows.select("*", F.explode(F.array(period, period + 1)))
-        first = first.toDF("first_change_id", "src", "dst", "followed_at", "period")
-        second = follows.select("*", period).toDF("second_change_id", "dst", "src", "returned_at", "period")
+        follows = _timed_adds(source).where(F.col("src") != F.col("dst"))
+
+        def side(rows: DataFrame, id_name: str, time_name: str, n_periods: int) -> DataFrame:
+            named = first_copies(rows.toDF(id_name, "src", "dst", time_name), time_name, self._forget_after)
+            period = period_number(time_name, self._within)
+            return named.withColumn("period", F.explode(F.sequence(period, period + n_periods - 1)))
+
+        first = side(follows, "first_change_id", "followed_at", n_periods=2)
+        turned = follows.select("change_id", "dst", "src", "changed_at")
+        second = side(turned, "second_change_id", "returned_at", n_periods=1)
         in_order = F.struct("followed_at", "first_change_id") < F.struct("returned_at", "second_change_id")
         in_time = ~more_than_after("returned_at", "followed_at", self._within)
-        returned = first.join(second, ["src", "dst", "period"]).where(in_order & in_time).drop("period")
+        # Spark evicts state by a plain range like this one. The extra day covers any change of the local clock.
+        nearby = F.col("returned_at").between(F.col("followed_at"), F.col("followed_at") + (self._within + _DAY))
+        returned = first.join(second, ["src", "dst", "period"]).where(nearby & in_order & in_time).drop("period")
         return {"follow_backs": append_files(returned, f"{self.folder}/follow_backs")}
 
     def result(self) -> DataFrame:

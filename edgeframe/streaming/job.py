@@ -2,15 +2,17 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
+from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from edgeframe.functions.time import micros
 from edgeframe.support.scratch import materialize, scratch_scope
 from edgeframe.support.settings import session_settings
 
-# Late rows count in these jobs, so their state grows with the history. RocksDB keeps it on disk instead of the heap.
+# Late rows count in these jobs, so their state can be large. RocksDB keeps it on disk instead of the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -77,8 +79,8 @@ def append_files(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").option("path", path)
 
 
-def first_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once.
+def first_copies(stream: DataFrame, time: str, forget_after: timedelta | None) -> DataFrame:
+    """Each distinct row of a stream once, with a watermark on the column ``time`` if ``forget_after`` is given.
 
     Unlike its batch form, streaming deduplication shuffles every copy of a row to one task. Copies are therefore
     thinned out where they are read, an Arrow batch at a time.
@@ -88,4 +90,7 @@ def first_copies(stream: DataFrame) -> DataFrame:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    if forget_after is not None:
+        thinned = thinned.withWatermark(time, f"{micros(forget_after)} microseconds")
+    return thinned.dropDuplicates()

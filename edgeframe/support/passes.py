@@ -88,8 +88,8 @@ def laid_out(links: DataFrame, n_values: int = 1) -> Iterator[LinkLayout]:
 class LoopState:
     """The current value of a loop variable. Saving a new value frees the table of the one before."""
 
-    def __init__(self, rows: DataFrame) -> None:
-        self.rows = rows
+    def __init__(self, start: DataFrame | None = None) -> None:
+        self.rows = start
         self._table: ScratchTable | None = None
 
     def save(self, rows: DataFrame, **metrics: Column) -> ScratchTable:
@@ -160,6 +160,7 @@ def repeat(start: DataFrame, step: Step, passes: int) -> DataFrame:
 def settle(start: DataFrame, step: Step, passes_per_check: int = 1) -> DataFrame:
     """Run ``step``, whose output has a boolean column ``changed``, until a pass changes no row."""
     state = LoopState(start)
-    while state.save(chain(state.rows, step, passes_per_check), changed=F.bool_or("changed")).metrics["changed"]:
-        pass
-    return state.rows.drop("changed")
+    while True:
+        saved = state.save(chain(state.rows, step, passes_per_check), changed=F.bool_or("changed"))
+        if not saved.metrics["changed"]:
+            return saved.rows.drop("changed")

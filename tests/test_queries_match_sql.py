@@ -66,6 +66,7 @@ SQL = {
     friends.recommend_friends_weighted: friends.RECOMMEND_FRIENDS_WEIGHTED_SQL,
     friends.recommend_friends_by_rank: friends.RECOMMEND_FRIENDS_BY_RANK_SQL,
     friends.recommend_follows: friends.RECOMMEND_FOLLOWS_SQL,
+    friends.recommend_follow_backs: friends.RECOMMEND_FOLLOW_BACKS_SQL,
     friends.also_followed: friends.ALSO_FOLLOWED_SQL,
     friends.mutual_friends_lookup: friends.MUTUAL_FRIENDS_LOOKUP_SQL,
     friends.similar_friend_circles: friends.SIMILAR_FRIEND_CIRCLES_SQL,
@@ -83,8 +84,10 @@ SQL = {
     triangles.tie_strength: triangles.TIE_STRENGTH_SQL,
     profile.graph_profile: profile.GRAPH_PROFILE_SQL,
     profile.degree_distribution: profile.DEGREE_DISTRIBUTION_SQL,
+    profile.degree_assortativity: profile.DEGREE_ASSORTATIVITY_SQL,
     profile.vertex_profile: profile.VERTEX_PROFILE_SQL,
     structure.friend_communities: structure.FRIEND_COMMUNITIES_SQL,
+    structure.community_summary: structure.COMMUNITY_SUMMARY_SQL,
     upkeep.merge_edge_changes: upkeep.MERGED_EDGES_SQL,
     upkeep.refresh_vertex_triangles: upkeep.MOVED_TRIANGLE_COUNTS_SQL,
     upkeep.refresh_pagerank: upkeep.RANKS_BEFORE_AND_AFTER_SQL,

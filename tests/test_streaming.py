@@ -1,5 +1,7 @@
 """Batch boundaries, arrival order, stops and replayed batches do not change what a stream stores."""
 
+from datetime import timedelta
+
 import pytest
 
 from edgeframe.queries import streams
@@ -10,7 +12,7 @@ from edgeframe.sources.versioned import VersionedTable
 from edgeframe.streaming.edges import EdgeFileIngest, LiveDegrees, NewTriangles
 from edgeframe.streaming.follows import FollowBacks, FollowBursts, TrendingAccounts
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.made_up import read_rows, write_rows
+from tests.made_up import START, read_rows, write_rows
 
 
 def forget_last_commit(job_folder):
@@ -68,6 +70,21 @@ def test_a_crash_between_the_writes_of_one_batch(spark, odd_dir, tmp_path, monke
     assert_matches_sql(catch_up(), SQL[kind], odd_dir)
 
 
+@pytest.mark.parametrize("kind", [TrendingAccounts, FollowBacks])
+def test_an_orderly_feed_lets_state_be_forgotten(spark, tmp_path, kind):
+    job = kind(spark, str(tmp_path / "job"), forget_after=timedelta(days=2))
+    follows = [(person, person + 1) for person in range(20)]
+    for day, edges in ((1, follows), (0, [edge[::-1] for edge in follows]), (30, follows[:1])):
+        at = START + timedelta(days=day)
+        changes = [(100 * day + number, *edge, "add", at, at) for number, edge in enumerate(edges)]
+        write_rows(tmp_path / "edge_changes.parquet" / f"{day}.parquet", "edge_changes", changes)
+        queries = job.start(stream_table(spark, str(tmp_path), "edge_changes"))
+        for query in queries:
+            query.awaitTermination()
+    assert_matches_sql(job.result(), SQL[kind], str(tmp_path))
+    assert 0 < max(operator.numRowsTotal for operator in queries[0].lastProgress.stateOperators) <= 3
+
+
 def test_adds_that_are_too_late_are_set_aside(spark, odd_dir, tmp_path):
     job = TrendingAccounts(spark, str(tmp_path))
     job.catch_up(stream_table(spark, odd_dir, "edge_changes"))
