@@ -1,7 +1,7 @@
 """Connected and strongly connected components.
 
 Both let vertices adopt the label of whoever has the smallest hash nearby. Hashes, unlike ids, are not ordered along
-a chain, so the number of Spark jobs grows with the logarithm of the longest path instead of its length.
+a chain, so a path of length n takes about log(n) contractions, or log(n) squared passes for strong components.
 """
 
 from functools import partial

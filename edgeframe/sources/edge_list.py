@@ -15,7 +15,7 @@ from edgeframe.functions.pairs import each_of, record
 from edgeframe.sources.results import write_result
 from edgeframe.sources.tables import FILES_PER_BATCH, replace_table
 from edgeframe.support.filesystem import exists
-from edgeframe.support.scratch import ScratchTable
+from edgeframe.support.scratch import ScratchTable, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -122,6 +122,7 @@ def _check_file_names(spark: SparkSession, path: str) -> None:
         raise EdgeListError(f"The name of {misnamed.path} does not start with {FILE_NAME_PREFIX!r}")
 
 
+@scratch_scope()
 def load_edge_list(spark: SparkSession, path: str, output: str, partitions: int = 0, strict: bool = False) -> DataFrame:
     """Turn edge-list files into the Parquet tables ``<output>/edges`` and ``<output>/quarantine``, replacing both.
 

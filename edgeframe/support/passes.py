@@ -20,7 +20,7 @@ PASSES_PER_SAVE = 10
 
 # Task sizes, in rows of a few values. The upper bound keeps a task's hash tables in memory.
 _VALUES_PER_ROW = 8
-_MIN_ROWS_PER_TASK = 40_000
+_MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 4_000_000
 
 _PARTS_PER_MERGE = 8
@@ -52,7 +52,7 @@ def with_own_links(links: DataFrame, ids: DataFrame) -> DataFrame:
 def sized_for(spark: SparkSession, n_rows: int) -> Iterator[int]:
     """Fit the session to a loop over ``n_rows``, and yield the partition count chosen."""
     busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_TASK)
-    partitions = max(1, busy_cores, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    partitions = max(2, busy_cores, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
     settings = {
         "spark.sql.shuffle.partitions": partitions,
         # Partitions are sized here and hot keys are salted, so replanning after each stage would only take time.

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from edgeframe.session import build_session
-from edgeframe.support.settings import HOT_KEY_PAIRS, HOT_KEY_ROWS, session_settings
+from edgeframe.support.settings import session_settings
 from tests import made_up
 from tests.brute_force import Graph
 
@@ -54,7 +54,7 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def low_skew_limits(spark):
     """Make small graphs take the paths that are meant for hot keys and hubs."""
-    with session_settings(spark, {HOT_KEY_ROWS: 25, HOT_KEY_PAIRS: 150}):
+    with session_settings(spark, made_up.LOW_SKEW_LIMITS):
         yield
 
 

@@ -10,6 +10,10 @@ import pyarrow.parquet as pq
 
 from edgeframe.sources.tables import SCHEMAS
 from edgeframe.support.frames import literal_table
+from edgeframe.support.settings import HOT_KEY_PAIRS, HOT_KEY_ROWS
+
+# Limits at which the hubs of these small tables count as hot.
+LOW_SKEW_LIMITS = {HOT_KEY_ROWS: 25, HOT_KEY_PAIRS: 150}
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 START = datetime(2025, 3, 1, tzinfo=UTC)

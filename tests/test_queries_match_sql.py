@@ -1,4 +1,6 @@
-"""Every query that SQL can state returns what that SQL returns."""
+"""Every query that SQL can state returns what that SQL returns: on the sample, on odd rows and on no rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,7 +16,9 @@ from edgeframe.queries import (
     triangles,
     upkeep,
 )
+from edgeframe.support.settings import session_settings
 from tests.comparing import assert_matches_sql
+from tests.made_up import LOW_SKEW_LIMITS
 
 SQL = {
     text_jobs.read_edge_list: text_jobs.CRAWLED_EDGES_SQL,
@@ -110,21 +114,40 @@ BUILT_ON_PAGERANK = {
     upkeep.refresh_pagerank,
 }
 
-
-@pytest.mark.parametrize("query", [query for query in SQL if query not in BUILT_ON_PAGERANK])
-def test_on_the_sample(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), SQL[query], sample_dir)
+CASES = [
+    (query, data)
+    for data in ("sample", "odd", "empty")
+    for query in SQL
+    if not (data == "sample" and query in BUILT_ON_PAGERANK)
+]
 
 
-@pytest.mark.parametrize("query", SQL)
-def test_on_odd_rows_with_hot_keys(spark, odd_dir, low_skew_limits, query, capsys):
-    result = query(spark, odd_dir)
-    assert_matches_sql(result, SQL[query], odd_dir)
-    result.explain()
-    plan = capsys.readouterr().out
+def check(session, query, data_dir, settings):
+    with session_settings(session, settings):
+        result = query(session, data_dir)
+        assert_matches_sql(result, SQL[query], data_dir)
+    plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
 
 
-@pytest.mark.parametrize("query", SQL)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), SQL[query], empty_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, running a few at a time in a session each. On small tables, one leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["data"]): pool.submit(
+            check,
+            spark.newSession(),
+            case["query"],
+            request.getfixturevalue(f"{case['data']}_dir"),
+            LOW_SKEW_LIMITS if case["data"] == "odd" else {},
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("query", "data"), CASES)
+def test_matches_sql(checks, query, data):
+    checks[query, data].result()

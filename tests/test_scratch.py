@@ -1,13 +1,16 @@
 """Where intermediate results go, and what a job leaves behind."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from edgeframe.operators.ranking import pagerank_passes
-from edgeframe.support.passes import GrowingTable
+from edgeframe.operators.ranking import pagerank_passes, rank_links, rank_pass, starting_ranks
+from edgeframe.queries.inputs import follow_edges
+from edgeframe.support.passes import GrowingTable, laid_out, repeat
 from edgeframe.support.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
+from edgeframe.support.settings import session_settings
 from tests.comparing import assert_rows
 from tests.made_up import MIXED
 
@@ -38,6 +41,25 @@ def test_a_loop_leaves_only_its_result(spark, graph):
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def lose_executors(spark):
+    """Discard what executors hold: all shuffle output and all cached blocks."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)
+
+
+def test_a_loop_survives_lost_executors_and_changed_settings(spark, odd_dir, low_skew_limits):
+    edges = follow_edges(spark, odd_dir)
+    with laid_out(rank_links(edges)) as layout:
+        assert layout.salting.hot
+        halfway = repeat(starting_ranks(layout), partial(rank_pass, layout), 2)
+        lose_executors(spark)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+            finished = repeat(halfway, partial(rank_pass, layout), 2)
+    assert_rows(finished.drop("change"), pagerank_passes(edges, 4).collect())
+
+
 def test_a_growing_table_keeps_its_rows_when_parts_are_merged(spark):
     grown = GrowingTable()
     for number in range(18):
