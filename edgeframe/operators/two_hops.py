@@ -18,13 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.support.frames import literal_table, union_all
-from edgeframe.support.ordering import list_heads, top_per_group, with_offsets
+from edgeframe.support.ordering import Order, list_heads, top_per_group, with_offsets
 from edgeframe.support.scratch import materialize
 from edgeframe.support.skew import CrowdedKey, attach, crowded_keys, hot_keys, salted_join, spread_join
 
 # One bit of a positive bigint per hub. Further crowded vertices are expanded in full, spread over many tasks.
 MAX_HUBS = 62
 
+# The longest top list that Spark cuts down before the shuffle.
+MAX_SHALLOW_DEPTH = 1_000
+
 # Scores and priorities are compared at this precision, so that the order of floating-point sums decides no tie.
 COMPARED_DECIMALS = 9
 
@@ -117,6 +120,15 @@ def _sum_paths(paths: DataFrame) -> DataFrame:
     return paths.groupBy(*(name for name in paths.columns if name not in ("via", "score"))).agg(*sums)
 
 
+def _rank_by_scope(scored: DataFrame, order: Order) -> DataFrame:
+    """The first ``deepest`` rows of each ``scope``, with their ``offset``. Only deep rankings are sorted in full."""
+    is_shallow = F.col("deepest") <= MAX_SHALLOW_DEPTH
+    shallow = top_per_group(scored.where(is_shallow), ["scope"], order, MAX_SHALLOW_DEPTH)
+    deep = with_offsets(scored.where(~is_shallow), ["scope"], order)
+    ranked = union_all(shallow.withColumn("offset", F.col("position") - 1), deep)
+    return ranked.where(F.col("offset") < F.col("deepest"))
+
+
 class _Hubs:
     """The hubs among the vias, and the mask of every vertex next to one."""
 
@@ -135,7 +147,8 @@ class _Hubs:
         return hop.dropna(subset=["bit"]).groupBy(F.col(end).alias("id")).agg(F.bit_or("bit").alias("hubs"))
 
     def _with_mask(self, rows: DataFrame, end: str) -> DataFrame:
-        return attach(rows, self._masks[end], [end], self._hot, "left").fillna(0, [f"hubs_{end}"])
+        masked = attach(rows, self._masks[end], [end], self._hot, "left")
+        return masked.withColumn(f"hubs_{end}", F.zeroifnull(f"hubs_{end}"))
 
     @staticmethod
     def _scoped(hop: DataFrame, end: str) -> DataFrame:
@@ -174,7 +187,7 @@ class _Hubs:
         in_scope = F.col("scope").bitwiseAND(F.col("hubs_candidate"))
         unscored = {"hubs": in_scope, "n_paths": F.lit(0), "score": F.lit(0.0)}
         scored = self.add_hub_paths(spread_join(scopes, members, "bit").withColumns(unscored), scoring)
-        ranked = with_offsets(scored, ["scope"], scoring.order()).where(F.col("offset") < F.col("deepest"))
+        ranked = _rank_by_scope(scored, scoring.order())
         pairs = list_heads(requests.drop("bit"), ranked.select("scope", "offset", *carried), "scope")
         return self._with_shared_hubs(pairs.select("id", "hubs_id", *carried))
 

@@ -79,6 +79,7 @@ def test_top_lists_do_not_depend_on_who_is_a_hub(spark, graph, monkeypatch, seed
         for position, (n, other) in enumerate(entries[:limit], 1)
     ]
     monkeypatch.setattr(two_hops, "MAX_HUBS", max_hubs)
+    monkeypatch.setattr(two_hops, "MAX_SHALLOW_DEPTH", 7)
     with session_settings(spark, {HOT_KEY_PAIRS: 10}):
         hops = recommendations.friend_hops(friends.friend_graph(graph(rows)))
         assert_rows(two_hops.best_candidates(hops, limit), best)
