@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 _SINGLE_MACHINE = {
+    # All tasks share this one heap, for which Spark's default of 1 GB is too little.
+    "spark.driver.memory": "8g",
     "spark.ui.showConsoleProgress": "false",
     # Tasks on one machine are short, and would spend much of their time clearing Spark's default 64 MB pages.
     "spark.buffer.pageSize": "2m",
