@@ -1,9 +1,13 @@
 """A Spark session for the command line, tests and notebooks. The library works in any other session too."""
 
+import re
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SINGLE_MACHINE_FOLDER = "spark.edgeframe.singleMachineFolder"
+
 _SINGLE_MACHINE = {
     # All tasks share this one heap, for which Spark's default of 1 GB is too little.
     "spark.driver.memory": "8g",
@@ -27,3 +31,12 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
         builder = builder.config(map=_SINGLE_MACHINE)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def single_machine_folder(spark: SparkSession) -> str | None:
+    """A temporary folder for a session whose tasks all run in this machine's one JVM; for any other session, None."""
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        return None
+    if not spark.conf.get(_SINGLE_MACHINE_FOLDER, None):
+        spark.conf.set(_SINGLE_MACHINE_FOLDER, tempfile.mkdtemp(prefix="edgeframe-"))
+    return spark.conf.get(_SINGLE_MACHINE_FOLDER)

@@ -6,34 +6,34 @@ It also gives the planner the true size of the result, where an estimate would g
 Each application works in one folder of its own making, which is removed when the application ends.
 """
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
+from functools import wraps
+from typing import Any, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from edgeframe.session import single_machine_folder
 from edgeframe.support.filesystem import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+Arguments = ParamSpec("Arguments")
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[list["ScratchTable"] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session may fall back on a temporary one."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
+    """The folder that every executor can reach. Only a single-machine session may do without the setting."""
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    folder = configured or single_machine_folder(spark)
+    if not folder:
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="edgeframe-"))
-    return context.getCheckpointDir()
+    return folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -68,6 +68,11 @@ class ScratchTable:
         self.count = self.metrics.pop("_count")
         self.rows = spark.read.schema(rows.schema).parquet(self._folder)
 
+    @property
+    def name(self) -> str:
+        """The name of the table's own folder."""
+        return self._folder.rpartition("/")[2]
+
     def drop(self) -> None:
         """Remove the files that this object wrote. ``rows`` cannot be read afterwards."""
         filesystem, location = locate(self.rows.sparkSession, self._folder)
@@ -80,13 +85,30 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[ScratchTable]]:
     """Free the scratch tables made in this block when it ends. Save or collect results before then."""
     tables: list[ScratchTable] = []
     token = _scope.set(tables)
     try:
-        yield
+        yield tables
     finally:
         _scope.reset(token)
         for table in tables:
             table.drop()
+
+
+def frees_scratch(operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make an operator leave behind only those of its scratch tables that its result reads."""
+
+    @wraps(operator)
+    def tidy(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        with scratch_scope() as tables:
+            result = operator(*args, **kwargs)
+            read = {file.split("/")[-2] for file in result.inputFiles()}
+            needed = [table for table in tables if table.name in read]
+            tables[:] = [table for table in tables if table.name not in read]
+        if (outer := _scope.get()) is not None:
+            outer.extend(needed)
+        return result
+
+    return tidy
