@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 MEGABYTE = 1 << 20
 
 
+def runs_of(sizes: np.ndarray, total: int = MEGABYTE) -> Iterator[slice]:
+    """Consecutive row ranges whose ``sizes`` add up to about ``total``. A row is never cut, however large."""
+    firsts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // total, prepend=-1))
+    return (slice(first, stop) for first, stop in pairwise([*firsts.tolist(), len(sizes)]))
+
+
 def slices(texts: pa.Array, slice_bytes: int = MEGABYTE) -> Iterator[slice]:
-    """Consecutive row ranges of about ``slice_bytes`` of text. A text is never cut, however long."""
-    lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    firsts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // slice_bytes, prepend=-1))
-    return (slice(first, stop) for first, stop in pairwise([*firsts.tolist(), len(texts)]))
+    """Consecutive row ranges of about ``slice_bytes`` of whole texts."""
+    return runs_of(pc.binary_length(texts).fill_null(0).to_numpy(), slice_bytes)
 
 
 def text_function(compute: Callable[..., pa.Array], returns: str, slice_bytes: int = MEGABYTE) -> Callable[..., Column]:

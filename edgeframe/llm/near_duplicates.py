@@ -9,14 +9,15 @@ The join follows Christiani, Pagh and Sivertsen, "Scalable and Robust Set Simila
 3. Independent trees repeat this until a pair at the threshold meets in some leaf with the wanted probability.
 
 Only groups are wanted, so the pairs inside one are never listed. Each document first tries its likeliest partners.
-Then every remaining candidate pair that would join two groups is tried. All links are confirmed on the full sets.
+Then all remaining candidates that would join two groups are tried, a block at a time. A *trial* brings the texts of
+some probes and members together, and only a comparison of their full sets makes a link.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 from statistics import NormalDist
 from typing import NamedTuple
 
@@ -24,17 +25,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from edgeframe.functions.pairs import record
 from edgeframe.llm import shingles
-from edgeframe.llm.batches import list_values, text_function
+from edgeframe.llm.batches import list_values, runs_of, text_function, utf8_bytes
 from edgeframe.llm.joins import block_of, block_pairs, gather, look_up
 from edgeframe.operators.components import connected_components
-from edgeframe.operators.edges import undirected_edges, vertices
+from edgeframe.operators.edges import undirected_edges
 from edgeframe.support.frames import union_all
 from edgeframe.support.scratch import ScratchTable, frees_scratch, materialize
-from edgeframe.support.skew import attach, hot_keys
+from edgeframe.support.skew import hot_keys, salted_join
 
 _BRANCHES = 2
+_TRIAL_COLUMNS = "entrants array<struct<id bigint, component bigint, probe boolean>>"
+# Blocks of long documents are tried in parts, with about this many shingles on each side.
+_SHINGLES_PER_SIDE = 500_000
 
 
 @dataclass(frozen=True)
@@ -87,7 +94,7 @@ def near_duplicate_groups(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -
     leaves = _grow_trees(look_up(worded, copies, "id", "left_anti"), worded, paths)
     links = copies.rows.toDF("src", "dst").union(_confirm(_likeliest_pairs(leaves, paths), texts, paths).rows)
     groups = _groups(links)
-    bridges = _confirm(_pairs_between_groups(leaves, groups, paths), texts, paths)
+    bridges = _confirm(_trials_between_groups(leaves, groups, paths), texts, paths)
     if bridges.count:
         groups = _groups(groups.rows.toDF("src", "dst").union(bridges.rows))
 
@@ -180,6 +187,11 @@ class _Block(NamedTuple):
         likeness[own, theirs] *= smaller / larger >= paths.threshold
         return likeness
 
+    def entrants(self, chosen: np.ndarray, probe: bool) -> list[list[tuple[int, int, bool]]]:
+        """The ``chosen`` members as one side of a trial, in as many parts as their texts need."""
+        rows = [(*row, probe) for row in zip(self.ids[chosen].tolist(), self.components[chosen].tolist())]
+        return [rows[part] for part in runs_of(self.sizes[chosen], _SHINGLES_PER_SIDE)]
+
 
 def _blocks(lists: pa.Array) -> Iterator[_Block]:
     members, bounds = list_values(lists)
@@ -189,7 +201,7 @@ def _blocks(lists: pa.Array) -> Iterator[_Block]:
 
 
 def _likeliest_pairs(leaves: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """At most three candidates per document, which as a rule span its group.
+    """A trial for each of at most three candidates per document, which as a rule span its group.
 
     They are its closest partner with a smaller id, the closest with a larger one, and the pivot of a large leaf.
     """
@@ -214,22 +226,26 @@ def _likeliest_pairs(leaves: DataFrame, paths: ChosenPaths) -> DataFrame:
         partners.withColumn("to_smaller", F.col("dst") < F.col("src")),
         pivots.select(F.col("id").alias("src"), F.col("pivot").alias("dst"), F.col("size").alias("likeness")),
     )
-    return offers.groupBy("src", "to_smaller").agg(F.max_by("dst", "likeness").alias("dst"))
+    pairs = undirected_edges(offers.groupBy("src", "to_smaller").agg(F.max_by("dst", "likeness").alias("dst")))
+    entrants = [record(id=end, component=end, probe=F.lit(end == "a")) for end in "ab"]
+    return pairs.select(F.array(*entrants).alias("entrants"))
 
 
-def _pairs_between_groups(leaves: DataFrame, groups: ScratchTable, paths: ChosenPaths) -> DataFrame:
-    """All candidate pairs of the leaves whose documents are not yet in one group.
+def _trials_between_groups(leaves: DataFrame, groups: ScratchTable, paths: ChosenPaths) -> DataFrame:
+    """Trials that cover all candidate pairs of the leaves whose documents are not yet in one group.
 
     Such a pair has a core member, and a member outside the leaf's largest group. Whichever kind is rarer in a leaf
     is compared with the whole leaf, so a huge group costs only as much as the few strangers beside it.
     """
+    trial_schema = to_arrow_schema(StructType.fromDDL(_TRIAL_COLUMNS))
 
     def candidates_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for probes, members in zip(_blocks(batch["probes"]), _blocks(batch["members"])):
-                own, theirs = np.nonzero(probes.candidates(members, paths))
-                if len(own):
-                    yield pa.record_batch({"src": probes.ids[own], "dst": members.ids[theirs]})
+                likely = probes.candidates(members, paths) > 0
+                if likely.any():
+                    sides = probes.entrants(likely.any(axis=1), True), members.entrants(likely.any(axis=0), False)
+                    yield pa.record_batch([[own + theirs for own, theirs in product(*sides)]], trial_schema)
 
     members = _with_component(leaves, groups)
     shares = members.groupBy("node", "component").agg(F.count("*").alias("n"), F.count_if("core").alias("n_core"))
@@ -243,21 +259,35 @@ def _pairs_between_groups(leaves: DataFrame, groups: ScratchTable, paths: Chosen
     probes = mixed.where(F.when(F.col("n_core") < F.col("n_strangers"), F.col("core")).otherwise(is_stranger))
     columns = ["node", "id", "component", "n_shingles", "sketch"]
     blocks = block_pairs(probes.select(columns), mixed.select(columns), "node", paths.leaf_size)
-    return blocks.mapInArrow(candidates_in_blocks, "src bigint, dst bigint")
-
-
-def _confirm(candidates: DataFrame, texts: DataFrame, paths: ChosenPaths) -> ScratchTable:
-    """The candidate pairs whose full shingle sets reach the threshold."""
-    pairs = ScratchTable(undirected_edges(candidates).toDF("src", "dst"))
-    if not pairs.count:
-        return pairs
-    needed = ScratchTable(look_up(texts, ScratchTable(vertices(pairs.rows)), "id", "left_semi"))
-    compare = partial(shingles.reach_similarity, n_words=paths.shingle_words, threshold=paths.threshold)
-    with_texts = attach(pairs.rows, needed.rows, ["src", "dst"], hot_keys(pairs, "src", "dst"))
-    similar = with_texts.where(text_function(compare, "boolean")("text_src", "text_dst"))
-    links = ScratchTable(similar.select("src", "dst"))
-    needed.drop()
-    return links
+    return blocks.mapInArrow(candidates_in_blocks, _TRIAL_COLUMNS).distinct()
+
+
+def _confirm(trials: DataFrame, texts: DataFrame, paths: ChosenPaths) -> ScratchTable:
+    """Links ``src``, ``dst``: one from each probe to each other group with which its trial finds a near duplicate."""
+    entrants = ScratchTable(trials.select(F.xxhash64("entrants").alias("trial"), F.inline("entrants")))
+    needed = look_up(texts, ScratchTable(entrants.rows.select("id").distinct()), "id", "left_semi")
+    with_texts = salted_join(entrants.rows, needed, ["id"], hot_keys(entrants, "id"))
+    entrant = F.struct("id", "component", "probe", "text").alias("entrants")
+    gathered = gather(with_texts.select("trial", entrant), ["trial"], "entrants")
+    return ScratchTable(gathered.mapInArrow(partial(_links_in_trials, paths), "src bigint, dst bigint"))
+
+
+def _links_in_trials(paths: ChosenPaths, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        everyone, trial_bounds = list_values(batch["entrants"])
+        for trials in runs_of(np.diff(utf8_bytes(everyone.field("text"))[1][trial_bounds])):
+            entrants, bounds = list_values(batch["entrants"][trials])
+            ids, components, is_probe = (np.asarray(entrants.field(name)) for name in ("id", "component", "probe"))
+            hashes, set_bounds = shingles.shingle_sets(entrants.field("text"), paths.shingle_words)
+            links = []
+            for start, stop in pairwise(bounds.tolist()):
+                sets = shingles.SetBlock(hashes, set_bounds[start : stop + 1], paths.threshold)
+                for probe in start + np.flatnonzero(is_probe[start:stop]):
+                    similar = start + sets.similar_to(probe - start)
+                    by_group = dict(zip(components[similar], ids[similar]))
+                    links += [(ids[probe], other) for group, other in by_group.items() if group != components[probe]]
+            src, dst = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.record_batch({"src": src, "dst": dst})
 
 
 def _groups(links: DataFrame) -> ScratchTable:

@@ -1,13 +1,20 @@
 """Sets of word shingles, their MinHash signatures, and comparisons of both."""
 
-from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from edgeframe.llm.batches import bounds_of, distinct_per_row, packed_rows, row_numbers, struct_array, utf8_bytes
+from edgeframe.llm.batches import (
+    bounds_of,
+    count_per_row,
+    distinct_per_row,
+    packed_rows,
+    row_numbers,
+    struct_array,
+    utf8_bytes,
+)
 from edgeframe.llm.hashing import hashed_words, run_hashes
 
 N_HASHES = 128
@@ -59,16 +66,18 @@ def likeness_matrix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.concatenate(bands) / np.float32(N_HASHES)
 
 
-def reach_similarity(left: pa.Array, right: pa.Array, n_words: int, threshold: float) -> pa.Array:
-    """Row by row, whether the full shingle sets of two texts have a Jaccard similarity of ``threshold`` or more."""
-    numerator, denominator = Fraction(str(threshold)).as_integer_ratio()
+class SetBlock:
+    """Some full shingle sets, numbered so that any one of them is compared with all the others in a single sweep."""
 
-    def sets(texts: pa.Array) -> list[np.ndarray]:
-        shingles, bounds = shingle_sets(texts, n_words)
-        return np.split(shingles, bounds[1:-1])
+    def __init__(self, shingles: np.ndarray, bounds: np.ndarray, threshold: float) -> None:
+        self._distinct, self._codes = np.unique(shingles[bounds[0] : bounds[-1]], return_inverse=True)
+        self._bounds, self._sizes = bounds - bounds[0], np.diff(bounds)
+        self._threshold = threshold
 
-    def similar(one: np.ndarray, other: np.ndarray) -> bool:
-        shared = len(np.intersect1d(one, other, assume_unique=True))
-        return shared > 0 and shared * denominator >= (len(one) + len(other) - shared) * numerator
-
-    return pa.array(map(similar, sets(left), sets(right)), pa.bool_())
+    def similar_to(self, number: int) -> np.ndarray:
+        """The sets whose exact Jaccard similarity to set ``number`` reaches the threshold."""
+        is_own = np.zeros(len(self._distinct), bool)
+        is_own[self._codes[self._bounds[number] : self._bounds[number + 1]]] = True
+        shared = count_per_row(is_own[self._codes], self._bounds)
+        # Division rounds to the nearest double, so a ratio that equals the threshold compares as equal.
+        return np.flatnonzero(shared / np.maximum(self._sizes + self._sizes[number] - shared, 1) >= self._threshold)
