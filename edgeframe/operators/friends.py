@@ -10,8 +10,8 @@ from edgeframe.functions.pairs import comes_before, ordered_pair
 from edgeframe.operators.edges import BOTH_WAYS, pair_counts, pair_directions, without_loops
 from edgeframe.operators.undirected import UndirectedGraph, answer_probes, probed_pairs
 from edgeframe.support.ordering import sorted_lists, with_list_offsets
-from edgeframe.support.scratch import materialize
-from edgeframe.support.skew import attach, crowded_keys, salted_join, spread_join
+from edgeframe.support.scratch import frees_scratch, materialize
+from edgeframe.support.skew import attach, salted_join, spread_join
 
 FriendRule = Literal["reciprocal", "count2"]
 
@@ -51,10 +51,9 @@ def friends_in_common(graph: UndirectedGraph, about_friend: DataFrame | None = N
     There are as many rows as pairs of friends of each person. It is meant for results that list all those pairs.
     """
     left, right = graph.arcs.toDF("id", "a"), graph.arcs.toDF("id", "b")
-    crowded = crowded_keys(left, right, "id")
     if about_friend is not None:
         left = salted_join(left, about_friend, ["id"], graph.hot)
-    return spread_join(left, right, "id", crowded).where(F.col("a") < F.col("b"))
+    return spread_join(left, right, "id", graph.crowded).where(F.col("a") < F.col("b"))
 
 
 def mutual_friends(graph: UndirectedGraph, wanted: DataFrame, x: str = "a", y: str = "b") -> DataFrame:
@@ -79,6 +78,7 @@ def friend_candidates(edges: DataFrame, rule: FriendRule = "reciprocal") -> Data
     return candidate_pairs(friend_graph(edges, rule))
 
 
+@frees_scratch
 def mutual_friends_lookup(edges: DataFrame, probes: DataFrame) -> DataFrame:
     """Per request: ``probe_id``, ``are_friends``, ``n_mutual`` and ``mutual``. Repeated requests are answered once."""
     graph = friend_graph(edges)
@@ -93,6 +93,7 @@ def mutual_friends_lookup(edges: DataFrame, probes: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def similar_friend_circles(edges: DataFrame, min_similarity: float = 0.5, min_mutual: int = 2) -> DataFrame:
     """Every pair ``a < b`` with at least ``min_mutual`` shared friends and that Jaccard ``similarity`` or more.
 

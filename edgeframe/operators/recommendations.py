@@ -16,7 +16,7 @@ from edgeframe.operators.triangles import count_by_side
 from edgeframe.operators.two_hops import Scoring, TwoHops, best_candidates
 from edgeframe.operators.undirected import UndirectedGraph, arcs
 from edgeframe.support.ordering import sorted_lists, top_per_group, with_offsets
-from edgeframe.support.scratch import materialize
+from edgeframe.support.scratch import frees_scratch, materialize
 
 
 def friend_hops(graph: UndirectedGraph, own_arcs: DataFrame | None = None) -> TwoHops:
@@ -34,6 +34,7 @@ def _check_limit(limit: int) -> None:
         raise ValueError(f"limit must be 0 (all) or more, not {limit}")
 
 
+@frees_scratch
 def recommend_friends(edges: DataFrame, limit: int = 0, rule: FriendRule = "reciprocal") -> DataFrame:
     """``id``, ``position``, ``candidate``, ``n_mutual`` and ``mutual``, most shared friends first.
 
@@ -58,7 +59,7 @@ def recommendation_lists(edges: DataFrame, limit: int = 0, rule: FriendRule = "r
         offers, hot = recommend_friends(edges, limit, rule), []
     else:
         graph = friend_graph(edges, rule)
-        offers, hot = arcs(candidate_pairs(graph), "id", "candidate"), graph.hot
+        offers, hot = arcs(candidate_pairs(graph), "id", "candidate"), graph.far_reaching()
     entry = record(negated_count=-F.col("n_mutual"), candidate="candidate", mutual="mutual")
     lists = sorted_lists(offers.select("id", entry.alias("entries")), ["id"], hot)
     recommendations = F.transform(
@@ -67,18 +68,21 @@ def recommendation_lists(edges: DataFrame, limit: int = 0, rule: FriendRule = "r
     return lists.select("id", recommendations.alias("recommendations"))
 
 
+@frees_scratch
 def recommend_friends_weighted(edges: DataFrame, limit: int = 10) -> DataFrame:
     """Top candidates by Adamic-Adar ``score``: a shared friend who has n friends is worth 1 / ln(n)."""
     scoring = Scoring(weight=lambda n_friends: F.try_divide(F.lit(1.0), F.ln(n_friends)))
     return _best_friend_candidates(friend_graph(edges), limit, scoring)
 
 
+@frees_scratch
 def recommend_friends_by_rank(edges: DataFrame, limit: int = 5, rank_passes: int = 10) -> DataFrame:
     """Top candidates by shared friends; among equals, the higher ``candidate_rank`` (PageRank) comes first."""
     scoring = Scoring(priority=pagerank_passes(edges, rank_passes).toDF("candidate", "priority"))
     return _best_friend_candidates(friend_graph(edges), limit, scoring).withColumnRenamed("priority", "candidate_rank")
 
 
+@frees_scratch
 def recommend_follows(edges: DataFrame, limit: int = 10) -> DataFrame:
     """Per ``id``, the unfollowed accounts that most of its followed accounts follow, with that number, ``n_paths``."""
     follows = materialize(links(edges))
@@ -98,6 +102,7 @@ def recommend_follow_backs(edges: DataFrame, limit: int = 5) -> DataFrame:
     return best.select("id", "position", "candidate", "n_common")
 
 
+@frees_scratch
 def also_followed(edges: DataFrame, limit: int = 10) -> DataFrame:
     """Per ``id``, each ``other_id`` that most of its followers follow too, with their number, ``n_common``."""
     follows = materialize(links(edges))
@@ -106,6 +111,7 @@ def also_followed(edges: DataFrame, limit: int = 10) -> DataFrame:
     return best.toDF("id", "position", "other_id", "n_common")
 
 
+@frees_scratch
 def recommendation_hit_rate(edges: DataFrame, changes: DataFrame, limit: int = 10) -> DataFrame:
     """Per list ``position``: the friend offers made, and how many of them the person followed in ``changes``."""
     followed = adds(changes).select("src", "dst").distinct().toDF("id", "candidate").withColumn("hit", F.lit(True))

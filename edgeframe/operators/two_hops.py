@@ -1,29 +1,31 @@
 """Exact top lists and counts over paths ``id -> via -> candidate``, without pairing up the neighbours of a hub.
 
 Listing the paths through a vertex takes the product of its two sides, which is hopeless for the largest hubs. They
-are therefore never expanded. Each gets a bit, each vertex gets the mask of the hubs it touches, and the hubs between
-two vertices are the AND of their masks. That scores any pair; what remains is to find the candidates that only hubs
-lead to.
-
-Bits go from the busiest hub upwards. If the highest bit that an ``id`` shares with a candidate is h, their score
-depends only on the id's *scope* at h: its mask up to that bit. So the list of hub h is ranked once per distinct
-scope instead of once per id. The busiest hub has one scope, the next at most two, and so on. Each id takes the head
-of that ranking, deep enough to outlast its exclusions; whoever lies deeper is beaten by a full list of candidates.
+are therefore never expanded. Each vertex gets the list of the hubs it touches, and the hubs between two vertices are
+the intersection of their lists. That scores any pair; what remains is to find the candidates that only hubs lead to.
+
+Lists start with the busiest hub. If the last hub that an ``id`` shares with a candidate is h, their score depends
+only on the id's *scope* at h: its list up to that hub. So the members of hub h are ranked once per distinct scope
+instead of once per id. Each id takes the head of that ranking, deep enough to outlast its exclusions; whoever lies
+deeper is beaten by a full list of candidates.
+
+There may be any number of hubs. A crowded vertex is expanded only if its ids have so many different scopes that
+ranking them all would cost more.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgeframe.support.frames import literal_table, union_all
+from edgeframe.support.frames import union_all
 from edgeframe.support.ordering import Order, list_heads, top_per_group, with_offsets
-from edgeframe.support.scratch import materialize
-from edgeframe.support.skew import CrowdedKey, attach, crowded_keys, hot_keys, salted_join, spread_join
+from edgeframe.support.scratch import ScratchTable, materialize
+from edgeframe.support.skew import attach, crowded_keys, hot_keys, salted_join, spread_join
 
-# One bit of a positive bigint per hub. Further crowded vertices are expanded in full, spread over many tasks.
-MAX_HUBS = 62
+# Comparing this many entries of two lists of hubs costs about as much as listing and shuffling one path.
+_ENTRIES_PER_PATH = 8
 
 # The longest top list that Spark cuts down before the shuffle.
 MAX_SHALLOW_DEPTH = 1_000
@@ -78,12 +80,12 @@ def best_candidates(hops: TwoHops, limit: int, scoring: Scoring = Scoring()) ->
     """The best ``limit`` candidates per ``id``, with ``position``, ``n_paths`` and the columns of ``scoring``."""
     if limit < 1:
         raise ValueError(f"limit must be positive, not {limit}")
-    hub_keys, crowded = _split_crowded(hops, limit)
+    crowded = crowded_keys(hops.first, hops.second, "via")
+    chosen = _choose_hubs(hops, crowded, limit)
     hops = replace(hops, second=scoring.annotate(hops.second))
-    if hub_keys:
-        hubs = _Hubs(hops, hub_keys)
-        paths = union_all(hubs.other_paths(crowded), hubs.heads(limit, scoring))
-        pairs = hubs.add_hub_paths(_sum_paths(paths), scoring)
+    if chosen.count:
+        hubs = _Hubs(hops, chosen.rows, scoring)
+        pairs = hubs.add_hub_paths(_sum_paths(union_all(hubs.other_paths(crowded), hubs.heads(limit))))
     else:
         pairs = _sum_paths(spread_join(hops.first, hops.second, "via", crowded))
     best = top_per_group(hops.offerable(pairs), ["id"], scoring.order(), limit)
@@ -93,11 +95,12 @@ def best_candidates(hops: TwoHops, limit: int, scoring: Scoring = Scoring()) ->
 
 def count_candidates(hops: TwoHops) -> DataFrame:
     """``id`` and ``n_candidates``, its number of distinct candidates. Ids without any may be absent."""
-    hub_keys, crowded = _split_crowded(hops, 1)
+    crowded = crowded_keys(hops.first, hops.second, "via")
+    chosen = _choose_hubs(hops, crowded, 1)
     one_each = F.lit(1).alias("n_candidates")
-    if hub_keys:
-        hubs = _Hubs(hops, hub_keys)
-        beyond_hubs = hubs.other_paths(crowded).where(F.col("hubs") == 0).select("id", "candidate").distinct()
+    if chosen.count:
+        hubs = _Hubs(hops, chosen.rows, Scoring())
+        beyond_hubs = hubs.other_paths(crowded).where(F.col("n_hubs") == 0).select("id", "candidate").distinct()
         counts = union_all(hops.offerable(beyond_hubs).select("id", one_each), hubs.candidate_counts())
     else:
         pairs = spread_join(hops.first, hops.second, "via", crowded).select("id", "candidate").distinct()
@@ -105,11 +108,28 @@ def count_candidates(hops: TwoHops) -> DataFrame:
     return counts.groupBy("id").agg(F.sum("n_candidates").alias("n_candidates"))
 
 
-def _split_crowded(hops: TwoHops, limit: int) -> tuple[list[CrowdedKey], list[CrowdedKey]]:
-    """The crowded vias to treat as hubs, and the rest. A via that leads to few candidates is as cheap to expand."""
-    crowded = crowded_keys(hops.first, hops.second, "via")
-    hubs = [entry for entry in crowded if entry.n_right > limit][:MAX_HUBS]
-    return hubs, [entry for entry in crowded if entry not in hubs]
+def _choose_hubs(hops: TwoHops, crowded: ScratchTable, limit: int) -> ScratchTable:
+    """The rows of ``crowded`` that cost less as hubs than expanded. A via that leads to few candidates never does."""
+    if not crowded.count:
+        return crowded
+    eligible = crowded.rows.where(F.col("n_right") > limit)
+    vias = eligible.select(F.col("key").alias("via"), _quietness().alias("quietness"))
+    first, second = (salted_join(hop, vias, ["via"], hot_keys(hop, "via")) for hop in (hops.first, hops.second))
+
+    # These windows hold one row per crowded vertex that a vertex touches.
+    so_far = Window.partitionBy("id").orderBy("quietness", "via")
+    scope, length = F.bit_xor(F.xxhash64("via")).over(so_far), F.count("*").over(so_far)
+    scopes = first.select("via", scope.alias("scope"), length.alias("own")).distinct()
+    members = second.select("via", F.count("*").over(Window.partitionBy("candidate")).alias("theirs"))
+    n_scopes = F.count("own")
+    cost = n_scopes + n_scopes * (F.avg("own") + F.avg("theirs")) / _ENTRIES_PER_PATH
+    costs = union_all(scopes, members).groupBy(F.col("via").alias("key")).agg(cost.alias("cost"))
+    return ScratchTable(eligible.join(costs, "key").where(F.col("cost") < F.col("n_left")).drop("cost"))
+
+
+def _quietness() -> Column:
+    """Orders the rows of ``crowded_keys`` with the busiest first."""
+    return -F.col("n_left").cast("double") * F.col("n_right")
 
 
 def _sum_paths(paths: DataFrame) -> DataFrame:
@@ -130,79 +150,92 @@ def _rank_by_scope(scored: DataFrame, order: Order) -> DataFrame:
 
 
 class _Hubs:
-    """The hubs among the vias, and the mask of every vertex next to one."""
-
-    def __init__(self, hops: TwoHops, keys: Sequence[CrowdedKey]) -> None:
-        self._hops, self._keys = hops, keys
-        numbered = [(entry.key, 1 << number) for number, entry in enumerate(keys)]
-        bits = F.broadcast(literal_table(hops.first.sparkSession, numbered, "via bigint, bit bigint"))
-        first, second = (hop.join(bits, "via", "left") for hop in (hops.first, hops.second))
-        self._hot = sorted({*hot_keys(first, "id"), *hot_keys(second, "candidate")})
-        self._masks = {"id": self._masks_of(first, "id"), "candidate": self._masks_of(second, "candidate")}
-        self._first = materialize(self._with_mask(first, "id"))
-        self._second = materialize(self._with_mask(second, "candidate"))
-
-    @staticmethod
-    def _masks_of(hop: DataFrame, end: str) -> DataFrame:
-        return hop.dropna(subset=["bit"]).groupBy(F.col(end).alias("id")).agg(F.bit_or("bit").alias("hubs"))
-
-    def _with_mask(self, rows: DataFrame, end: str) -> DataFrame:
-        masked = attach(rows, self._masks[end], [end], self._hot, "left")
-        return masked.withColumn(f"hubs_{end}", F.zeroifnull(f"hubs_{end}"))
-
-    @staticmethod
-    def _scoped(hop: DataFrame, end: str) -> DataFrame:
-        """The hops that touch a hub, with the scope of their other end at that hub."""
-        return hop.dropna(subset=["bit"]).withColumn("scope", F.col(f"hubs_{end}").bitwiseAND(2 * F.col("bit") - 1))
-
-    @staticmethod
-    def _with_shared_hubs(pairs: DataFrame) -> DataFrame:
-        shared = F.col("hubs_id").bitwiseAND(F.col("hubs_candidate"))
-        return pairs.withColumn("hubs", shared).drop("hubs_id", "hubs_candidate")
-
-    def other_paths(self, crowded: Sequence[CrowdedKey]) -> DataFrame:
-        """Every path that avoids the hubs, with the mask of the ``hubs`` that also join its ends."""
-        first, second = (hop.where(F.col("bit").isNull()).drop("bit") for hop in (self._first, self._second))
+    """The hubs among the vias, and the list of hubs of every vertex next to one."""
+
+    def __init__(self, hops: TwoHops, chosen: DataFrame, scoring: Scoring) -> None:
+        self._hops, self._scoring = hops, scoring
+        worth = scoring.weight(F.col("n_right")) if scoring.weight else F.lit(1.0)
+        entry = F.struct(_quietness().alias("quietness"), "key", worth.alias("worth"))
+        entries = chosen.select(F.col("key").alias("via"), entry.alias("hub"))
+        self._hot = sorted({*hot_keys(hops.first, "id", "via"), *hot_keys(hops.second, "via", "candidate")})
+        first, second = (salted_join(hop, entries, ["via"], self._hot, "left") for hop in (hops.first, hops.second))
+        self._own_lists = ["hubs_id", "worths_id"] if scoring.weight else ["hubs_id"]
+        self._lists = {"id": self._lists_of(first, "id"), "candidate": self._lists_of(second, "candidate")}
+        self._first, self._second = self._placed(first, "id"), self._placed(second, "candidate")
+
+    def _lists_of(self, hop: DataFrame, end: str) -> DataFrame:
+        by_end = hop.where(F.col("hub").isNotNull()).groupBy(F.col(end).alias("id"))
+        listed = by_end.agg(F.sort_array(F.collect_list("hub")).alias("entries"))
+        worths = [F.col("entries.worth").alias("worths")] if self._scoring.weight and end == "id" else []
+        return listed.select("id", F.col("entries.key").alias("hubs"), *worths)
+
+    def _with_list(self, rows: DataFrame, end: str) -> DataFrame:
+        return attach(rows, self._lists[end], [end], self._hot, "left")
+
+    def _placed(self, hop: DataFrame, end: str) -> DataFrame:
+        """Hops with the list of their outer end and, if their via is a hub, its ``place`` in that list."""
+        place = F.when(F.col("hub").isNotNull(), F.array_position(f"hubs_{end}", F.col("via")).cast("int"))
+        return materialize(self._with_list(hop, end).withColumn("place", place).drop("hub"))
+
+    def _requests(self) -> DataFrame:
+        """The first hops into a hub, with a hash of the id's ``scope`` there."""
+        into_hubs = self._first.dropna(subset=["place"])
+        return into_hubs.withColumn("scope", F.xxhash64(_up_to_place("hubs_id")))
+
+    def _with_shared_hubs(self, pairs: DataFrame) -> DataFrame:
+        """Put ``n_hubs``, and their ``hub_score`` if paths are weighted, in place of the lists of both ends."""
+        shared = {"n_hubs": F.zeroifnull(F.array_size(F.array_intersect("hubs_id", "hubs_candidate")))}
+        if self._scoring.weight:
+            worths = F.zip_with(
+                "hubs_id", "worths_id", lambda hub, worth: F.array_contains("hubs_candidate", hub).cast("int") * worth
+            )
+            shared["hub_score"] = F.zeroifnull(F.aggregate(worths, F.lit(0.0), lambda total, worth: total + worth))
+        return pairs.withColumns(shared).drop(*self._own_lists, "hubs_candidate")
+
+    def other_paths(self, crowded: ScratchTable) -> DataFrame:
+        """Every path that avoids the hubs, with the hubs that also join its ends."""
+        first, second = (hop.where(F.col("place").isNull()).drop("place") for hop in (self._first, self._second))
         return self._with_shared_hubs(spread_join(first, second, "via", crowded))
 
-    def add_hub_paths(self, pairs: DataFrame, scoring: Scoring) -> DataFrame:
-        """Add the paths that the mask ``hubs`` stands for to ``n_paths`` and ``score``."""
-        totals = {"n_paths": F.col("n_paths") + F.bit_count("hubs")}
-        if scoring.weight:
-            weights = (scoring.weight(F.lit(entry.n_right)) for entry in self._keys)
-            terms = (F.getbit("hubs", F.lit(number)) * weight for number, weight in enumerate(weights))
-            totals["score"] = sum(terms, F.col("score"))
-        return pairs.withColumns(totals).drop("hubs")
+    def add_hub_paths(self, pairs: DataFrame) -> DataFrame:
+        """Add the paths through shared hubs to ``n_paths`` and ``score``."""
+        totals = {"n_paths": F.col("n_paths") + F.col("n_hubs")}
+        if self._scoring.weight:
+            totals["score"] = F.col("score") + F.col("hub_score")
+        return pairs.withColumns(totals).drop("n_hubs", "hub_score")
 
-    def heads(self, limit: int, scoring: Scoring) -> DataFrame:
+    def heads(self, limit: int) -> DataFrame:
         """Pairs that include, for each id, every candidate that could enter its list on hub paths alone."""
         n_known = self._hops.known.groupBy("id").count()
         depth = F.zeroifnull("count") + limit + 1
-        requests = self._scoped(self._first, "id").join(n_known, "id", "left")
-        requests = materialize(requests.select("id", "hubs_id", "bit", "scope", depth.alias("depth")))
-
-        scopes = materialize(requests.groupBy("bit", "scope").agg(F.max("depth").alias("deepest")))
-        members = self._second.dropna(subset=["bit"]).drop("via", "score")
-        carried = members.drop("bit").columns
-        in_scope = F.col("scope").bitwiseAND(F.col("hubs_candidate"))
-        unscored = {"hubs": in_scope, "n_paths": F.lit(0), "score": F.lit(0.0)}
-        scored = self.add_hub_paths(spread_join(scopes, members, "bit").withColumns(unscored), scoring)
-        ranked = _rank_by_scope(scored, scoring.order())
-        pairs = list_heads(requests.drop("bit"), ranked.select("scope", "offset", *carried), "scope")
-        return self._with_shared_hubs(pairs.select("id", "hubs_id", *carried))
+        requests = materialize(self._requests().join(n_known, "id", "left").withColumn("depth", depth).drop("count"))
+
+        in_scope = [F.first(_up_to_place(name)).alias(name) for name in self._own_lists]
+        scopes = materialize(requests.groupBy("via", "scope").agg(F.max("depth").alias("deepest"), *in_scope))
+        members = self._second.dropna(subset=["place"]).drop("place", "score")
+        members = members.withColumn("member", F.struct(*members.drop("via").columns))
+        met = self._with_shared_hubs(spread_join(scopes, members, "via"))
+        scored = self.add_hub_paths(met.withColumns({"n_paths": F.lit(0), "score": F.lit(0.0)}))
+        ranked = _rank_by_scope(scored, self._scoring.order())
+        pairs = list_heads(requests.drop("via", "place"), ranked.select("scope", "offset", "member"), "scope")
+        return self._with_shared_hubs(pairs.select("id", *self._own_lists, "member.*"))
 
     def candidate_counts(self) -> DataFrame:
         """Rows of ``id`` and ``n_candidates`` that add up to the offerable candidates that hubs lead each id to."""
-        requests = self._scoped(self._first, "id").select("id", "bit", "scope")
-        scopes = materialize(requests.select("bit", "scope").distinct())
-        members = self._scoped(self._second, "candidate").groupBy("bit", F.col("scope").alias("theirs")).count()
-        # A candidate is counted at the lowest bit that it shares with the id.
-        first_shared = F.col("scope").bitwiseAND(F.col("theirs")) == F.col("bit")
-        met = spread_join(scopes, materialize(members), "bit").where(first_shared)
+        requests = self._requests()
+        scopes = materialize(requests.select("via", "scope", _up_to_place("hubs_id").alias("hubs_id")).distinct())
+        theirs = _up_to_place("hubs_candidate").alias("hubs_candidate")
+        members = materialize(self._second.dropna(subset=["place"]).groupBy("via", theirs).count())
+        # A candidate is counted at the first hub that it shares with the id.
+        met = self._with_shared_hubs(spread_join(scopes, members, "via")).where(F.col("n_hubs") == 1)
         sizes = met.groupBy("scope").agg(F.sum("count").alias("n_candidates"))
-        reached = salted_join(requests, sizes, ["scope"], hot_keys(requests, "scope"))
+        reached = salted_join(requests.select("id", "scope"), sizes, ["scope"], hot_keys(requests, "scope"))
 
-        excluded = union_all(self._hops.known, self._masks["id"].select("id", F.col("id").alias("candidate")))
-        excluded = self._with_shared_hubs(self._with_mask(self._with_mask(excluded, "id"), "candidate"))
-        overcounted = excluded.where(F.col("hubs") != 0).select("id", F.lit(-1).alias("n_candidates"))
+        excluded = union_all(self._hops.known, self._lists["id"].select("id", F.col("id").alias("candidate")))
+        excluded = self._with_shared_hubs(self._with_list(self._with_list(excluded, "id"), "candidate"))
+        overcounted = excluded.where(F.col("n_hubs") > 0).select("id", F.lit(-1).alias("n_candidates"))
         return union_all(reached.select("id", "n_candidates"), overcounted)
+
+
+def _up_to_place(name: str) -> Column:
+    return F.slice(name, 1, F.col("place"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from edgeframe.functions.pairs import comes_before, each_of, ordered_pair, record
 from edgeframe.support.scratch import ScratchTable, materialize
-from edgeframe.support.skew import attach, hot_keys, salted_join, spread_join
+from edgeframe.support.settings import hot_key_rows
+from edgeframe.support.skew import attach, crowded_keys, heavy_keys, hot_keys, salted_join, spread_join
 
 
 def arcs(pairs: DataFrame, owner: str = "id", other: str = "neighbor") -> DataFrame:
@@ -35,6 +36,18 @@ class UndirectedGraph:
         """``id`` and ``degree``, its number of neighbours."""
         return materialize(self.arcs.groupBy("id").agg(F.count("*").alias("degree")))
 
+    @cached_property
+    def crowded(self) -> ScratchTable:
+        """The vertices with too many pairs of neighbours for one task, as ``crowded_keys`` lists them."""
+        return crowded_keys(self.arcs, self.arcs, "id")
+
+    def far_reaching(self) -> list[int]:
+        """The vertices with too many paths of two steps for one task. It takes a crowded vertex to make one."""
+        if not self.crowded.count:
+            return []
+        reach = attach(self.arcs, self.degrees, ["neighbor"], self.hot).groupBy("id").sum("degree_neighbor")
+        return heavy_keys(reach, hot_key_rows(self.pairs.sparkSession))
+
     def sized_pairs(self) -> DataFrame:
         """The pairs with ``degree_a`` and ``degree_b``."""
         return attach(self.pairs, self.degrees, ["a", "b"], self.hot)

@@ -104,7 +104,7 @@ def frees_scratch(operator: Callable[Arguments, DataFrame]) -> Callable[Argument
     def tidy(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
         with scratch_scope() as tables:
             result = operator(*args, **kwargs)
-            read = {file.split("/")[-2] for file in result.inputFiles()}
+            read = {file.split("/")[-2] for file in result.inputFiles()} if tables else set()
             needed = [table for table in tables if table.name in read]
             tables[:] = [table for table in tables if table.name not in read]
         if (outer := _scope.get()) is not None:

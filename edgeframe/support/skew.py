@@ -6,29 +6,23 @@ crowded key into a grid of cells. Both return exactly the rows of the plain join
 is heavy.
 """
 
-import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeframe.support.frames import literal_table
 from edgeframe.support.scratch import ScratchTable
 from edgeframe.support.settings import hot_key_pairs, hot_key_rows, shuffle_partitions
 
 SALT = "_salt"
 
-# Bounds on what is collected and broadcast. A key beyond them is joined like any other; being outweighed by this
-# many keys, it carries a correspondingly small share of the work.
-MAX_HOT_KEYS = 1_000
-MAX_CROWDED_KEYS = 50_000
-
+_MAX_BROADCAST_KEYS = 500_000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 # Pieces land on tasks by hash, so it takes several per task for the tasks to come out even.
 _PIECES_PER_TASK = 8
+_FEWEST_TASKS = 128
 _ENOUGH_SALTS = 2_000
 
 
@@ -43,8 +37,18 @@ def hot_keys(table: DataFrame | ScratchTable, *columns: str) -> list[int]:
         return []
     rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     keys = rows.select(*columns).sample(rate, seed=0).select(F.explode(F.array(*columns)).alias("key")).dropna()
-    heavy = keys.groupBy("key").count().where(F.col("count") > threshold * rate)
-    return [row.key for row in heavy.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS).collect()]
+    return heavy_keys(keys.groupBy("key").count(), threshold * rate)
+
+
+def heavy_keys(loads: DataFrame, threshold: float) -> list[int]:
+    """From a table of keys and their loads, those above ``threshold`` that could make a task uneven, heaviest first.
+
+    The list grows with the number of tasks. A key beyond it is outweighed by several keys per task, so it holds only
+    a small part of one task's fair share and gains nothing from being split.
+    """
+    heavy = loads.toDF("key", "load").where(F.col("load") > threshold).orderBy(F.desc("load"), "key")
+    n_that_matter = _PIECES_PER_TASK * max(shuffle_partitions(loads.sparkSession), _FEWEST_TASKS)
+    return [row.key for row in heavy.limit(n_that_matter).collect()]
 
 
 def all_hot(columns: Sequence[str], hot: Sequence[int]) -> Column:
@@ -103,33 +107,21 @@ def attach(
     return rows
 
 
-class CrowdedKey(NamedTuple):
-    """A join key with too many rows or pairs for one task."""
-
-    key: int
-    n_left: int
-    n_right: int
-
-    def grid(self, n_cells: int) -> tuple[int, int]:
-        """Blocks on each side that make about ``n_cells`` cells while copying the fewest rows."""
-        balanced = round(math.sqrt(n_cells * max(self.n_left, 1) / max(self.n_right, 1)))
-        left_blocks = min(max(balanced, 1), n_cells)
-        return left_blocks, math.ceil(n_cells / left_blocks)
+def crowded_keys(left: DataFrame, right: DataFrame, key: str) -> ScratchTable:
+    """``key``, ``n_left`` and ``n_right`` for all keys whose part of the join is too much for one task."""
+    spark = left.sparkSession
+    sides = left.select(F.col(key).alias("key"), F.lit(1).alias("left")).union(right.select(key, F.lit(0)))
+    sizes = sides.groupBy("key").agg(F.sum("left").alias("n_left"), F.sum(1 - F.col("left")).alias("n_right"))
+    return ScratchTable(sizes.where(_overload(spark) > 1))
 
 
-def crowded_keys(left: DataFrame, right: DataFrame, key: str) -> list[CrowdedKey]:
-    """The keys whose part of the join of ``left`` and ``right`` is too much for one task, heaviest first."""
-    spark = left.sparkSession
-    sides = left.select(key, F.lit(1).alias("left")).union(right.select(key, F.lit(0)))
-    sizes = sides.groupBy(key).agg(F.sum("left").alias("n_left"), F.sum(1 - F.col("left")).alias("n_right"))
-    n_rows = F.col("n_left") + F.col("n_right")
-    n_pairs = F.col("n_left").cast("double") * F.col("n_right")
-    crowded = sizes.where((n_rows > hot_key_rows(spark)) | (n_pairs > hot_key_pairs(spark)))
-    heaviest = crowded.orderBy((n_pairs + n_rows).desc(), key).limit(MAX_CROWDED_KEYS)
-    return [CrowdedKey(*row) for row in heaviest.collect()]
+def _overload(spark: SparkSession) -> Column:
+    """How many tasks' worth of rows or of pairs a key has."""
+    n_left, n_right = F.col("n_left").cast("double"), F.col("n_right")
+    return F.greatest((n_left + n_right) / hot_key_rows(spark), n_left * n_right / hot_key_pairs(spark))
 
 
-def spread_join(left: DataFrame, right: DataFrame, key: str, crowded: Sequence[CrowdedKey] | None = None) -> DataFrame:
+def spread_join(left: DataFrame, right: DataFrame, key: str, crowded: ScratchTable | None = None) -> DataFrame:
     """Inner many-to-many join on a non-null bigint ``key``, with the pairs of a crowded key spread over many tasks.
 
     Each side of a crowded key is hashed into blocks, and every left block meets every right block in a cell of its
@@ -140,8 +132,9 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, crowded: Sequence[C
     partitions = shuffle_partitions(spark)
     crowded = crowded_keys(left, right, key) if crowded is None else crowded
     keys = [key]
-    if crowded:
-        grids = F.broadcast(_grids(spark, key, crowded))
+    if crowded.count:
+        grids = _grids(crowded.rows).withColumnRenamed("key", key)
+        grids = F.broadcast(grids) if crowded.count <= _MAX_BROADCAST_KEYS else grids
         left = _into_cells(left, grids, key, own="_left", other="_right")
         right = _into_cells(right, grids, key, own="_right", other="_left")
         keys += ["_left", "_right"]
@@ -149,16 +142,14 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, crowded: Sequence[C
     return left.join(right.hint("merge"), keys).drop("_left", "_right")
 
 
-def _grids(spark: SparkSession, key: str, crowded: Sequence[CrowdedKey]) -> DataFrame:
-    max_rows, max_pairs = hot_key_rows(spark), hot_key_pairs(spark)
-    max_cells = _PIECES_PER_TASK * shuffle_partitions(spark)
-
-    def n_cells(entry: CrowdedKey) -> int:
-        overload = max((entry.n_left + entry.n_right) / max_rows, entry.n_left * entry.n_right / max_pairs)
-        return min(math.ceil(_PIECES_PER_TASK * overload), max_cells)
-
-    grids = [(entry.key, *entry.grid(n_cells(entry))) for entry in crowded]
-    return literal_table(spark, grids, f"{key} bigint, _left_blocks int, _right_blocks int")
+def _grids(crowded: DataFrame) -> DataFrame:
+    """Per key, the blocks on each side that make enough cells while copying the fewest rows."""
+    spark = crowded.sparkSession
+    n_cells = F.ceil(_PIECES_PER_TASK * F.least(_overload(spark), F.lit(shuffle_partitions(spark))))
+    balanced = F.round(F.sqrt(n_cells * (F.col("n_left") / F.greatest("n_right", F.lit(1)))))
+    left_blocks = F.least(F.greatest(balanced, F.lit(1)), n_cells).cast("int")
+    right_blocks = F.ceil(n_cells / left_blocks).cast("int")
+    return crowded.select("key", left_blocks.alias("_left_blocks"), right_blocks.alias("_right_blocks"))
 
 
 def _into_cells(rows: DataFrame, grids: DataFrame, key: str, own: str, other: str) -> DataFrame:

@@ -38,6 +38,20 @@ def test_salting_spreads_a_lookup(spark, low_skew_limits):
         assert_rows(joined, rows.join(names, "key", "left").collect())
 
 
+def test_thousands_of_hot_keys_leave_tasks_even(spark, low_skew_limits):
+    rows = spark.range(150_000).selectExpr("if(id % 3 = 0, 0, id % 3001) AS key", "id")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 400}):
+        assert len(hot_keys(rows, "key")) == 3_001
+    with session_settings(spark, {**AS_ON_LARGE_DATA, "spark.sql.shuffle.partitions": 16}):
+        joined = salted_join(rows, spark.range(3_001).toDF("key"), ["key"], hot_keys(rows, "key"))
+        assert largest_task_share(joined) < 1.5 / 16
+
+
+def test_the_friends_of_a_hub_count_as_far_reaching(graph, low_skew_limits):
+    star = friends.friend_graph(graph(both_ways([(-1, person) for person in range(30)] + [(100, 101)])))
+    assert sorted(star.far_reaching()) == list(range(-1, 30))
+
+
 def test_a_grid_spreads_an_expansion(spark, low_skew_limits):
     left = spark.range(150).select(F.greatest(F.col("id") - 120, F.lit(0)).alias("key"), "id")
     right = left.where("id % 2 = 0").toDF("key", "other")
@@ -67,10 +81,17 @@ def test_offsets_and_lists_carry_across_ranges(spark):
     phases=[Phase.generate],
     suppress_health_check=[HealthCheck.function_scoped_fixture],
 )
-@given(seed=st.integers(), limit=st.integers(1, 4), max_hubs=st.sampled_from([62, 1, 5]))
-def test_top_lists_do_not_depend_on_who_is_a_hub(spark, graph, monkeypatch, seed, limit, max_hubs):
+@given(seed=st.integers(), limit=st.integers(1, 4), cheapness=st.sampled_from([1_000, 1, 8]))
+def test_top_lists_do_not_depend_on_who_is_a_hub(spark, graph, monkeypatch, seed, limit, cheapness):
     rng = random.Random(seed)
     rows = both_ways((int(rng.paretovariate(0.5)) % 150, rng.randrange(150)) for _ in range(500))
+    monkeypatch.setattr(two_hops, "_ENTRIES_PER_PATH", cheapness)
+    monkeypatch.setattr(two_hops, "MAX_SHALLOW_DEPTH", 7)
+    with session_settings(spark, {HOT_KEY_PAIRS: 10}):
+        assert_top_lists(graph, rows, limit)
+
+
+def assert_top_lists(graph, rows, limit):
     known = Graph(rows)
     ranked = {person: sorted((-n, other) for other, n in known.candidates(person).items()) for person in known.friends}
     best = [
@@ -78,13 +99,23 @@ def test_top_lists_do_not_depend_on_who_is_a_hub(spark, graph, monkeypatch, seed
         for person, entries in ranked.items()
         for position, (n, other) in enumerate(entries[:limit], 1)
     ]
-    monkeypatch.setattr(two_hops, "MAX_HUBS", max_hubs)
-    monkeypatch.setattr(two_hops, "MAX_SHALLOW_DEPTH", 7)
-    with session_settings(spark, {HOT_KEY_PAIRS: 10}):
-        hops = recommendations.friend_hops(friends.friend_graph(graph(rows)))
-        assert_rows(two_hops.best_candidates(hops, limit), best)
-        counted = two_hops.count_candidates(hops).where("n_candidates <> 0")
-        assert_rows(counted, [(person, len(entries)) for person, entries in ranked.items() if entries])
+    hops = recommendations.friend_hops(friends.friend_graph(graph(rows)))
+    assert_rows(two_hops.best_candidates(hops, limit), best)
+    counted = two_hops.count_candidates(hops).where("n_candidates <> 0")
+    assert_rows(counted, [(person, len(entries)) for person, entries in ranked.items() if entries])
+
+
+def test_a_hundred_overlapping_hubs(spark, graph):
+    spokes = [(-hub, person) for hub in range(1, 101) for person in range(15 * hub, 15 * hub + 40 + hub % 7)]
+    with session_settings(spark, {HOT_KEY_PAIRS: 1_000}):
+        assert_top_lists(graph, both_ways(spokes + [(person, person * 7 % 1_500) for person in range(1_500)]), 3)
+
+
+def test_two_hundred_stars_with_billions_of_friend_pairs(spark):
+    spokes = spark.range(600_000).selectExpr("-1 - id % 200 AS src", "id AS dst")
+    hops = recommendations.friend_hops(friends.friend_graph(spokes.union(spokes.select("dst", "src"))))
+    best = two_hops.best_candidates(hops, 1).selectExpr("candidate = id % 200 + if(id < 200, 200, 0) AS expected")
+    assert_rows(best.groupBy("expected").count(), [(True, 600_000)])
 
 
 def test_hubs_with_billions_of_friend_pairs(spark):
