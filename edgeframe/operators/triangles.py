@@ -6,7 +6,7 @@ Vassilvitskii, "Counting Triangles and the Curse of the Last Reducer", 2011). A
 by intersecting the lists of its two earliest vertices.
 """
 
-from itertools import permutations
+from itertools import permutations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from edgeframe.functions.pairs import comes_before, each_of, ordered_pair, order
 from edgeframe.operators.edges import (
     DOWNWARD,
     UPWARD,
+    clean_edges,
     links,
     pair_directions,
     self_loops,
@@ -24,54 +25,53 @@ from edgeframe.operators.edges import (
 )
 from edgeframe.operators.undirected import UndirectedGraph, arcs
 from edgeframe.support.frames import union_all
-from edgeframe.support.scratch import materialize
+from edgeframe.support.scratch import frees_scratch, materialize
 from edgeframe.support.skew import attach, hot_keys, salted_join, spread_join
 
 
-def later_neighbors(graph: UndirectedGraph, attribute: str | None = None) -> DataFrame:
-    """Per ``id``: its ``later`` neighbours in degree order and, alongside, the ``attribute`` of the ``sides``."""
-    carried = {"side": attribute} if attribute else {}
+def _pointed(graph: UndirectedGraph, *carried: Column) -> DataFrame:
+    """Each pair as ``id`` and its ``later`` end in degree order, partitioned by ``id``."""
+    forward = F.when(comes_before("a", "b"), record(id="a", later="b")).otherwise(record(id="b", later="a"))
+    return graph.sized_pairs().select(forward.id.alias("id"), forward.later.alias("later"), *carried).repartition("id")
 
-    def pointed(owner: str, other: str) -> Column:
-        return record(id=owner, entry=record(degree=f"degree_{other}", vertex=other, **carried))
 
-    forward = F.when(comes_before("a", "b"), pointed("a", "b")).otherwise(pointed("b", "a"))
-    entries = graph.sized_pairs().select(forward.alias("forward")).select("forward.*")
-    lists = entries.repartition("id").groupBy("id").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-    alongside = [F.col("entries.side").alias("sides")] if attribute else []
-    return materialize(lists.select("id", F.col("entries.vertex").alias("later"), *alongside))
-
-
-def close_triangles(graph: UndirectedGraph, lists: DataFrame) -> DataFrame:
-    """Each triangle as ``u``, ``v``, ``w`` in degree order, with the lists of ``u`` and ``v`` that hold ``w``."""
-    first, second = (
-        lists.withColumnsRenamed({"id": name, "later": f"{name}_later", "sides": f"{name}_sides"}) for name in "uv"
-    )
-    n_later = F.size("u_later")
-    opened = first.select("*", F.posexplode(F.slice("u_later", 1, n_later - 1)).alias("place", "v"))
-    from_v_on = {name: F.slice(name, F.col("place") + 1, n_later) for name in first.drop("u").columns}
-    met = salted_join(opened.withColumns(from_v_on).drop("place"), second, ["v"], graph.hot)
-    return met.withColumn("w", F.explode(F.array_intersect("u_later", "v_later")))
+def triangle_fans(graph: UndirectedGraph) -> DataFrame:
+    """Linked ``u`` and ``v`` in degree order, with the ``thirds``: all that come after both and are linked to both."""
+    lists = materialize(_pointed(graph).groupBy("id").agg(F.collect_list("later").alias("later")))
+    opened = lists.toDF("u", "u_later").where(F.size("u_later") > 1).withColumn("v", F.explode("u_later"))
+    met = salted_join(opened, lists.toDF("v", "v_later"), ["v"], graph.hot)
+    return met.select("u", "v", F.array_intersect("u_later", "v_later").alias("thirds"))
 
 
 def list_triangles(graph: UndirectedGraph, attribute: str | None = None) -> DataFrame:
-    """Each triangle as ``a < b < c``. With ``attribute``, that column of its sides comes as ``ab``, ``ac``, ``bc``."""
-    closed = close_triangles(graph, later_neighbors(graph, attribute))
+    """Each triangle as ``a < b < c``. With ``attribute``, that column of its sides comes as ``ab``, ``ac``, ``bc``.
+
+    Neighbours are then kept in one list per value, so an intersection knows its sides without looking them up. That
+    suits an attribute with few values around any one vertex.
+    """
     if not attribute:
+        closed = triangle_fans(graph).select("u", "v", F.explode_outer("thirds").alias("w")).dropna()
         return closed.select(*ordered_triple("u", "v", "w"))
 
-    def side(owner: str, other: str) -> Column:
-        return F.element_at(f"{owner}_sides", F.array_position(f"{owner}_later", F.col(other)).cast("int"))
+    by_value = _pointed(graph, F.col(attribute).alias("side")).groupBy("id", "side")
+    listed = by_value.agg(F.collect_list("later").alias("later"))
+    lists = materialize(listed.groupBy("id").agg(F.collect_list(F.struct("side", "later")).alias("lists")))
+    opened = lists.select(F.col("id").alias("u"), "lists", F.inline("lists").alias("uv", "later"))
+    opened = opened.where(F.size("lists") + F.size("later") > 2).withColumn("v", F.explode("later")).drop("later")
+    met = salted_join(opened, lists.toDF("v", "v_lists"), ["v"], graph.hot)
+    met = met.select("*", F.inline("lists").alias("uw", "u_later"))
+    met = met.select("*", F.inline("v_lists").alias("vw", "v_later"))
+    closed = met.select("u", "v", "uv", "uw", "vw", F.explode(F.array_intersect("u_later", "v_later")).alias("w"))
 
     def opposite(corner: str) -> Column:
         vertex = F.col(corner)
         return F.when(vertex == F.col("u"), F.col("vw")).when(vertex == F.col("v"), F.col("uw")).otherwise(F.col("uv"))
 
-    values = [side(*name).alias(name) for name in ("uv", "uw", "vw")]
-    found = closed.select("u", "v", *values, *ordered_triple("u", "v", "w"))
+    found = closed.select("*", *ordered_triple("u", "v", "w"))
     return found.select("a", "b", "c", opposite("c").alias("ab"), opposite("b").alias("ac"), opposite("a").alias("bc"))
 
 
+@frees_scratch
 def directed_triangles(edges: DataFrame) -> DataFrame:
     """Each triangle ``a < b < c`` with the ways in which its sides ``ab``, ``ac`` and ``bc`` are linked."""
     return list_triangles(UndirectedGraph(pair_directions(edges)), "ways")
@@ -87,6 +87,7 @@ def sides(listed: DataFrame) -> DataFrame:
     return listed.select(each_of(*(record(a=x, b=y, opposite=z) for x, y, z in ("abc", "acb", "bca"))))
 
 
+@frees_scratch
 def triangles(edges: DataFrame) -> DataFrame:
     """Each set of three pairwise linked vertices once, as ``a < b < c``, whatever the directions."""
     return list_triangles(UndirectedGraph(undirected_edges(edges)))
@@ -187,9 +188,9 @@ def tie_strength(edges: DataFrame) -> DataFrame:
     return ties.select("a", "b", "n_common", F.zeroifnull(F.try_divide("n_common", n_either)).alias("overlap"))
 
 
-def two_hop_paths(edges: DataFrame) -> DataFrame:
-    """Every walk ``a -> b -> c`` along two links; ``a`` may equal ``c``."""
-    stored = materialize(links(edges))
+def two_hop_paths(edges: DataFrame, multigraph: bool = False) -> DataFrame:
+    """Every walk ``a -> b -> c`` along two links, or with ``multigraph`` along any two edges. ``a`` may equal ``c``."""
+    stored = materialize(clean_edges(edges) if multigraph else links(edges))
     return spread_join(stored.toDF("a", "b"), stored.toDF("b", "c"), "b").select("a", "b", "c")
 
 
@@ -210,8 +211,70 @@ def _closed_walks(edges: DataFrame, patterns: list[tuple[str, str, str, str]]) -
     return directed_triangles(edges).select(walks.alias("walk")).where(F.col("walk").isNotNull()).select("walk.*")
 
 
-def closed_triples(edges: DataFrame) -> DataFrame:
-    """Walks ``a -> b -> c`` with ``kind`` 'transitive' if a->c closes them and 'cyclic' if c->a does."""
+def closure_counts(edges: DataFrame) -> DataFrame:
+    """Walks ``a -> b -> c`` with their closures, where repeats and self-loops count and one edge may serve twice.
+
+    ``n_transitive`` is the number of ways to choose the walk's two edges and an edge a->c, and ``n_cyclic`` the same
+    with c->a. The choices are multiplied, not listed. Walks that nothing closes are left out.
+    """
+    ways = record(up=F.count_if(F.col("src") < F.col("dst")), down=F.count_if(F.col("src") > F.col("dst")))
+    graph = UndirectedGraph(without_loops(edges).groupBy(*ordered_pair("src", "dst")).agg(ways.alias("ab")))
+    loops = materialize(self_loops(edges))
+
+    def n_edges(tail: str, head: str) -> Column:
+        if tail == head:
+            return F.col(f"n_loops_{tail}")
+        return F.col(f"{tail}{head}.up" if tail < head else f"{head}{tail}.down")
+
+    def walks(rows: DataFrame, members: str) -> DataFrame:
+        """All walks that visit each of the vertices in the columns ``members``."""
+        listed = []
+        for x, y, z in product(members, repeat=3):
+            if {x, y, z} == set(members):
+                n = n_edges(x, y) * n_edges(y, z)
+                listed.append(record(a=x, b=y, c=z, n_transitive=n * n_edges(x, z), n_cyclic=n * n_edges(z, x)))
+        return rows.select(each_of(*listed)).where(F.greatest("n_transitive", "n_cyclic") > 0)
+
+    return union_all(
+        walks(list_triangles(graph, "ab"), "abc"),
+        walks(attach(graph.pairs, loops, ["a", "b"], graph.hot, "left"), "ab"),
+        walks(loops.toDF("a", "n_loops_a"), "a"),
+    )
+
+
+def walk_closure_audit(edges: DataFrame) -> DataFrame:
+    """How far repeats and self-loops inflate the walks of two edges through each ``id``, and their closures.
+
+    ``n_walks``, ``n_transitive`` and ``n_cyclic`` count choices of edges; the ``n_clean_`` columns count links.
+    """
+    counted = clean_edges(edges).groupBy("src", "dst").count()
+    is_link = (F.col("src") != F.col("dst")).alias("is_link")
+    ends = counted.select(F.posexplode(F.array("dst", "src")).alias("leaves", "id"), "count", is_link)
+
+    def walks(n_edges: Column) -> Column:
+        return F.sum(n_edges * F.col("leaves")) * F.sum(n_edges * (1 - F.col("leaves")))
+
+    walked = ends.groupBy("id").agg(
+        walks(F.col("count")).alias("n_walks"), walks(F.col("is_link").cast("long")).alias("n_clean_walks")
+    )
+    is_triangle = F.size(F.array_distinct(F.array("a", "b", "c"))) == 3
+    kinds = ("transitive", "cyclic")
+    raw = [F.sum(f"n_{kind}").alias(f"n_{kind}") for kind in kinds]
+    clean = [F.count_if(is_triangle & (F.col(f"n_{kind}") > 0)).alias(f"n_clean_{kind}") for kind in kinds]
+    closed = closure_counts(edges).groupBy(F.col("b").alias("id")).agg(*raw, *clean)
+    columns = [f"n_{view}{kind}" for view in ("", "clean_") for kind in ("walks", *kinds)]
+    return walked.where(F.col("n_walks") > 0).join(closed, "id", "left").fillna(0).select("id", *columns)
+
+
+def closed_triples(edges: DataFrame, multigraph: bool = False) -> DataFrame:
+    """Walks ``a -> b -> c`` with ``kind`` 'transitive' if a->c closes them and 'cyclic' if c->a does.
+
+    With ``multigraph`` there is a row for each of the choices that ``closure_counts`` counts.
+    """
+    if multigraph:
+        kinds = each_of(*(record(kind=F.lit(kind), n=f"n_{kind}") for kind in ("transitive", "cyclic")))
+        each_choice = F.explode(F.array_repeat("kind", F.col("n").cast("int"))).alias("kind")
+        return closure_counts(edges).select("a", "b", "c", kinds).select("a", "b", "c", each_choice)
     return _closed_walks(edges, [(*walk, kind) for walk in permutations("abc") for kind in ("transitive", "cyclic")])
 
 

@@ -136,3 +136,26 @@ sides AS (SELECT unnest([a, a, b]) AS x, unnest([b, c, c]) AS y FROM edges_trian
 counted AS (SELECT a, b, count(x) AS n_common FROM edges_pairs LEFT JOIN sides ON x = a AND y = b GROUP BY ALL)
 SELECT a, b, n_common, coalesce(n_common / nullif(p.size + q.size - 2 - n_common, 0), 0) AS overlap
 FROM counted JOIN sizes p ON p.id = a JOIN sizes q ON q.id = b"""
+
+
+def walk_closure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated rows and self-loops inflate the two-step walks through each account, and their closures."""
+    return operators.walk_closure_audit(follow_edges(spark, data_dir))
+
+
+def _walk_counts_sql(edges: str) -> str:
+    return f"""
+    WITH counted AS (SELECT src, dst, count(*) AS n FROM {edges} GROUP BY ALL),
+    walks AS MATERIALIZED (
+        SELECT p.src AS a, p.dst AS id, q.dst AS c, p.n * q.n AS n FROM counted p JOIN counted q ON p.dst = q.src
+    )
+    SELECT id, sum(w.n)::BIGINT AS n_walks, coalesce(sum(w.n * onward.n), 0)::BIGINT AS n_transitive,
+           coalesce(sum(w.n * back.n), 0)::BIGINT AS n_cyclic
+    FROM walks w LEFT JOIN counted onward ON onward.src = a AND onward.dst = c
+    LEFT JOIN counted back ON back.src = c AND back.dst = a GROUP BY id"""
+
+
+WALK_CLOSURE_AUDIT_SQL = f"""WITH {GRAPH_CTES}
+SELECT x.*, coalesce(y.n_walks, 0) AS n_clean_walks, coalesce(y.n_transitive, 0) AS n_clean_transitive,
+       coalesce(y.n_cyclic, 0) AS n_clean_cyclic
+FROM ({_walk_counts_sql("edges")}) x LEFT JOIN ({_walk_counts_sql("links")}) y USING (id)"""

@@ -150,3 +150,21 @@ def test_repeats_and_loops_change_only_multigraph_weights(graph):
 def test_bad_arguments_are_refused(graph, operator, arguments):
     with pytest.raises(ValueError):
         operator(graph(MIXED), **arguments)
+
+
+def test_multigraph_walks_and_closures(graph):
+    edges = graph([(1, 2), (1, 2), (2, 3), (1, 3), (3, 3)])
+    walks = [(1, 2, 3), (1, 2, 3), (1, 3, 3), (2, 3, 3), (3, 3, 3)]
+    assert_rows(triangles.two_hop_paths(edges, multigraph=True), walks)
+    closures = [(*walk, "transitive") for walk in walks] + [(3, 3, 3, "cyclic")]
+    assert_rows(triangles.closed_triples(edges, multigraph=True), closures)
+    assert_rows(triangles.walk_closure_audit(graph([(1, 1), (1, 1)])), [(1, 4, 8, 8, 0, 0, 0)])
+
+
+def test_follow_suggestions_and_ties_worked_by_hand(graph):
+    edges = graph([(1, 2), (1, 3), (2, 4), (3, 4), (3, 5), (4, 1)])
+    assert_rows(recommendations.recommend_follows(edges, 1), [(1, 1, 4, 2), (2, 1, 1, 1), (3, 1, 1, 1), (4, 1, 2, 1)])
+    assert_rows(recommendations.also_followed(edges), [(2, 1, 3, 1), (3, 1, 2, 1), (4, 1, 5, 1), (5, 1, 4, 1)])
+    assert_rows(triangles.directed_cycles(edges), [(1, 2, 4), (1, 3, 4)])
+    ties = [(1, 2, 1, 1 / 2), (1, 3, 1, 1 / 3), (1, 4, 2, 1.0), (2, 4, 1, 1 / 2), (3, 4, 1, 1 / 3), (3, 5, 0, 0.0)]
+    assert_rows(triangles.tie_strength(edges), ties)
