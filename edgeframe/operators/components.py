@@ -15,7 +15,7 @@ from edgeframe.operators.edges import links, undirected_edges, vertices
 from edgeframe.operators.undirected import arcs
 from edgeframe.support.frames import literal_table, union_all
 from edgeframe.support.passes import LinkLayout, LoopState, chain, laid_out, with_own_links
-from edgeframe.support.scratch import ScratchTable, materialize
+from edgeframe.support.scratch import ScratchTable, frees_scratch, materialize
 from edgeframe.support.skew import attach, hot_keys, salted_join
 
 _PASSES_PER_SHORTCUT = 5
@@ -46,6 +46,7 @@ def _label_all(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return vertices(edges).join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
 
 
+@frees_scratch
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id``, ``component`` (its smallest id) and ``n_members``, ignoring direction.
 
@@ -73,6 +74,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return name_groups(_label_all(edges, labels), "component")
 
 
+@frees_scratch
 def strong_components(edges: DataFrame) -> DataFrame:
     """``id``, ``component`` (its smallest id), ``n_members`` and ``is_closed``: whether no edge leaves the component.
 

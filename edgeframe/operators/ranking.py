@@ -24,7 +24,7 @@ from edgeframe.support.passes import (
     repeat,
     with_own_links,
 )
-from edgeframe.support.scratch import ScratchTable, materialize
+from edgeframe.support.scratch import ScratchTable, frees_scratch, materialize
 from edgeframe.support.skew import hot_keys, salted_join
 
 log = logging.getLogger(__name__)
@@ -152,6 +152,7 @@ def rank_vertices(ranks: DataFrame, limit: int | None = None) -> DataFrame:
     return placed.select(F.col("position").cast("long"), "id", "rank", share.alias("share")).orderBy("position")
 
 
+@frees_scratch
 def hubs_and_authorities(edges: DataFrame, passes: int = 10) -> DataFrame:
     """Kleinberg's ``hub`` and ``authority`` scores per ``id``, each scaled to a maximum of 1.
 

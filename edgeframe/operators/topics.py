@@ -4,6 +4,7 @@ Roots that are no vertex are ignored. Topics travel side by side as columns, a f
 each pass over the edges.
 """
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,11 +15,10 @@ from edgeframe.functions.pairs import each_of, record
 from edgeframe.operators.edges import links, vertices
 from edgeframe.operators.ranking import BASE_RANK, DAMPING, share_links
 from edgeframe.support.frames import literal_table, union_all
-from edgeframe.support.passes import LinkLayout, laid_out, repeat, settle, with_own_links
-from edgeframe.support.scratch import materialize
+from edgeframe.support.passes import GrowingTable, LinkLayout, LoopState, laid_out, repeat
+from edgeframe.support.scratch import frees_scratch, materialize
 
 _TOPICS_PER_BATCH = 24
-_PASSES_PER_CHECK = 10
 
 
 @dataclass(frozen=True)
@@ -58,6 +58,7 @@ def _topic_batches(edges: DataFrame, roots: DataFrame) -> Iterator[_TopicBatch]:
         remaining = sizes.where(F.col("topic") > list(batch)[-1])
 
 
+@frees_scratch
 def topic_pagerank(edges: DataFrame, roots: DataFrame, passes: int = 20) -> DataFrame:
     """Personalized PageRank: ``topic``, ``id`` and ``score`` for the vertices that a topic's roots reach in time.
 
@@ -82,32 +83,30 @@ def _spread_scores(layout: LinkLayout, batch: _TopicBatch, passes: int) -> DataF
     return batch.by_topic(repeat(start, step, passes), "score")
 
 
+@frees_scratch
 def root_distances(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """Per ``topic`` and reachable ``id``: the fewest ``hops`` along edges from a root, and that ``nearest_root``.
 
     The search is breadth-first, to any depth. Of equally near roots the smallest is named.
     """
     found = [literal_table(edges.sparkSession, [], "topic string, id bigint, hops bigint, nearest_root bigint")]
-    with laid_out(with_own_links(links(edges), vertices(edges)), _TOPICS_PER_BATCH) as layout:
+    with laid_out(links(edges), _TOPICS_PER_BATCH) as layout:
         found += [_search_outwards(layout, batch) for batch in _topic_batches(edges, roots)]
     return union_all(*found)
 
 
 def _search_outwards(layout: LinkLayout, batch: _TopicBatch) -> DataFrame:
-    own = F.col("src") == F.col("dst")
-
-    def kept(column: str) -> Column:
-        return F.max(F.when(own, F.col(column)))
-
-    hops, nearest = batch.columns("hops"), batch.columns("nearest_root")
-    cells = [F.coalesce(kept(column), F.min(column) + 1).alias(column) for column in hops]
-    cells += [F.coalesce(kept(column), F.min(column)).alias(column) for column in nearest]
-    changed = F.greatest(F.lit(False), *(kept(column).isNull() & F.min(column).isNotNull() for column in hops))
-
-    def step(reached: DataFrame) -> DataFrame:
-        news = layout.send(reached).where(own | F.col("changed"))
-        return news.groupBy(F.col("dst").alias("id")).agg(*cells, changed.alias("changed"))
-
-    start = batch.start(hops=[F.lit(0).cast("long")] * len(hops), nearest_root=[F.col("id")] * len(hops))
-    reached = settle(start.withColumn("changed", F.lit(True)), step, _PASSES_PER_CHECK)
-    return batch.by_topic(reached, "hops", "nearest_root")
+    """Each pass sends only from the vertices that the one before reached, and only for the topics new to them."""
+    nearest = batch.columns("nearest_root")
+    earlier = [f"earlier_{column}" for column in nearest]
+    reached, offers = GrowingTable(), LoopState()
+    frontier = batch.start(nearest_root=[F.col("id")] * len(nearest))
+    for hops in itertools.count():
+        sent = layout.send(reached.append(frontier.withColumn("hops", F.lit(hops).cast("long"))).rows)
+        if not offers.save(sent.groupBy("dst").min(*nearest).toDF("id", *nearest)).count:
+            break
+        known = reached.rows.join(offers.rows, "id", "left_semi").groupBy("id").min(*nearest).toDF("id", *earlier)
+        new = [F.when(F.isnull(before), F.col(column)).alias(column) for before, column in zip(earlier, nearest)]
+        frontier = offers.rows.join(known, "id", "left").select("id", *new).dropna("all", subset=nearest)
+    wide = reached.rows.withColumns(dict.fromkeys(batch.columns("hops"), F.col("hops")))
+    return batch.by_topic(wide, "hops", "nearest_root")

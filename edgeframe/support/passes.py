@@ -73,9 +73,8 @@ def laid_out(links: DataFrame, n_values: int = 1) -> Iterator[LinkLayout]:
     """
     spark = links.sparkSession
     stored = ScratchTable(links)
-    hot = hot_keys(stored, "src")
     with sized_for(spark, stored.count * math.ceil(n_values / _VALUES_PER_ROW)) as partitions:
-        salting = Salting(spark, ["src"], hot)
+        salting = Salting(spark, ["src"], hot_keys(stored, "src"))
         cached = salting.scatter(stored.rows).repartition(partitions, *salting.join_keys)
         try:
             cached.persist().count()
@@ -155,12 +154,3 @@ def repeat(start: DataFrame, step: Step, passes: int) -> DataFrame:
     for done in range(0, passes, PASSES_PER_SAVE):
         state.save(chain(state.rows, step, min(PASSES_PER_SAVE, passes - done)))
     return state.rows
-
-
-def settle(start: DataFrame, step: Step, passes_per_check: int = 1) -> DataFrame:
-    """Run ``step``, whose output has a boolean column ``changed``, until a pass changes no row."""
-    state = LoopState(start)
-    while True:
-        saved = state.save(chain(state.rows, step, passes_per_check), changed=F.bool_or("changed"))
-        if not saved.metrics["changed"]:
-            return saved.rows.drop("changed")

@@ -1,7 +1,7 @@
 """Components, distances, cores, trusses, triads and communities against brute force."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 from edgeframe.operators import cohesion, communities, components, distances, topics
@@ -104,3 +104,38 @@ def test_modularity_finds_planted_cliques(graph):
     pairs = [pair for clique in cliques for pair in combinations(clique, 2)] + list(pairwise(range(0, 48, 8)))
     coarsest = _levels(communities.modularity_communities(graph(both_ways(pairs))))[-1]
     assert {row.id: row.community for row in coarsest} == {member: clique[0] for clique in cliques for member in clique}
+
+
+def test_the_first_level_of_communities_is_finished(spark, sample_dir):
+    friends = brute_force.Graph(read_rows(sample_dir, "follow_edges")).friends
+    community = {row.id: row.community for row in _levels(structure.modularity_communities(spark, sample_dir))[0]}
+    totals = Counter(community[person] for person, own in friends.items() for _ in own)
+
+    def fit(person, option):
+        others = totals[option] - len(friends[person]) * (option == community[person])
+        inside = sum(community[friend] == option for friend in friends[person])
+        return inside - len(friends[person]) * others / totals.total()
+
+    def is_restless(person):
+        return any(fit(person, community[friend]) > fit(person, community[person]) for friend in friends[person])
+
+    assert sum(map(is_restless, friends)) <= 0.01 * len(friends)
+
+
+def test_personal_circles(spark, any_dir, any_graph):
+    expected = []
+    for person, own in any_graph.friends.items():
+        among = {friend: any_graph.friends[friend] & own for friend in own}
+        found = {friend: brute_force.distances(among, friend) for friend in own}
+        expected += [(person, friend, min(circle), len(circle)) for friend, circle in found.items()]
+    assert_rows(structure.personal_circles(spark, any_dir), expected)
+
+
+def test_friend_cliques(spark, any_dir, any_graph):
+    cliques = {frozenset()}
+    for person, own in any_graph.friends.items():
+        grown = {clique & own | {person} for clique in cliques}
+        cliques = {clique for clique in cliques if not clique <= own}
+        cliques |= {clique for clique in grown if not any(clique < other for other in grown)}
+    expected = [(sorted(clique), len(clique)) for clique in cliques if len(clique) >= 4]
+    assert_rows(structure.friend_cliques(spark, any_dir), expected)
