@@ -17,9 +17,9 @@ def crawled_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_edges(read_table(spark, data_dir, "edge_lines"))
 
 
-def crawl_files(spark: SparkSession, data_dir: str) -> str:
+def crawl_files(spark: SparkSession, data_dir: str, with_origins: bool = False) -> str:
     """A folder that holds the lines of ``edge_lines``, unchanged, as edge-list text files."""
-    return unpack_lines(read_table(spark, data_dir, "edge_lines"), new_folder(spark, "crawl"))
+    return unpack_lines(read_table(spark, data_dir, "edge_lines"), new_folder(spark, "crawl"), with_origins)
 
 
 GRAPH_CTES = """

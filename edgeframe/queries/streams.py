@@ -15,7 +15,7 @@ from edgeframe.support.scratch import new_folder
 def stream_edge_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the crawl's files as they arrive, and count how often each edge was stored."""
     job = EdgeFileIngest(spark, new_folder(spark, "ingest"))
-    stored = job.catch_up(stream_lines(spark, crawl_files(spark, data_dir)))
+    stored = job.catch_up(stream_lines(spark, crawl_files(spark, data_dir, with_origins=True)))
     return stored.groupBy("src", "dst").agg(F.count("*").alias("n_lines"))
 
 

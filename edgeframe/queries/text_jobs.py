@@ -37,12 +37,24 @@ def read_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the crawl as a typed edge table, with its malformed lines in quarantine."""
-    return edge_list.load_edge_list(spark, crawl_files(spark, data_dir), new_folder(spark, "loaded"))
+    return edge_list.load_edge_list(spark, crawl_files(spark, data_dir, with_origins=True), new_folder(spark, "loaded"))
 
 
 CRAWLED_EDGES_SQL = f"{_CRAWL} SELECT src, dst FROM crawl"
 
 
+def consolidate_edge_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the crawl into one clean edge list under ``folder``, and trace each link to its first line."""
+    files = crawl_files(spark, data_dir, with_origins=True)
+    return edge_list.consolidate_edge_files(spark, files, folder or new_folder(spark, "consolidated"))
+
+
+TRACED_LINKS_SQL = f"""{_CRAWL}
+SELECT src, dst, count(DISTINCT file_name) AS n_files, min(file_name) AS first_file,
+       first(line_no ORDER BY file_name, line_no) AS first_line_no
+FROM crawl WHERE src <> dst GROUP BY src, dst"""
+
+
 def validate_edge_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the crawl's files a strict run accepts, and the first bad line of each."""
     return edge_list.validate_files(read_table(spark, data_dir, "edge_lines"))

@@ -2,6 +2,9 @@
 
 A line is an edge if its first two fields are integers within 64 bits, with an optional sign and no padding; further
 fields are ignored. A line that is neither an edge nor a comment is malformed, and so is an empty one.
+
+A line that was moved out of its first file may say so in a last field, ``#from <line number> <URL-encoded name>``.
+That field is no part of the line.
 """
 
 import logging
@@ -15,7 +18,9 @@ from edgeframe.functions.pairs import each_of, record
 from edgeframe.sources.results import write_result
 from edgeframe.sources.tables import FILES_PER_BATCH, replace_table
 from edgeframe.support.filesystem import exists
-from edgeframe.support.scratch import ScratchTable, scratch_scope
+from edgeframe.support.frames import union_all
+from edgeframe.support.ordering import with_offsets
+from edgeframe.support.scratch import ScratchTable, frees_scratch, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +29,7 @@ FILE_NAME_PREFIX = "soc"
 
 EDGE, COMMENT, MALFORMED = "edge", "comment", "malformed"
 
+_ORIGIN = "\t#from "
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _ROW_NUMBER_BITS = 33
 
@@ -72,15 +78,34 @@ def parse_edges(lines: DataFrame) -> DataFrame:
     return parsed.dropna(subset=["src", "dst"]).drop("line_text")
 
 
-def _named_lines(files: DataFrame) -> DataFrame:
-    return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line_text"))
+def _named_lines(files: DataFrame, *more: Column) -> DataFrame:
+    line = F.col("value")
+    origin = F.when(line.contains(_ORIGIN), F.regexp_substr(line, F.lit(rf"{_ORIGIN}-?\d+ \S*\z")))
+    line_no, name = (F.split_part(F.col("origin"), F.lit(" "), F.lit(field)) for field in (2, 3))
+    own_text = F.when(F.isnull("origin"), line).otherwise(F.left(line, F.length(line) - F.length("origin")))
+    return files.withColumn("origin", origin).select(
+        F.coalesce(F.try_url_decode(name), "_metadata.file_name").alias("file_name"),
+        line_no.try_cast("long").alias("line_no"),
+        own_text.alias("line_text"),
+        *more,
+    )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of every line under a file, folder or glob."""
+def _text_files(spark: SparkSession, path: str) -> DataFrame:
     if not path or not exists(spark, path):
         raise FileNotFoundError(f"No edge list at {path!r}")
-    return _named_lines(spark.read.text(path, recursiveFileLookup=True))
+    return spark.read.text(path, recursiveFileLookup=True)
+
+
+def _partitioned(lines: DataFrame, partitions: int) -> DataFrame:
+    if partitions < 0:
+        raise ValueError(f"partitions must be 0 (default) or more, not {partitions}")
+    return lines.repartition(partitions) if partitions else lines
+
+
+def read_lines(spark: SparkSession, path: str, partitions: int = 0) -> DataFrame:
+    """``file_name`` and ``line_text`` of every line under a file, folder or glob, and any ``line_no`` it names."""
+    return _partitioned(_named_lines(_text_files(spark, path)), partitions)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -92,12 +117,11 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_
 def read_edge_list(spark: SparkSession, path: str, partitions: int = 0, strict: bool = False) -> EdgeList:
     """Parse edge-list files in a single scan. Repeated edges and self-loops stay.
 
-    ``partitions`` is the number of partitions of the edges, or 0 to follow the input splits. Malformed lines are
-    counted and set aside. With ``strict`` they raise ``EdgeListError``, as does a file not named 'soc...'.
+    ``partitions`` is the number of tasks that parse and store the lines, or 0 to follow the input splits. Malformed
+    lines are counted and set aside. With ``strict`` they raise ``EdgeListError``, as does a file not named 'soc...',
+    unless ``path`` is a folder of such a name.
     """
-    if partitions < 0:
-        raise ValueError(f"partitions must be 0 (default) or more, not {partitions}")
-    lines = classify_lines(read_lines(spark, path))
+    lines = classify_lines(read_lines(spark, path, partitions).drop("line_no"))
     if strict:
         _check_file_names(spark, path)
     counts = {kind: F.count_if(_is_kind(kind)) for kind in (EDGE, COMMENT, MALFORMED)}
@@ -111,11 +135,13 @@ def read_edge_list(spark: SparkSession, path: str, partitions: int = 0, strict:
         example = malformed.first()
         raise EdgeListError(f"{n_malformed} malformed lines, such as {example.line_text!r} in {example.file_name}")
     edges = parsed.rows.where(F.col("src").isNotNull()).select("src", "dst")
-    return EdgeList(edges.repartition(partitions) if partitions else edges, malformed, n_edges, n_comments, n_malformed)
+    return EdgeList(edges, malformed, n_edges, n_comments, n_malformed)
 
 
 def _check_file_names(spark: SparkSession, path: str) -> None:
-    """Raise ``EdgeListError`` if a file under ``path`` is not named like an edge list. No file is opened."""
+    """Raise ``EdgeListError`` unless ``path``, or each file under it, is named like an edge list. No file is opened."""
+    if path.rstrip("/").rpartition("/")[2].startswith(FILE_NAME_PREFIX):
+        return
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     misnamed = files.select("path").where(~F.substring_index("path", "/", -1).startswith(FILE_NAME_PREFIX)).first()
     if misnamed:
@@ -139,6 +165,30 @@ def write_edge_list(edges: DataFrame, name: str, base: str) -> str:
     return write_result(lines, name, base)
 
 
+@frees_scratch
+def consolidate_edge_files(
+    spark: SparkSession, path: str, base: str, name: str = "soc-merged", partitions: int = 0
+) -> DataFrame:
+    """Merge edge-list files into ``<base>/<name>``, one line per link, in a form that a strict run accepts.
+
+    Malformed lines go to the table ``<base>/quarantine`` with their ``file_name`` and ``line_no``. Both outputs replace
+    earlier ones. Returns each link that a strict read of the new folder gives: ``src``, ``dst``, the ``n_files`` that
+    list it, and where it first stood, as ``first_file`` and ``first_line_no``.
+    """
+    place = record(file="_metadata.file_path", block="_metadata.file_block_start", row=F.monotonically_increasing_id())
+    read = _partitioned(_named_lines(_text_files(spark, path), place.alias("place")), partitions)
+    parsed = materialize(classify_lines(read).withColumn("line_text", F.when(_is_kind(MALFORMED), F.col("line_text"))))
+    counted = with_offsets(parsed.where(F.isnull("line_no")).select("*", "place.*"), ["file"], ["block", "row"])
+    lines = union_all(parsed.dropna(subset="line_no"), counted.withColumn("line_no", F.col("offset") + 1))
+
+    per_file = lines.where(F.col("src") != F.col("dst")).groupBy("src", "dst", "file_name").min("line_no")
+    first = F.min(record(first_file="file_name", first_line_no="min(line_no)")).alias("first")
+    traced = materialize(per_file.groupBy("src", "dst").agg(F.count("*").alias("n_files"), first))
+    replace_table(lines.where(_is_kind(MALFORMED)).select("file_name", "line_no", "line_text"), f"{base}/quarantine")
+    saved = read_edge_list(spark, write_edge_list(traced, name, base), strict=True).edges
+    return saved.join(traced, ["src", "dst"]).select("src", "dst", "n_files", "first.*")
+
+
 def validate_files(lines: DataFrame) -> DataFrame:
     """Per file of a line table: its counts, its first malformed line, and whether a strict run accepts it."""
     bad_line_no = F.when(_is_kind(MALFORMED), F.col("line_no"))
@@ -157,9 +207,14 @@ def validate_files(lines: DataFrame) -> DataFrame:
     return files.withColumn("accepted", F.col("name_ok") & (F.col("n_malformed") == 0))
 
 
-def unpack_lines(lines: DataFrame, folder: str) -> str:
-    """Write the ``line_text`` of a line table to a new ``folder`` as text files that read back unchanged."""
+def unpack_lines(lines: DataFrame, folder: str, with_origins: bool = False) -> str:
+    """Write the ``line_text`` of a line table to a new ``folder`` as text files that read back unchanged.
+
+    ``with_origins`` lets each line keep its ``file_name`` and ``line_no`` too.
+    """
     line = F.col("line_text")
+    if with_origins:
+        line = F.concat(line, F.lit(_ORIGIN), "line_no", F.lit(" "), F.url_encode("file_name"))
     # Text readers swallow one byte-order mark at the start of a file, so a first line that has one gets a second.
     opens_file = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS) == 0
     escaped = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line))

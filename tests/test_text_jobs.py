@@ -15,10 +15,17 @@ from edgeframe.plans.jobs import (
     analyze_graph,
     run_jobs,
 )
-from edgeframe.sources.edge_list import EdgeListError, load_edge_list, read_edge_list, write_edge_list
+from edgeframe.sources.edge_list import (
+    EdgeListError,
+    consolidate_edge_files,
+    load_edge_list,
+    read_edge_list,
+    unpack_lines,
+    write_edge_list,
+)
 from edgeframe.support.settings import session_settings
 from tests.comparing import assert_rows
-from tests.made_up import MALFORMED_LINES, MIXED, both_ways
+from tests.made_up import MALFORMED_LINES, MIXED, both_ways, table
 
 
 def edge_file(folder, edges, more_lines=(), name="soc-test.txt"):
@@ -162,3 +169,23 @@ def test_command_line_saves_only_when_asked(spark, tmp_path, capsys):
 def test_command_line_reports_a_missing_input(spark, tmp_path, capsys):
     assert cli.main(["--input", str(tmp_path / "soc-absent.txt")]) == 1
     assert "No edge list" in capsys.readouterr().err
+
+
+def test_an_export_passes_a_strict_load_by_the_name_of_its_folder(spark, graph, tmp_path):
+    named, misnamed = (write_edge_list(graph(MIXED), name, str(tmp_path)) for name in ("soc-export", "export"))
+    assert_rows(read_edge_list(spark, named, strict=True).edges, MIXED)
+    with pytest.raises(EdgeListError, match="does not start with"):
+        read_edge_list(spark, misnamed, strict=True)
+
+
+def test_consolidation_traces_lines_and_can_be_repeated_on_its_result(spark, tmp_path):
+    inbox, base = tmp_path / "inbox", str(tmp_path / "merged")
+    moved = [("é b%.txt", 70, "3\t4"), ("é b%.txt", 80, "5"), ("é b%.txt", 90, "1\t2")]
+    unpack_lines(table(spark, "edge_lines", moved), str(inbox), with_origins=True)
+    edge_file(inbox, [(7, 7), (1, 2), (1, 2)], ["oops"])
+
+    traced = consolidate_edge_files(spark, str(inbox), base, partitions=3)
+    assert_rows(traced, [(1, 2, 2, "soc-test.txt", 3), (3, 4, 1, "é b%.txt", 70)])
+    assert_rows(spark.read.parquet(f"{base}/quarantine"), [("soc-test.txt", 5, "oops"), ("é b%.txt", 80, "5")])
+    assert_rows(consolidate_edge_files(spark, f"{base}/soc-merged", base).select("src", "dst"), [(1, 2), (3, 4)])
+    assert spark.read.parquet(f"{base}/quarantine").isEmpty()
