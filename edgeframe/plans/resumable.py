@@ -9,7 +9,10 @@ from edgeframe.support.passes import laid_out
 
 
 class ResumablePageRank:
-    """Saves the ranks and a log entry under ``folder`` after every pass. Use one folder per graph."""
+    """Saves the ranks and a log entry under ``folder`` after every pass. Use one folder per graph.
+
+    A run removes its own earlier ranks as it goes, so it leaves one table of ranks behind.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         log_schema = "pass_no bigint, max_change double, total_change double, total_rank double"
@@ -38,6 +41,7 @@ class ResumablePageRank:
                     F.sum("rank").alias("total_rank"),
                 )
                 self._log.write_changes(pass_no, entry.withColumn("pass_no", F.lit(pass_no)))
+                self._ranks.expire(before=pass_no)
 
     def ranks(self) -> DataFrame:
         """The saved ``id`` and ``rank`` after the last finished pass."""

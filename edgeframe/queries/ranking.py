@@ -79,9 +79,12 @@ SELECT row_number() OVER (ORDER BY rank DESC, id) AS position, id, rank, rank /
 FROM ({PAGERANK_SQL}) QUALIFY position <= 100"""
 
 
-def pagerank_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The convergence log of 20 passes, run as eight and then resumed from the saved state."""
-    edges, folder = follow_edges(spark, data_dir), new_folder(spark, "pagerank")
+def pagerank_resume(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The convergence log of 20 passes, run as eight and then resumed from the saved state.
+
+    Given a ``folder``, the state outlasts the application, and another call goes on from wherever this one stopped.
+    """
+    edges, folder = follow_edges(spark, data_dir), folder or new_folder(spark, "pagerank")
     ResumablePageRank(spark, folder).run(edges, passes=8)
     resumed = ResumablePageRank(spark, folder)
     resumed.run(edges, passes=20)

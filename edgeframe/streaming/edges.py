@@ -8,6 +8,7 @@ from edgeframe.functions.pairs import ordered_pair, ordered_triple
 from edgeframe.operators.changes import adds
 from edgeframe.operators.edges import undirected_edges
 from edgeframe.operators.triangles import sides, triangles_on
+from edgeframe.operators.undirected import arcs
 from edgeframe.plans.edge_store import EdgeStore
 from edgeframe.plans.refresh import StoredDegrees
 from edgeframe.sources.edge_list import COMMENT, EDGE, MALFORMED, classify_lines, drop_parsed_text
@@ -24,7 +25,7 @@ class EdgeFileIngest(StreamJob):
     """
 
     def _writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        lines = drop_parsed_text(classify_lines(source)).where(F.col("kind") != COMMENT)
+        lines = drop_parsed_text(classify_lines(source.drop("line_no"))).where(F.col("kind") != COMMENT)
         return {"lines": append_files(lines, f"{self.folder}/lines").partitionBy("kind")}
 
     def _lines(self, kind: str) -> DataFrame:
@@ -65,13 +66,15 @@ class NewTriangles(StreamJob):
     """Finds the triangles that a stream of follows closes on top of ``snapshot``. Direction and removes are ignored.
 
     The stream keeps the earliest add of each pair. A pair that is new, or whose time a late add has moved back, has
-    the triangles on it looked up and upserted.
+    the triangles on it looked up and upserted. Pairs are stored under both ends, so a batch reads only the buckets of
+    the accounts that it names.
     """
 
     def __init__(self, spark: SparkSession, folder: str, snapshot: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._pairs = VersionedTable(spark, f"{folder}/pairs", "a bigint, b bigint, added_at timestamp", ["a", "b"])
-        self._pairs.write_snapshot(0, undirected_edges(snapshot).withColumn("added_at", F.lit(None)))
+        arc_schema = "a bigint, b bigint, added_at timestamp"
+        self._arcs = VersionedTable(spark, f"{folder}/arcs", arc_schema, ["a", "b"], bucketed=True)
+        self._arcs.write_snapshot(0, arcs(undirected_edges(snapshot), "a", "b").withColumn("added_at", F.lit(None)))
         schema = "a bigint, b bigint, c bigint, n_new_sides bigint, closed_at timestamp"
         self._triangles = VersionedTable(spark, f"{folder}/triangles", schema, ["a", "b", "c"])
 
@@ -81,10 +84,11 @@ class NewTriangles(StreamJob):
         return {"triangles": for_each_version(earliest, self._close, "update")}
 
     def _close(self, earliest: DataFrame, version: int) -> None:
-        old = self._pairs.read(0, only=earliest.select("a", "b"))
+        old = self._arcs.read(0, only=earliest.select("a", "b"))
         new = materialize(earliest.join(old, ["a", "b"], "left_anti"))
-        self._pairs.write_changes(version, new)
-        pairs = self._pairs.read(version)
+        self._arcs.write_changes(version, arcs(new, "a", "b"))
+        around = self._arcs.read(version, only=arcs(new, "a", "b").select("a").distinct())
+        pairs = materialize(around.select(*ordered_pair("a", "b"), "added_at").distinct())
         found = ScratchTable(triangles_on(new.select("a", "b"), pairs).distinct())
         hot = hot_keys(found, "a", "b", "c")
         timed = salted_join(sides(found.rows), pairs.dropna(subset=["added_at"]), ["a", "b"], hot)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from edgeframe.functions.sampling import below
 from edgeframe.functions.time import more_than_after, period_number, period_start
 from edgeframe.operators.changes import adds, follow_bursts
 from edgeframe.sources.tables import SCHEMAS
@@ -79,7 +80,8 @@ class FollowBacks(StreamJob):
     """Pairs each follow with every follow in the other direction that comes at most ``within`` later.
 
     The stream is joined to itself. The join key includes the period of the second follow, so an add meets only the
-    adds of two periods, however long its pair's history.
+    adds of two periods, however long its pair's history. First follows are also dealt over ``n_salts`` keys, to each
+    of which the second follows are copied, so that the matches of one busy pair are spread over that many tasks.
     """
 
     _SCHEMA = (
@@ -93,9 +95,10 @@ class FollowBacks(StreamJob):
         folder: str,
         within: timedelta = timedelta(days=7),
         forget_after: timedelta | None = None,
+        n_salts: int = 8,
     ) -> None:
         super().__init__(spark, folder)
-        self._within, self._forget_after = within, forget_after
+        self._within, self._forget_after, self._n_salts = within, forget_after, n_salts
 
     def _writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         follows = _timed_adds(source).where(F.col("src") != F.col("dst"))
@@ -112,7 +115,10 @@ class FollowBacks(StreamJob):
         in_time = ~more_than_after("returned_at", "followed_at", self._within)
         # Spark evicts state by a plain range like this one. The extra day covers any change of the local clock.
         nearby = F.col("returned_at").between(F.col("followed_at"), F.col("followed_at") + (self._within + _DAY))
-        returned = first.join(second, ["src", "dst", "period"]).where(nearby & in_order & in_time).drop("period")
+        scattered = first.withColumn("salt", below(self._n_salts, "first_change_id").cast("int"))
+        copied = second.withColumn("salt", F.explode(F.lit(list(range(self._n_salts)))))
+        met = scattered.join(copied, ["src", "dst", "period", "salt"])
+        returned = met.where(nearby & in_order & in_time).drop("period", "salt")
         return {"follow_backs": append_files(returned, f"{self.folder}/follow_backs")}
 
     def result(self) -> DataFrame:
@@ -133,9 +139,9 @@ class FollowBursts(StreamJob):
         super().__init__(spark, folder)
         self._gap, self._min_adds = gap, min_adds
         adds_schema = "src bigint, change_id bigint, dst bigint, changed_at timestamp"
-        self._adds = VersionedTable(spark, f"{folder}/adds", adds_schema, ["src", "change_id"])
+        self._adds = VersionedTable(spark, f"{folder}/adds", adds_schema, ["src", "change_id"], bucketed=True)
         schema = "src bigint, started_at timestamp, ended_at timestamp, n_adds bigint, n_targets bigint"
-        self._bursts = VersionedTable(spark, f"{folder}/bursts", schema, ["src", "started_at"])
+        self._bursts = VersionedTable(spark, f"{folder}/bursts", schema, ["src", "started_at"], bucketed=True)
 
     def _writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         return {"bursts": for_each_version(_timed_adds(source), self._redo_sessions, "append")}
