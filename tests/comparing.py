@@ -3,7 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
@@ -18,6 +18,8 @@ def _plain(value):
         return value
     if isinstance(value, datetime):
         return value.astimezone(UTC)
+    if isinstance(value, date):
+        return value
     return tuple(map(_plain, value.values() if isinstance(value, dict) else value))
 
 

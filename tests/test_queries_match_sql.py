@@ -92,6 +92,11 @@ SQL = {
     profile.vertex_profile: profile.VERTEX_PROFILE_SQL,
     structure.friend_communities: structure.FRIEND_COMMUNITIES_SQL,
     structure.community_summary: structure.COMMUNITY_SUMMARY_SQL,
+    text_jobs.consolidate_edge_files: text_jobs.TRACED_LINKS_SQL,
+    triangles.walk_closure_audit: triangles.WALK_CLOSURE_AUDIT_SQL,
+    upkeep.purge_spam_accounts: upkeep.SPAM_LOSSES_SQL,
+    upkeep.edge_history: upkeep.EDGE_PERIODS_SQL,
+    upkeep.daily_network_growth: upkeep.DAILY_GROWTH_SQL,
     upkeep.merge_edge_changes: upkeep.MERGED_EDGES_SQL,
     upkeep.refresh_vertex_triangles: upkeep.MOVED_TRIANGLE_COUNTS_SQL,
     upkeep.refresh_pagerank: upkeep.RANKS_BEFORE_AND_AFTER_SQL,

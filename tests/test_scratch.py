@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from edgeframe.operators.ranking import pagerank_passes, rank_links, rank_pass, starting_ranks
+from edgeframe.operators.recommendations import recommend_friends
 from edgeframe.queries.inputs import follow_edges
 from edgeframe.support.passes import GrowingTable, laid_out, repeat
 from edgeframe.support.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
@@ -41,6 +42,15 @@ def test_a_loop_leaves_only_its_result(spark, graph):
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_an_operator_leaves_only_what_its_result_reads(spark, odd_dir, low_skew_limits):
+    before = scratch_tables(spark)
+    with scratch_scope():
+        offers = recommend_friends(follow_edges(spark, odd_dir), limit=2)
+        read = {Path(file).parent.name for file in offers.inputFiles()}
+        assert {table.name for table in scratch_tables(spark) - before} == read and not offers.isEmpty()
+    assert scratch_tables(spark) == before
+
+
 def lose_executors(spark):
     """Discard what executors hold: all shuffle output and all cached blocks."""
     environment = spark._jsc.sc().env()

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from edgeframe.operators.ranking import pagerank_passes
 from edgeframe.plans.edge_store import EdgeStore
 from edgeframe.plans.refresh import StoredDegrees, StoredRanks, StoredRecommendations, StoredTriangleCounts
 from edgeframe.plans.resumable import ResumablePageRank
+from edgeframe.queries import ranking, upkeep
 from edgeframe.queries.inputs import follow_edges
 from edgeframe.sources import versioned
 from edgeframe.sources.tables import read_table
@@ -95,3 +97,29 @@ def test_pagerank_resumes_past_half_written_state(spark, graph, tmp_path):
     assert finished and set(tmp_path.glob("*/*/version=[12]/*")) == finished
     assert_rows(resumed.log().select("pass_no"), [(1,), (2,), (3,), (4,)])
     assert_rows(resumed.ranks(), pagerank_passes(graph(MIXED), 4).collect())
+
+
+def test_a_second_call_resumes_in_the_same_folder_and_old_ranks_expire(spark, odd_dir, tmp_path):
+    log = ranking.pagerank_resume(spark, odd_dir, str(tmp_path)).collect()
+    kept = set(tmp_path.glob("ranks/snapshots/*/*"))
+    assert {attempt.parent.name for attempt in kept} == {"version=8", "version=20"}
+    assert_rows(ranking.pagerank_resume(spark, odd_dir, str(tmp_path)), log)
+    assert set(tmp_path.glob("ranks/snapshots/*/*")) == kept
+
+
+def test_reading_a_few_keys_opens_a_small_share_of_the_files(spark, tmp_path):
+    stored = versioned.VersionedTable(spark, str(tmp_path), "id bigint", ["id"], bucketed=True)
+    stored.write_snapshot(0, spark.range(5_000))
+    files = list(tmp_path.rglob("*.parquet"))
+    unneeded = [file for file in files if min(pq.read_table(file)["id"].to_pylist()) >= 10]
+    assert len(unneeded) >= 2 / 3 * len(files)
+    for file in unneeded:
+        file.write_text("Made unreadable for the test.")
+    assert_rows(stored.read(only=spark.range(10)), [(number,) for number in range(10)])
+
+
+def test_purging_again_changes_nothing(spark, odd_dir, tmp_path):
+    losses = upkeep.purge_spam_accounts(spark, odd_dir, str(tmp_path)).collect()
+    files = set(tmp_path.rglob("*"))
+    assert_rows(upkeep.purge_spam_accounts(spark, odd_dir, str(tmp_path)), losses)
+    assert losses and set(tmp_path.rglob("*")) == files
