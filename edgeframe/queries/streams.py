@@ -52,7 +52,7 @@ FROM gains QUALIFY position <= 10"""
 
 def stream_follow_backs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The follows that were returned within seven days."""
-    return FollowBacks(spark, new_folder(spark, "follow-backs")).catch_up(stream_table(spark, data_dir, "edge_changes"))
+    return FollowBacks(spark, new_folder(spark, "follow-backs"), n_salts=8).catch_up(stream_table(spark, data_dir, "edge_changes"))
 
 
 FOLLOW_BACKS_SQL = f"""WITH {CHANGE_CTES}

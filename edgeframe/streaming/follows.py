@@ -82,6 +82,7 @@ class FollowBacks(StreamJob):
     The stream is joined to itself. The join key includes the period of the second follow, so an add meets only the
     adds of two periods, however long its pair's history. First follows are also dealt over ``n_salts`` keys, to each
     of which the second follows are copied, so that the matches of one busy pair are spread over that many tasks.
+    Each salt costs a row of state for every add, so salting is for feeds that may have such a pair.
     """
 
     _SCHEMA = (
@@ -95,7 +96,7 @@ class FollowBacks(StreamJob):
         folder: str,
         within: timedelta = timedelta(days=7),
         forget_after: timedelta | None = None,
-        n_salts: int = 8,
+        n_salts: int = 1,
     ) -> None:
         super().__init__(spark, folder)
         self._within, self._forget_after, self._n_salts = within, forget_after, n_salts

@@ -11,6 +11,7 @@ from edgeframe.sources.tables import stream_table
 from edgeframe.sources.versioned import VersionedTable
 from edgeframe.streaming.edges import EdgeFileIngest, LiveDegrees, NewTriangles
 from edgeframe.streaming.follows import FollowBacks, FollowBursts, TrendingAccounts
+from edgeframe.support.settings import session_settings
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import START, read_rows, write_rows
 
@@ -85,6 +86,17 @@ def test_an_orderly_feed_lets_state_be_forgotten(spark, tmp_path, kind):
     assert 0 < max(operator.numRowsTotal for operator in queries[0].lastProgress.stateOperators) <= 3
 
 
+def test_one_pair_with_a_third_of_the_adds_is_matched_by_many_tasks(spark, tmp_path):
+    edges = [(1, 2), (2, 1)] * 50 + [(person, person + 1) for person in range(10, 210)]
+    changes = [(number, *edge, "add", START, START) for number, edge in enumerate(edges)]
+    write_rows(tmp_path / "edge_changes.parquet", "edge_changes", changes)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 8}):
+        result = streams.stream_follow_backs(spark, str(tmp_path))
+    assert_matches_sql(result, streams.FOLLOW_BACKS_SQL, str(tmp_path))
+    per_task = [count for _, count in result.groupBy("_metadata.file_name").count().collect()]
+    assert max(per_task) < sum(per_task) / 2
+
+
 def test_adds_that_are_too_late_are_set_aside(spark, odd_dir, tmp_path):
     job = TrendingAccounts(spark, str(tmp_path))
     job.catch_up(stream_table(spark, odd_dir, "edge_changes"))
