@@ -180,8 +180,8 @@ def run_jobs(
 ) -> list[JobReport]:
     """``analyze_graph`` over edge-list files, which are read once for all jobs.
 
-    Malformed lines are skipped and counted in the log. A ``strict`` run refuses them, and also refuses files whose
-    names do not start with 'soc'.
+    Malformed lines are skipped and counted in the log. A ``strict`` run refuses them, and also an input that is
+    not named 'soc...', as ``read_edge_list`` describes.
     """
     jobs = _chosen(jobs)
     if output_base and any(lies_within(spark, input_path, f"{output_base}/{job.name}") for job in jobs):
