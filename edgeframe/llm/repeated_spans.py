@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from edgeframe.llm import batches
 from edgeframe.llm.hashing import GOLDEN_GAMMA, hashed_words, run_hashes
-from edgeframe.llm.joins import look_up
-from edgeframe.support.scratch import ScratchTable, frees_scratch, materialize
+from edgeframe.support.scratch import frees_scratch, materialize
+from edgeframe.support.settings import hot_key_rows
+from edgeframe.support.skew import heavy_keys, salted_join
 
 _ENDS_SENTENCE = batches.byte_class(b".!?")
 _CLOSES = batches.byte_class(b"\"')]")
@@ -61,10 +62,11 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     spans = materialize(texts.mapInArrow(partial(_distinct_spans, shape), "doc_id bigint, span bigint, check int"))
     owners = spans.groupBy("span", F.col("check").alias("owner_check"))
-    ranges = owners.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = ScratchTable(ranges.where(F.col("first") < F.col("last")).drop("last"))
+    ranges = owners.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n_docs"))
+    shared = materialize(ranges.where(F.col("first") < F.col("last")).drop("last"))
     is_later = (F.col("check") == F.col("owner_check")) & (F.col("doc_id") > F.col("first"))
-    later = look_up(spans, shared, "span", skewed=True).where(is_later)
+    hot = heavy_keys(shared.select("span", "n_docs"), hot_key_rows(docs.sparkSession))
+    later = salted_join(spans, shared.drop("n_docs"), ["span"], hot).where(is_later)
     seen = materialize(later.groupBy("doc_id").agg(F.collect_set("span").alias("spans")))
 
     cut = batches.text_function(partial(_cut, shape), ", ".join(map(" ".join, _RESULT_COLUMNS.items())))
