@@ -12,9 +12,17 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>",
 }
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``, a file or a folder, which has at least the columns in ``SCHEMAS``."""
+    """Read ``<name>.parquet``, a file or a folder, which has at least the columns in ``SCHEMAS``.
+
+    Spark's default batches for Python suit short rows; of documents they take hundreds of megabytes per executor,
+    outside its heap. So this also gives the session smaller batches, unless a size has been chosen for it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

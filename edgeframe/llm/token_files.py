@@ -33,7 +33,7 @@ from edgeframe.support.settings import shuffle_partitions
 _SHARD_COLUMNS = "shard string, first_doc_id bigint, id_bytes bigint, n_docs bigint, n_tokens bigint"
 _MANIFEST_COLUMNS = f"{_SHARD_COLUMNS}, base bigint"
 # The more text is encoded at once, the more of its words are repeats.
-_SLICE_BYTES = 24 * batches.MEGABYTE
+_ENCODED_BYTES = 24 * batches.MEGABYTE
 _TOKENS_PER_READ = 1 << 20
 
 
@@ -97,18 +97,28 @@ def _write_shard(
             for kind in ("tokens", "offsets", "docs")
         )
         offsets.write(np.zeros(1, "<u8"))
-        for batch in chain([first], partition):
+        for batch in _merged(chain([first], partition)):
+            ids, bounds = encoder.encode(batch["text"])
+            tokens.write(ids)
+            offsets.write((n_tokens + bounds[1:]).astype("<u8"))
             doc_ids.write(batch["doc_id"].to_numpy().astype("<i8"))
-            n_docs += len(batch)
-            for rows in batches.slices(batch["text"], _SLICE_BYTES):
-                ids, bounds = encoder.encode(batch["text"][rows])
-                tokens.write(ids)
-                offsets.write((n_tokens + bounds[1:]).astype("<u8"))
-                n_tokens += len(ids)
+            n_docs, n_tokens = n_docs + len(batch), n_tokens + len(ids)
     sizes = {"id_bytes": encoder.id_type.itemsize, "n_docs": n_docs, "n_tokens": n_tokens}
     yield pa.RecordBatch.from_pylist([{"shard": shard, "first_doc_id": first_doc_id, **sizes}])
 
 
+def _merged(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``_ENCODED_BYTES``, whatever the size they come in."""
+    waiting = []
+    for part in (batch[rows] for batch in partition for rows in batches.slices(batch["text"])):
+        waiting.append(part)
+        if sum(part.nbytes for part in waiting) >= _ENCODED_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _read_shards(uri: str, packed: bool, partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, folder = FileSystem.from_uri(uri)
     # A mounted folder is memory-mapped. An object store is read by ranges instead.
