@@ -1,8 +1,10 @@
 """What a person's friends form among themselves: separate circles, and cliques. Both are built from triangles."""
 
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from edgeframe.support.frames import union_all
 from edgeframe.support.scratch import ScratchTable, frees_scratch, materialize
 from edgeframe.support.skew import hot_keys, salted_join
 
+# The clique search travels with its job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @frees_scratch
 def personal_circles(edges: DataFrame) -> DataFrame:
