@@ -88,18 +88,24 @@ def near_duplicate_groups(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -
     summarize = partial(shingles.summarize, n_words=paths.shingle_words, seed=paths.seed)
     summary = text_function(summarize, shingles.SUMMARY_TYPE)("text")
     sets = materialize(texts.select("id", summary.alias("summary")).select("id", "summary.*"))
+    per_id = sets.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows"))
+    sized = ScratchTable(per_id, any_repeated=F.bool_or(F.col("n_rows") > 1))
+    if sized.metrics["any_repeated"]:
+        # A trial holds all the texts of an id, which must not include every repeat of a row.
+        sets, texts = materialize(sets.distinct()), texts.distinct()
 
     worded = sets.where(F.col("n_shingles") > 0)
-    copies = _later_copies(worded)
-    leaves = _grow_trees(look_up(worded, copies, "id", "left_anti"), worded, paths)
-    links = copies.rows.toDF("src", "dst").union(_confirm(_likeliest_pairs(leaves, paths), texts, paths).rows)
-    groups = _groups(links)
+    holders, is_copy = _with_first_holder(worded), F.col("id") > F.col("first")
+    leaves = _grow_trees(holders.where(~is_copy), worded, paths)
+    likeliest = _confirm(_likeliest_pairs(leaves, paths), texts, paths)
+    groups = _groups(likeliest.rows.union(holders.where(is_copy).select("id", "first")), "id", "component")
+    grouped = _with_component(sized.rows, groups)
     bridges = _confirm(_trials_between_groups(leaves, groups, paths), texts, paths)
     if bridges.count:
-        groups = _groups(groups.rows.toDF("src", "dst").union(bridges.rows))
+        merged = look_up(grouped, _groups(bridges.rows, "component", "merged"), "component", "left", skewed=True)
+        grouped = merged.withColumn("component", F.coalesce("merged", "component"))
 
-    sized = sets.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows"))
-    return _with_component(sized, groups).select(
+    return grouped.select(
         F.col("id").alias("doc_id"),
         "n_shingles",
         F.col("component").alias("component_id"),
@@ -124,12 +130,11 @@ def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) ->
     return unique.union(look_up(docs, repeated_ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
-def _later_copies(sets: DataFrame) -> ScratchTable:
-    """Each ``id`` whose set also belongs to a smaller one, with the smallest."""
+def _with_first_holder(sets: DataFrame) -> DataFrame:
+    """Add ``first``, the smallest id that has the same set."""
     per_set = sets.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    shared = ScratchTable(per_set.where(F.col("first") < F.col("last")))
-    copies = look_up(sets.select("id", "digest"), shared, "digest", skewed=True)
-    return ScratchTable(copies.where(F.col("id") > F.col("first")).select("id", "first"))
+    shared = ScratchTable(per_set.where(F.col("first") < F.col("last")).drop("last"))
+    return look_up(sets, shared, "digest", "left", skewed=True).withColumn("first", F.coalesce("first", "id"))
 
 
 def _child(branch: int) -> Column:
@@ -263,7 +268,7 @@ def _trials_between_groups(leaves: DataFrame, groups: ScratchTable, paths: Chose
 
 
 def _confirm(trials: DataFrame, texts: DataFrame, paths: ChosenPaths) -> ScratchTable:
-    """Links ``src``, ``dst``: one from each probe to each other group with which its trial finds a near duplicate."""
+    """Links ``src``, ``dst`` from each probe's group to each other group in which it finds a near duplicate."""
     entrants = ScratchTable(trials.select(F.xxhash64("entrants").alias("trial"), F.inline("entrants")))
     needed = look_up(texts, ScratchTable(entrants.rows.select("id").distinct()), "id", "left_semi")
     with_texts = salted_join(entrants.rows, needed, ["id"], hot_keys(entrants, "id"))
@@ -277,21 +282,21 @@ def _links_in_trials(paths: ChosenPaths, batches: Iterator[pa.RecordBatch]) -> I
         everyone, trial_bounds = list_values(batch["entrants"])
         for trials in runs_of(np.diff(utf8_bytes(everyone.field("text"))[1][trial_bounds])):
             entrants, bounds = list_values(batch["entrants"][trials])
-            ids, components, is_probe = (np.asarray(entrants.field(name)) for name in ("id", "component", "probe"))
+            components, is_probe = (np.asarray(entrants.field(name)) for name in ("component", "probe"))
             hashes, set_bounds = shingles.shingle_sets(entrants.field("text"), paths.shingle_words)
-            links = []
+            links = set()
             for start, stop in pairwise(bounds.tolist()):
                 sets = shingles.SetBlock(hashes, set_bounds[start : stop + 1], paths.threshold)
                 for probe in start + np.flatnonzero(is_probe[start:stop]):
-                    similar = start + sets.similar_to(probe - start)
-                    by_group = dict(zip(components[similar], ids[similar]))
-                    links += [(ids[probe], other) for group, other in by_group.items() if group != components[probe]]
-            src, dst = np.array(links, np.int64).reshape(-1, 2).T
+                    own, similar = components.item(probe), components[start + sets.similar_to(probe - start)]
+                    links.update((own, other) for other in similar[similar != own].tolist())
+            src, dst = np.array(sorted(links), np.int64).reshape(-1, 2).T
             yield pa.record_batch({"src": src, "dst": dst})
 
 
-def _groups(links: DataFrame) -> ScratchTable:
-    return ScratchTable(connected_components(links).select("id", "component"))
+def _groups(links: DataFrame, member: str, group: str) -> ScratchTable:
+    """Each end of the ``links`` and the smallest id that it reaches, as columns named ``member`` and ``group``."""
+    return ScratchTable(connected_components(links).select("id", "component").toDF(member, group))
 
 
 def _with_component(rows: DataFrame, groups: ScratchTable) -> DataFrame:

@@ -55,6 +55,13 @@ def test_odd_rows(spark):
     assert_rows(drop_near_duplicates(docs), [(*row, *["extra"] * 4) for row in kept])
 
 
+def test_an_id_is_linked_through_each_of_its_texts_however_often_they_repeat(spark):
+    copied, other = " ".join(words(60, "copied")), " ".join(words(60, "other"))
+    rows = [(1, copied), (2, copied), *[(2, other)] * 2_000, (3, f"{other} more")]
+    expected = [(1, 56, 1, True, 1), (2, 56, 1, False, 2_001), (3, 57, 1, False, 1)]
+    assert_rows(near_duplicate_groups(documents(spark, rows)), expected)
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
