@@ -165,7 +165,10 @@ def _grow_trees(originals: DataFrame, sets: DataFrame, paths: ChosenPaths) -> Da
             return union_all(*leaves)
         large = _compared_with_pivots(members.where(is_large))
         leaves.append(large.where(near_core).withColumn("core", is_core).drop("to_pivot"))
-        branching = sets.join(large.where(~is_core).select("id", "node"), "id")
+        # Few documents go deeper, so the signatures are cut down to theirs before they are joined to the nodes.
+        going_on = ScratchTable(large.where(~is_core).select("id", "node"))
+        sets = materialize(look_up(sets, going_on, "id", "left_semi"))
+        branching = look_up(sets, going_on, "id")
 
 
 def _compared_with_pivots(members: DataFrame) -> DataFrame:
