@@ -1,4 +1,4 @@
-"""The two joins that the corpus operators share. Both stay even when one key holds a large share of the rows."""
+"""The joins that the corpus operators share. All stay even when one key holds a large share of the rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,19 +11,35 @@ from edgeframe.support.skew import hot_keys, salted_join
 BROADCAST_ROWS = "spark.edgeframe.broadcastRows"
 
 
+def _fits_broadcast(table: ScratchTable) -> bool:
+    return table.count <= int(table.rows.sparkSession.conf.get(BROADCAST_ROWS, "500000"))
+
+
 def look_up(rows: DataFrame, table: ScratchTable, key: str, how: str = "inner", skewed: bool = False) -> DataFrame:
     """Join ``rows`` to a ``table`` of narrow rows, few per key.
 
     The table is broadcast if its counted rows are within ``spark.edgeframe.broadcastRows``, so that texts stay where
     they are. Beyond that the join is a shuffle, in which the hot keys of ``skewed`` rows are salted.
     """
-    if table.count <= int(rows.sparkSession.conf.get(BROADCAST_ROWS, "500000")):
+    if _fits_broadcast(table):
         return rows.join(F.broadcast(table.rows), key, how)
     if skewed:
         return salted_join(rows, table.rows, [key], hot_keys(rows, key), how)
     return rows.join(table.rows, key, how)
 
 
+def fetch(requests: ScratchTable, texts: DataFrame, key: str) -> DataFrame:
+    """Join narrow ``requests``, any number per key, to the ``texts`` that they ask for.
+
+    Requests are broadcast within the bound of ``look_up``. Beyond it the texts are shuffled, and one that is much in
+    demand is copied across salts.
+    """
+    if _fits_broadcast(requests):
+        return texts.join(F.broadcast(requests.rows), key)
+    wanted = look_up(texts, ScratchTable(requests.rows.select(key).distinct()), key, "left_semi")
+    return salted_join(requests.rows, wanted, [key], hot_keys(requests, key))
+
+
 def block_pairs(probes: DataFrame, members: DataFrame, key: str, block_rows: int) -> DataFrame:
     """Bring each probe together with all members of its key, in rows of two arrays: ``probes`` and ``members``.
 

@@ -28,15 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from edgeframe.functions.pairs import record
+from edgeframe.functions.pairs import ordered_pair, record
 from edgeframe.llm import shingles
 from edgeframe.llm.batches import list_values, runs_of, text_function, utf8_bytes
-from edgeframe.llm.joins import block_of, block_pairs, gather, look_up
+from edgeframe.llm.joins import block_of, block_pairs, fetch, gather, look_up
 from edgeframe.operators.components import connected_components
-from edgeframe.operators.edges import undirected_edges
 from edgeframe.support.frames import union_all
 from edgeframe.support.scratch import ScratchTable, frees_scratch, materialize
-from edgeframe.support.skew import hot_keys, salted_join
 
 _BRANCHES = 2
 _TRIAL_COLUMNS = "entrants array<struct<id bigint, component bigint, probe boolean>>"
@@ -97,7 +95,7 @@ def near_duplicate_groups(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -
     worded = sets.where(F.col("n_shingles") > 0)
     holders, is_copy = _with_first_holder(worded), F.col("id") > F.col("first")
     leaves = _grow_trees(holders.where(~is_copy), worded, paths)
-    likeliest = _confirm(_likeliest_pairs(leaves, paths), texts, paths)
+    likeliest = _confirm(_trials_by_partner(_likeliest_partners(leaves, paths)), texts, paths)
     groups = _groups(likeliest.rows.union(holders.where(is_copy).select("id", "first")), "id", "component")
     grouped = _with_component(sized.rows, groups)
     bridges = _confirm(_trials_between_groups(leaves, groups, paths), texts, paths)
@@ -208,10 +206,11 @@ def _blocks(lists: pa.Array) -> Iterator[_Block]:
     return (_Block(*(column[start:stop] for column in columns)) for start, stop in pairwise(bounds.tolist()))
 
 
-def _likeliest_pairs(leaves: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """A trial for each of at most three candidates per document, which as a rule span its group.
+def _likeliest_partners(leaves: DataFrame, paths: ChosenPaths) -> DataFrame:
+    """For each document ``src`` of ``n_shingles``, at most three candidates ``dst``, which as a rule span its group.
 
     They are its closest partner with a smaller id, the closest with a larger one, and the pivot of a large leaf.
+    ``n_blocks`` is the number of blocks in the pivot's leaf, and 1 for the other two.
     """
 
     def closest_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,22 +220,36 @@ def _likeliest_pairs(leaves: DataFrame, paths: ChosenPaths) -> DataFrame:
                 likeness = block.candidates(block, paths)
                 to_smaller = likeness * (block.ids[:, None] > block.ids)
                 for side in (to_smaller, to_smaller.T):
-                    found.append((block.ids, block.ids[side.argmax(axis=1)], side.max(axis=1)))
-            src, dst, likeness = map(np.concatenate, zip(*found))
-            yield pa.record_batch({"src": src, "dst": dst, "likeness": likeness}).filter(likeness > 0)
+                    found.append((block.ids, block.ids[side.argmax(axis=1)], block.sizes, side.max(axis=1)))
+            columns = dict(zip(("src", "dst", "n_shingles", "likeness"), map(np.concatenate, zip(*found))))
+            yield pa.record_batch(columns).filter(columns["likeness"] > 0)
 
     member = F.struct("id", F.col("id").alias("component"), "n_shingles", "sketch")
-    block = block_of(F.struct("node", "id"), F.ceil(F.col("size") / paths.leaf_size))
+    leaves = leaves.withColumn("n_blocks", F.ceil(F.col("size") / paths.leaf_size))
+    block = block_of(F.struct("node", "id"), F.col("n_blocks"))
     blocks = gather(leaves.select("node", block.alias("block"), member.alias("members")), ["node", "block"], "members")
-    partners = blocks.mapInArrow(closest_in_blocks, "src bigint, dst bigint, likeness float")
-    pivots = leaves.where(F.col("core") & (F.col("size") > paths.leaf_size) & (F.col("id") != F.col("pivot")))
+    partners = blocks.mapInArrow(closest_in_blocks, "src bigint, dst bigint, n_shingles bigint, likeness float")
+    pivots = leaves.where(F.col("core") & (F.col("n_blocks") > 1) & (F.col("id") != F.col("pivot")))
     offers = union_all(
-        partners.withColumn("to_smaller", F.col("dst") < F.col("src")),
-        pivots.select(F.col("id").alias("src"), F.col("pivot").alias("dst"), F.col("size").alias("likeness")),
+        partners.withColumns({"to_smaller": F.col("dst") < F.col("src"), "n_blocks": F.lit(1)}),
+        pivots.selectExpr("id AS src", "pivot AS dst", "n_shingles", "size AS likeness", "n_blocks"),
     )
-    pairs = undirected_edges(offers.groupBy("src", "to_smaller").agg(F.max_by("dst", "likeness").alias("dst")))
-    entrants = [record(id=end, component=end, probe=F.lit(end == "a")) for end in "ab"]
-    return pairs.select(F.array(*entrants).alias("entrants"))
+    offer = F.struct("n_blocks", "src", "dst", "n_shingles")
+    chosen = offers.groupBy("src", "to_smaller").agg(F.max_by(offer, "likeness").alias("offer")).select("offer.*")
+    # Two documents that choose each other need only one trial.
+    return chosen.groupBy(*ordered_pair("src", "dst")).agg(F.max(offer).alias("offer")).select("offer.*")
+
+
+def _trials_by_partner(partners: DataFrame) -> DataFrame:
+    """Trials in which a partner probes a block of the documents that chose it, so its text travels once for all."""
+    blocks = partners.groupBy("dst", block_of(F.col("src"), F.col("n_blocks"))).agg(
+        F.sort_array(F.collect_list("src")).alias("ids"),
+        F.ceil(_SHINGLES_PER_SIDE / F.max("n_shingles")).cast("int").alias("per_part"),
+    )
+    parts = blocks.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("ids"), "per_part")))
+    ids = F.array_prepend(F.slice("ids", F.col("start"), F.col("per_part")), F.col("dst"))
+    entrants = F.transform(ids, lambda own: record(id=own, component=own, probe=own == F.col("dst")))
+    return parts.select(entrants.alias("entrants"))
 
 
 def _trials_between_groups(leaves: DataFrame, groups: ScratchTable, paths: ChosenPaths) -> DataFrame:
@@ -273,10 +286,8 @@ def _trials_between_groups(leaves: DataFrame, groups: ScratchTable, paths: Chose
 def _confirm(trials: DataFrame, texts: DataFrame, paths: ChosenPaths) -> ScratchTable:
     """Links ``src``, ``dst`` from each probe's group to each other group in which it finds a near duplicate."""
     entrants = ScratchTable(trials.select(F.xxhash64("entrants").alias("trial"), F.inline("entrants")))
-    needed = look_up(texts, ScratchTable(entrants.rows.select("id").distinct()), "id", "left_semi")
-    with_texts = salted_join(entrants.rows, needed, ["id"], hot_keys(entrants, "id"))
     entrant = F.struct("id", "component", "probe", "text").alias("entrants")
-    gathered = gather(with_texts.select("trial", entrant), ["trial"], "entrants")
+    gathered = gather(fetch(entrants, texts, "id").select("trial", entrant), ["trial"], "entrants")
     return ScratchTable(gathered.mapInArrow(partial(_links_in_trials, paths), "src bigint, dst bigint"))
 
 

@@ -48,6 +48,13 @@ def test_large_groups_chains_and_shared_passages_with_small_leaves(spark, withou
     assert_rows(groups, brute_force(texts))
 
 
+def test_long_copies_that_are_tried_in_parts(spark):
+    original = words(130_000, "long original")
+    texts = [" ".join(edited(original, 600 * bool(number), number)) for number in range(8)]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)))
+    assert_rows(groups.select("doc_id", "component_id"), [(number, 0) for number in range(8)])
+
+
 def test_odd_rows(spark):
     kept = [*enumerate(ODD_TEXTS), (20, None), (21, ""), (22, "Two words"), (23, "É"), (24, "é"), (None, "x")]
     dropped = [(3, "x"), (30, "two\tWORDS\n"), (31, "ha " * 9), (32, LONG_TEXT + " more")]
