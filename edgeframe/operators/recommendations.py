@@ -21,8 +21,9 @@ from edgeframe.support.scratch import frees_scratch, materialize
 
 def friend_hops(graph: UndirectedGraph, own_arcs: DataFrame | None = None) -> TwoHops:
     """The paths from people to their candidates: for everybody, or for those whose friendships ``own_arcs`` lists."""
-    own_arcs = graph.arcs if own_arcs is None else own_arcs
-    return TwoHops(own_arcs.toDF("id", "via"), graph.arcs.toDF("via", "candidate"), own_arcs.toDF("id", "candidate"))
+    own = graph.arcs if own_arcs is None else own_arcs
+    onward = graph.arcs.toDF("via", "candidate")
+    return TwoHops(own.toDF("id", "via"), onward, own.toDF("id", "candidate"), symmetric=own_arcs is None)
 
 
 def _best_friend_candidates(graph: UndirectedGraph, limit: int, scoring: Scoring = Scoring()) -> DataFrame:

@@ -19,6 +19,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from edgeframe.operators.undirected import arcs
 from edgeframe.support.frames import union_all
 from edgeframe.support.ordering import Order, list_heads, top_per_group, with_offsets
 from edgeframe.support.scratch import ScratchTable, materialize
@@ -44,6 +45,8 @@ class TwoHops:
     """``via``, ``candidate``"""
     known: DataFrame
     """``id``, ``candidate``: pairs that are never offered. Nor is an id offered to itself."""
+    symmetric: bool = False
+    """Whether every path and every known pair also runs the other way."""
 
     def offerable(self, pairs: DataFrame) -> DataFrame:
         """The ``pairs`` that are not excluded."""
@@ -85,10 +88,12 @@ def best_candidates(hops: TwoHops, limit: int, scoring: Scoring = Scoring()) ->
     hops = replace(hops, second=scoring.annotate(hops.second))
     if chosen.count:
         hubs = _Hubs(hops, chosen.rows, scoring)
-        pairs = hubs.add_hub_paths(_sum_paths(union_all(hubs.other_paths(crowded), hubs.heads(limit))))
+        offers = hops.offerable(hubs.add_hub_paths(_sum_paths(union_all(hubs.other_paths(crowded), hubs.heads(limit)))))
     else:
-        pairs = _sum_paths(spread_join(hops.first, hops.second, "via", crowded))
-    best = top_per_group(hops.offerable(pairs), ["id"], scoring.order(), limit)
+        paths = spread_join(hops.first, hops.second, "via", crowded)
+        same_both_ways = hops.symmetric and scoring.priority is None
+        offers = _mirrored_offers(hops, paths) if same_both_ways else hops.offerable(_sum_paths(paths))
+    best = top_per_group(offers, ["id"], scoring.order(), limit)
     extras = [name for name in ("score", "priority") if name in best.columns]
     return best.select("id", "position", "candidate", "n_paths", *extras)
 
@@ -140,6 +145,12 @@ def _sum_paths(paths: DataFrame) -> DataFrame:
     return paths.groupBy(*(name for name in paths.columns if name not in ("via", "score"))).agg(*sums)
 
 
+def _mirrored_offers(hops: TwoHops, paths: DataFrame) -> DataFrame:
+    """Sum each pair of symmetric ``hops`` from its smaller end, which halves the shuffle, and offer it to both."""
+    pairs = hops.offerable(_sum_paths(paths.where(F.col("id") < F.col("candidate"))))
+    return arcs(pairs.withColumnsRenamed({"id": "a", "candidate": "b"}), "id", "candidate")
+
+
 def _rank_by_scope(scored: DataFrame, order: Order) -> DataFrame:
     """The first ``deepest`` rows of each ``scope``, with their ``offset``. Only deep rankings are sorted in full."""
     is_shallow = F.col("deepest") <= MAX_SHALLOW_DEPTH
