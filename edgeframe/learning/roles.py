@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from edgeframe.operators.edges import pair_directions
 from edgeframe.operators.profile import link_counts
 from edgeframe.operators.undirected import UndirectedGraph
-from edgeframe.support.scratch import ScratchTable, materialize
+from edgeframe.support.scratch import ScratchTable, frees_scratch, materialize
 
 COUNTS = ("n_in", "n_out", "n_friends", "n_triangles")
 
 _SEEDING_PARTS = 10_000
 
 
+@frees_scratch
 def vertex_roles(edges: DataFrame, n_roles: int = 8, restarts: int = 4) -> DataFrame:
     """``link_counts`` of each vertex with its ``role``, from k-means on the standardized logarithms of the counts.
 

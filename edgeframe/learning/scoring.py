@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from edgeframe.sources.tables import replace_table
 from edgeframe.support.frames import literal_table
-from edgeframe.support.scratch import ScratchTable
+from edgeframe.support.scratch import ScratchTable, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,7 @@ def _with_outcome_counts(labelled: DataFrame) -> tuple[DataFrame, int, int]:
     return stored.rows.withColumn("label", F.col("label").cast("double")), n_positive, stored.count - n_positive
 
 
+@scratch_scope()
 def fit_probability(examples: DataFrame, features: Sequence[str]) -> Column:
     """Fit a logistic regression to the boolean ``label``, and return it as an expression over ``features``.
 
@@ -57,6 +58,7 @@ def fit_probability(examples: DataFrame, features: Sequence[str]) -> Column:
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
+@scratch_scope()
 def assess(held_out: DataFrame) -> Quality:
     """The quality of ``score`` against the boolean ``label``."""
     rows, n_positive, n_negative = _with_outcome_counts(held_out.select("score", "label"))

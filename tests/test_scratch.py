@@ -8,6 +8,7 @@ import pytest
 
 from edgeframe.operators.ranking import pagerank_passes, rank_links, rank_pass, starting_ranks
 from edgeframe.operators.recommendations import recommend_friends
+from edgeframe.queries import learning
 from edgeframe.queries.inputs import follow_edges
 from edgeframe.support.passes import GrowingTable, laid_out, repeat
 from edgeframe.support.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
@@ -51,6 +52,23 @@ def test_an_operator_leaves_only_what_its_result_reads(spark, odd_dir, low_skew_
     assert scratch_tables(spark) == before
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        learning.latent_follow_recommendations,
+        learning.link_prediction,
+        learning.spam_scores,
+        learning.vertex_embeddings,
+        learning.vertex_roles,
+    ],
+)
+def test_learning_leaves_only_what_its_result_reads(spark, sample_dir, query):
+    with scratch_scope() as left:
+        result = query(spark, sample_dir)
+        assert {table.name for table in left} <= {Path(file).parent.name for file in result.inputFiles()}
+        assert result.collect()
+
+
 def lose_executors(spark):
     """Discard what executors hold: all shuffle output and all cached blocks."""
     environment = spark._jsc.sc().env()
