@@ -16,6 +16,7 @@ from edgeframe.queries import (
     triangles,
     upkeep,
 )
+from edgeframe.support.scratch import ScratchTable
 from edgeframe.support.settings import session_settings
 from tests.comparing import assert_matches_sql
 from tests.made_up import LOW_SKEW_LIMITS
@@ -126,17 +127,39 @@ CASES = [
     if not (data == "sample" and query in BUILT_ON_PAGERANK)
 ]
 
+# Planning every saved step twice takes time, so only the cases that take the skew paths ask for it.
+CHECK_SAVED_PLANS = "spark.edgeframe.tests.checkSavedPlans"
+
+
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
+
+
+@pytest.fixture(scope="module")
+def saved_plans_checked():
+    """Check the plan of each scratch table. The last plan of a loop or a saved job is little more than a scan."""
+    save = ScratchTable.__init__
+
+    def check_and_save(table, rows, **metrics):
+        if rows.sparkSession.conf.get(CHECK_SAVED_PLANS, None):
+            assert_scalable(rows)
+        save(table, rows, **metrics)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ScratchTable, "__init__", check_and_save)
+        yield
+
 
 def check(session, query, data_dir, settings):
     with session_settings(session, settings):
         result = query(session, data_dir)
         assert_matches_sql(result, SQL[query], data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
+    assert_scalable(result)
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark):
+def checks(request, spark, saved_plans_checked):
     """The selected cases, running a few at a time in a session each. On small tables, one leaves most cores idle."""
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
@@ -146,7 +169,7 @@ def checks(request, spark):
             spark.newSession(),
             case["query"],
             request.getfixturevalue(f"{case['data']}_dir"),
-            LOW_SKEW_LIMITS if case["data"] == "odd" else {},
+            LOW_SKEW_LIMITS | {CHECK_SAVED_PLANS: True} if case["data"] == "odd" else {},
         )
         for case in selected
     }
