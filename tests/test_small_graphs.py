@@ -1,10 +1,13 @@
 """Answers worked out by hand, on graphs small enough to draw."""
 
 import logging
+import math
 
 import pytest
 
-from edgeframe.operators import adjacency, edges, friends, ranking, recommendations, triangles
+from edgeframe.learning.tastes import votes_per_link
+from edgeframe.operators import adjacency, communities, edges, friends, ranking, recommendations, topics, triangles
+from edgeframe.queries.profile import vertex_profile
 from tests.comparing import assert_rows
 from tests.made_up import MIXED, both_ways, table
 
@@ -168,3 +171,59 @@ def test_follow_suggestions_and_ties_worked_by_hand(graph):
     assert_rows(triangles.directed_cycles(edges), [(1, 2, 4), (1, 3, 4)])
     ties = [(1, 2, 1, 1 / 2), (1, 3, 1, 1 / 3), (1, 4, 2, 1.0), (2, 4, 1, 1 / 2), (3, 4, 1, 1 / 3), (3, 5, 0, 0.0)]
     assert_rows(triangles.tie_strength(edges), ties)
+
+
+def test_a_shared_friend_is_worth_less_the_more_friends_they_have(graph):
+    friendships = graph(both_ways([(1, 2), (2, 3), (1, 4), (4, 3), (4, 5)]))
+    of_two, of_three = 1 / math.log(2), 1 / math.log(3)
+    offers = [
+        (1, 1, 3, 2, of_two + of_three),
+        (1, 2, 5, 1, of_three),
+        (2, 1, 4, 2, 2 * of_two),
+        (3, 1, 1, 2, of_two + of_three),
+        (3, 2, 5, 1, of_three),
+        (4, 1, 2, 2, 2 * of_two),
+        (5, 1, 1, 1, of_three),
+        (5, 2, 3, 1, of_three),
+    ]
+    assert_rows(recommendations.recommend_friends_weighted(friendships), offers)
+
+
+def test_an_extra_follower_decides_between_equal_candidates(graph):
+    offers = recommendations.recommend_friends_by_rank(graph([*FRIENDSHIPS, (9, 3)]), rank_passes=1)
+    assert_rows(offers.where("id = 5").select("position", "candidate"), [(1, 3), (2, 2)])
+
+
+def test_topic_scores_flow_only_away_from_the_root(spark, graph):
+    roots = table(spark, "topic_roots", [("chess", 1), ("chess", 99)])
+    scores = topics.topic_pagerank(graph([(4, 1), (1, 2), (2, 3)]), roots, passes=2)
+    assert_rows(scores, [("chess", 1, 0.15), ("chess", 2, 0.15 * 0.85), ("chess", 3, 0.85 * 0.85)])
+
+
+def test_a_bridge_does_not_merge_two_circles(graph):
+    circles = graph(both_ways([(1, 2), (1, 3), (2, 3), (3, 4), (4, 5), (4, 6), (5, 6)]))
+    expected = [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 3), (5, 4, 3), (6, 4, 3)]
+    assert_rows(communities.friend_communities(circles, passes=3), expected)
+
+
+def test_even_the_largest_account_has_a_vote_on_tastes(spark):
+    degrees = spark.sql("VALUES (1L), (40L), (200001L), (5000000000L)").toDF("degree")
+    assert_rows(degrees.select(votes_per_link("degree")), [(10_000,), (5_000,), (1,), (1,)])
+
+
+def test_a_vertex_profile_replaces_the_one_before(spark, graph, tmp_path):
+    saved = str(tmp_path / "profile")
+    for name, (a, b) in {"earlier": (1, 2), "later": (3, 4)}.items():
+        graph(both_ways([(a, b)])).write.parquet(f"{tmp_path}/{name}/follow_edges.parquet")
+        vertex_profile(spark, f"{tmp_path}/{name}", saved)
+        assert_rows(spark.read.parquet(saved), [(end, 1, 1, 1.0, 1, 0, 0) for end in (a, b)])
+
+
+def test_one_pass_of_hubs_and_authorities(graph):
+    scores = ranking.hubs_and_authorities(graph([(1, 3), (1, 3), (1, 4), (2, 3)]), passes=1)
+    expected = [(1, 1.0, 0.0), (2, 2 / 3, 0.0), (3, 0.0, 1.0), (4, 0.0, 0.5)]
+    assert_rows(scores.select("id", "hub", "authority"), expected)
+
+
+def test_similar_circles_need_two_shared_friends(graph):
+    assert_rows(friends.similar_friend_circles(graph(FRIENDSHIPS)), [(1, 4, 2, 2 / 3), (2, 3, 2, 0.5)])
