@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from edgeframe.learning.embeddings import vertex_embeddings
+from edgeframe.plans import jobs
 from edgeframe.support.scratch import ScratchTable
 from tests.made_up import both_ways
 
@@ -50,3 +51,8 @@ def test_embeddings_free_the_shuffle_of_each_pass(spark, graph, saved):
     assert len(vertex_embeddings(graph(both_ways(CLIQUE))).collect()) == 6
     assert_few_shuffles_left(spark, before)
     assert_links_are_never_joined(saved)
+
+
+def test_the_pagerank_job_passes_arrays(graph, saved):
+    assert jobs.analyze_graph(graph(CLIQUE), [jobs.PageRankJob()])[0].n_rows == 6
+    assert_links_are_never_joined(saved)
