@@ -1,5 +1,6 @@
 """What long loops shuffle, save and leave on disk."""
 
+import random
 import time
 from itertools import combinations
 from pathlib import Path
@@ -8,8 +9,11 @@ from types import SimpleNamespace
 import pytest
 
 from edgeframe.learning.embeddings import vertex_embeddings
+from edgeframe.operators import cohesion
 from edgeframe.plans import jobs
 from edgeframe.support.scratch import ScratchTable
+from tests import brute_force
+from tests.comparing import assert_rows
 from tests.made_up import both_ways
 
 CLIQUE = list(combinations(range(6), 2))
@@ -56,3 +60,9 @@ def test_embeddings_free_the_shuffle_of_each_pass(spark, graph, saved):
 def test_the_pagerank_job_passes_arrays(graph, saved):
     assert jobs.analyze_graph(graph(CLIQUE), [jobs.PageRankJob()])[0].n_rows == 6
     assert_links_are_never_joined(saved)
+
+
+def test_core_numbers_save_no_history_of_their_passes(graph, saved):
+    rows = random.Random(1).sample(list(combinations(range(200), 2)), 900)
+    assert_rows(cohesion.core_numbers(graph(rows)), brute_force.core_numbers(brute_force.Graph(rows)))
+    assert sum(table.count for table in saved) < 2 * len(rows)
