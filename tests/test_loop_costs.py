@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from edgeframe.learning.embeddings import vertex_embeddings
-from edgeframe.operators import cohesion
+from edgeframe.operators import cohesion, estimates
 from edgeframe.plans import jobs
 from edgeframe.support.scratch import ScratchTable
 from tests import brute_force
@@ -62,6 +62,16 @@ def test_the_pagerank_job_passes_arrays(graph, saved):
     assert_links_are_never_joined(saved)
 
 
+def test_large_search_steps_are_taken_in_slices(graph, saved, monkeypatch):
+    edges = graph(both_ways((left, right) for left in range(8) for right in range(8, 16)))
+    at_once = estimates.approx_betweenness(edges, max_error=0.1).collect()
+    largest = max(table.count for table in saved)
+    saved.clear()
+    monkeypatch.setattr(distances, "_STEP_ROWS_PER_TASK", 300)
+    assert_rows(estimates.approx_betweenness(edges, max_error=0.1), at_once)
+    assert max(table.count for table in saved) < 0.7 * largest
+
+
 def test_core_numbers_save_no_history_of_their_passes(graph, saved):
     rows = random.Random(1).sample(list(combinations(range(200), 2)), 900)
     assert_rows(cohesion.core_numbers(graph(rows)), brute_force.core_numbers(brute_force.Graph(rows)))
