@@ -72,6 +72,13 @@ def test_large_search_steps_are_taken_in_slices(graph, saved, monkeypatch):
     assert max(table.count for table in saved) < 0.7 * largest
 
 
+def test_the_distance_profile_saves_no_whole_bitmaps(graph, saved):
+    chains = [(vertex, vertex + 1) for vertex in range(900) if vertex % 3 < 2]
+    estimated = dict(estimates.approx_distance_profile(graph(chains), max_hops=3).collect())
+    assert estimated == pytest.approx({1: 600, 2: 900, 3: 900}, rel=0.01)
+    assert max(table.count * len(table.columns) for table in saved) <= 4 * 900
+
+
 def test_core_numbers_save_no_history_of_their_passes(graph, saved):
     rows = random.Random(1).sample(list(combinations(range(200), 2)), 900)
     assert_rows(cohesion.core_numbers(graph(rows)), brute_force.core_numbers(brute_force.Graph(rows)))
