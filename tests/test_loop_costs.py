@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from edgeframe.learning.embeddings import vertex_embeddings
-from edgeframe.operators import cohesion, estimates
+from edgeframe.operators import cohesion, estimates, ranking
 from edgeframe.plans import jobs
 from edgeframe.support.scratch import ScratchTable
 from tests import brute_force
@@ -83,3 +83,13 @@ def test_core_numbers_save_no_history_of_their_passes(graph, saved):
     rows = random.Random(1).sample(list(combinations(range(200), 2)), 900)
     assert_rows(cohesion.core_numbers(graph(rows)), brute_force.core_numbers(brute_force.Graph(rows)))
     assert sum(table.count for table in saved) < 2 * len(rows)
+
+
+def test_pagerank_stops_at_the_first_settled_pass(graph, saved):
+    # The rank of 2 is 1.85 after one pass, and its steps then shrink by 0.85, to below 0.1 in the fifteenth.
+    ranks = dict(ranking.pagerank(graph([(1, 2), (2, 3), (3, 2)]), digits=1).collect())
+    two = three = 1.0
+    for one in [1.0] + [0.15] * 14:
+        two, three = 0.15 + 0.85 * (one + three), 0.15 + 0.85 * two
+    assert ranks == pytest.approx({1: 0.15, 2: two, 3: three}, abs=1e-12)
+    assert_links_are_never_joined(saved)
