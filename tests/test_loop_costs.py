@@ -93,3 +93,10 @@ def test_pagerank_stops_at_the_first_settled_pass(graph, saved):
         two, three = 0.15 + 0.85 * (one + three), 0.15 + 0.85 * two
     assert ranks == pytest.approx({1: 0.15, 2: two, 3: three}, abs=1e-12)
     assert_links_are_never_joined(saved)
+
+
+def test_a_ranking_frees_the_shuffles_of_its_passes(spark, graph):
+    before = shuffle_files(spark)
+    best = ranking.rank_vertices(ranking.pagerank(graph(CLIQUE)), limit=1)
+    assert_few_shuffles_left(spark, before)
+    assert best.first().id == 5
