@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from edgeframe.learning.embeddings import vertex_embeddings
-from edgeframe.operators import cohesion, estimates, ranking
+from edgeframe.operators import cohesion, estimates, profile, ranking
 from edgeframe.plans import jobs
 from edgeframe.support.scratch import ScratchTable
 from tests import brute_force
@@ -100,3 +100,8 @@ def test_a_ranking_frees_the_shuffles_of_its_passes(spark, graph):
     best = ranking.rank_vertices(ranking.pagerank(graph(CLIQUE)), limit=1)
     assert_few_shuffles_left(spark, before)
     assert best.first().id == 5
+
+
+def test_a_vertex_profile_saves_its_heavy_counts_in_turn(graph, saved):
+    assert_rows(profile.vertex_profile(graph(CLIQUE)).select("n_triangles"), [(10,)] * 6)
+    assert {("id", "n_candidates"), ("id", "n_triangles")} <= {tuple(table.columns) for table in saved}
