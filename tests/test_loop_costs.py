@@ -105,3 +105,10 @@ def test_a_ranking_frees_the_shuffles_of_its_passes(spark, graph):
 def test_a_vertex_profile_saves_its_heavy_counts_in_turn(graph, saved):
     assert_rows(profile.vertex_profile(graph(CLIQUE)).select("n_triangles"), [(10,)] * 6)
     assert {("id", "n_candidates"), ("id", "n_triangles")} <= {tuple(table.columns) for table in saved}
+
+
+def test_pagerank_starts_from_the_ranks_of_another_graph(spark, graph, saved):
+    start = spark.sql("VALUES (1L, 3D), (2L, NULL), (99L, 7D)").toDF("id", "rank")
+    ranks = ranking.pagerank(graph([(1, 2), (2, 3), (3, 4)]), max_passes=1, start=start)
+    assert dict(ranks.collect()) == pytest.approx({1: 0.15, 2: 2.7, 3: 1.0, 4: 1.0})
+    assert_links_are_never_joined(saved)
