@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from edgeframe.learning.embeddings import vertex_embeddings
-from edgeframe.operators import cohesion, estimates, profile, ranking
+from edgeframe.operators import cohesion, communities, estimates, profile, ranking
 from edgeframe.plans import jobs
 from edgeframe.support.scratch import ScratchTable
 from tests import brute_force
@@ -112,3 +112,10 @@ def test_pagerank_starts_from_the_ranks_of_another_graph(spark, graph, saved):
     ranks = ranking.pagerank(graph([(1, 2), (2, 3), (3, 4)]), max_passes=1, start=start)
     assert dict(ranks.collect()) == pytest.approx({1: 0.15, 2: 2.7, 3: 1.0, 4: 1.0})
     assert_links_are_never_joined(saved)
+
+
+def test_votes_for_a_hub_are_counted_before_they_travel(graph, saved):
+    star = graph(both_ways((1_000, spoke) for spoke in range(200)))
+    levels = communities.modularity_communities(star).select("level", "n_members").collect()
+    assert max(levels).n_members == 201
+    assert_links_are_never_joined(saved)
