@@ -10,7 +10,7 @@ import pytest
 
 from edgeframe.learning.embeddings import vertex_embeddings
 from edgeframe.operators import cohesion, communities, estimates, profile, ranking
-from edgeframe.plans import jobs
+from edgeframe.plans import jobs, sharding
 from edgeframe.support.scratch import ScratchTable
 from tests import brute_force
 from tests.comparing import assert_rows
@@ -114,6 +114,12 @@ def test_pagerank_starts_from_the_ranks_of_another_graph(spark, graph, saved):
     assert_links_are_never_joined(saved)
 
 
+def test_shards_are_found_without_joining_the_links(graph, saved):
+    edges = graph([*CLIQUE, *((src + 6, dst + 6) for src, dst in CLIQUE)])
+    assert_rows(sharding.assign_shards(edges, n_shards=2).select("n_links", "n_remote"), [(5, 0)] * 12)
+    assert_links_are_never_joined(saved)
+
+
 def test_votes_for_a_hub_are_counted_before_they_travel(graph, saved):
     star = graph(both_ways((1_000, spoke) for spoke in range(200)))
     levels = communities.modularity_communities(star).select("level", "n_members").collect()
