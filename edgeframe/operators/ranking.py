@@ -129,10 +129,12 @@ def pagerank(edges: DataFrame, digits: int = 8, max_passes: int = 200, start: Da
         return materialize(ranks)
 
 
+@frees_scratch
 def pagerank_passes(edges: DataFrame, passes: int) -> DataFrame:
     """``id`` and ``rank`` of every vertex after exactly ``passes`` passes from rank 1."""
-    with laid_out(rank_links(edges)) as layout:
-        return repeat(starting_ranks(layout), lambda ranks: rank_pass(layout, ranks).drop("change"), passes)
+    with rank_blocks(edges) as blocks:
+        ranks, _ = blocks.run(rank_loop(), RANKS_SCHEMA, passes)
+        return materialize(ranks)
 
 
 def pagerank_steps(edges: DataFrame, steps: int = 1) -> DataFrame:

@@ -125,3 +125,9 @@ def test_votes_for_a_hub_are_counted_before_they_travel(graph, saved):
     levels = communities.modularity_communities(star).select("level", "n_members").collect()
     assert max(levels).n_members == 201
     assert_links_are_never_joined(saved)
+
+
+def test_fixed_rank_passes_weigh_repeated_edges(graph, saved):
+    ranks = ranking.pagerank_passes(graph([(1, 2)] * 300 + [(1, 3)] * 100), 1)
+    assert dict(ranks.collect()) == pytest.approx({1: 0.15, 2: 0.7875, 3: 0.3625})
+    assert_links_are_never_joined(saved)
