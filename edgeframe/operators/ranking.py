@@ -13,19 +13,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgeframe.operators.edges import clean_edges, links, reverse_edges, vertices
+from edgeframe.operators.edges import clean_edges, links, vertices
 from edgeframe.support.blocks import Block, BlockGraph, Columns, Loop, in_blocks
 from edgeframe.support.ordering import with_offsets
-from edgeframe.support.passes import (
-    PASSES_PER_SAVE,
-    LinkLayout,
-    LoopState,
-    check_passes,
-    laid_out,
-    repeat,
-    with_own_links,
-)
-from edgeframe.support.scratch import frees_scratch, materialize
+from edgeframe.support.passes import LinkLayout, check_passes, laid_out, repeat, with_own_links
+from edgeframe.support.scratch import ScratchTable, frees_scratch, materialize
 from edgeframe.support.skew import hot_keys, salted_join
 
 log = logging.getLogger(__name__)
@@ -173,26 +165,26 @@ def hubs_and_authorities(edges: DataFrame, passes: int = 10) -> DataFrame:
     """Kleinberg's ``hub`` and ``authority`` scores per ``id``, each scaled to a maximum of 1.
 
     A pass sums hub scores into the authorities they link to, and those back into the hubs. The sums are linear, so
-    scaling can wait until a result is saved, which is soon enough to rule out overflow.
+    each can be scaled by the largest score that went into it, which rules out overflow, and to 1 only at the end.
     """
     check_passes(passes)
 
-    def summed(layout: LinkLayout, scores: DataFrame) -> DataFrame:
-        return layout.send(scores).groupBy(F.col("dst").alias("id")).agg(F.sum("score").alias("score"))
-
-    def saved_and_scaled(scores: DataFrame, state: LoopState) -> DataFrame:
-        table = state.save(scores, top=F.max("score"))
-        return table.rows.withColumn("score", F.col("score") / (table.metrics["top"] or 1.0))
-
-    follows = materialize(links(edges))
-    ids = vertices(follows)
-    with laid_out(follows) as forward, laid_out(reverse_edges(follows)) as backward:
-        hubs, saved_authorities = ids.withColumn("score", F.lit(1.0)), LoopState()
-        for number in range(1, passes + 1):
-            authorities = summed(forward, hubs)
-            if number == passes or 2 * number % PASSES_PER_SAVE == 0:
-                authorities = saved_and_scaled(authorities, saved_authorities)
-            hubs = summed(backward, authorities)
-        hubs = saved_and_scaled(hubs, LoopState())
-    scored = ids.join(hubs.toDF("id", "hub"), "id", "left").join(authorities.toDF("id", "authority"), "id", "left")
-    return scored.fillna(0.0, ["hub", "authority"])
+    def send(block: Block, state: tuple) -> tuple[tuple, Iterator]:
+        n_left, scores, _ = state
+        top, messages = scores.max(initial=0), block.send(scores, backward=n_left % 2 == 1)
+        return (n_left, scores if n_left == 1 else None), ((top, message) for message in messages)
+
+    def update(block: Block, kept: tuple, arrived: list) -> tuple[tuple, bool]:
+        (n_left, earlier), (tops, messages) = kept, zip(*arrived)
+        return (n_left - 1, block.sums(messages, backward=n_left % 2 == 1) / (max(tops) or 1.0), earlier), True
+
+    loop = Loop(
+        start=lambda block, given: (2 * passes, np.ones(len(block.ids)), None),
+        send=send,
+        update=update,
+        finish=lambda block, state: {"id": block.ids, "hub": state[1], "authority": state[2]},
+    )
+    with in_blocks(links(edges), edges.count()) as blocks:
+        scores, _ = blocks.run(loop, "id bigint, hub double, authority double", 2 * passes)
+        saved = ScratchTable(scores, hub=F.max("hub"), authority=F.max("authority"))
+    return saved.rows.withColumns({name: F.col(name) / (top or 1.0) for name, top in saved.metrics.items()})

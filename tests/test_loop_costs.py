@@ -131,3 +131,9 @@ def test_fixed_rank_passes_weigh_repeated_edges(graph, saved):
     ranks = ranking.pagerank_passes(graph([(1, 2)] * 300 + [(1, 3)] * 100), 1)
     assert dict(ranks.collect()) == pytest.approx({1: 0.15, 2: 0.7875, 3: 0.3625})
     assert_links_are_never_joined(saved)
+
+
+def test_hubs_and_authorities_use_one_packing_both_ways(graph, saved):
+    scores = ranking.hubs_and_authorities(graph([(1, 3), (2, 3), (2, 4)]), passes=1)
+    assert_rows(scores, [(1, 2 / 3, 0.0), (2, 1.0, 0.0), (3, 0.0, 1.0), (4, 0.0, 0.5)])
+    assert_links_are_never_joined(saved)
