@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from edgeframe.learning.embeddings import vertex_embeddings
-from edgeframe.operators import cohesion, communities, estimates, profile, ranking
+from edgeframe.operators import cohesion, communities, distances, estimates, profile, ranking
 from edgeframe.plans import jobs, sharding
 from edgeframe.support.scratch import ScratchTable
 from tests import brute_force
