@@ -4,15 +4,18 @@ Both let vertices adopt the label of whoever has the smallest hash nearby. Hashe
 a chain, so a path of length n takes about log(n) contractions, or log(n) squared passes for strong components.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.functions.pairs import each_of, record
 from edgeframe.operators.adjacency import degrees
-from edgeframe.operators.edges import links, undirected_edges, vertices
+from edgeframe.operators.edges import hot_vertices, links, undirected_edges, vertices, without_loops
 from edgeframe.operators.undirected import arcs
+from edgeframe.support.blocks import Block, Columns, Loop, in_blocks
 from edgeframe.support.frames import literal_table, union_all
 from edgeframe.support.passes import LinkLayout, LoopState, chain, laid_out, with_own_links
 from edgeframe.support.scratch import ScratchTable, frees_scratch, materialize
@@ -20,6 +23,11 @@ from edgeframe.support.skew import attach, hot_keys, salted_join
 
 _PASSES_PER_SHORTCUT = 5
 
+# These decide only how much of a graph is merged ahead of the full search. A pivot's number fits in one byte.
+_MAX_PIVOTS = 255
+_PIVOT_PASSES = 20
+_EDGES_TO_CHOOSE_PIVOTS = 500_000
+
 
 def _first_by_hash(label: Column, seed: int) -> Column:
     """Aggregate: the non-null ``label`` with the smallest hash."""
@@ -81,8 +89,12 @@ def strong_components(edges: DataFrame) -> DataFrame:
     Each vertex learns the first vertex that reaches it and the first that it reaches. If they are the same, it lies
     in that vertex's component. Members of one component always agree on both, so links between vertices that
     disagree are dropped, and the search goes on in all remaining pieces at once.
+
+    Most links of a social graph lie in one component. Its bulk is found more cheaply and first merged into one vertex.
     """
-    all_links = materialize(links(edges))
+    merges = _merges_into_pivots(edges)
+    contracted = attach(without_loops(edges), merges.rows, ["src", "dst"], hot_vertices(edges))
+    all_links = materialize(links(contracted.select("label_src", "label_dst").toDF("src", "dst")))
     hot = hot_keys(all_links, "src", "dst")
     live = LoopState(all_links)
     found = [_no_labels(edges)]
@@ -94,12 +106,52 @@ def strong_components(edges: DataFrame) -> DataFrame:
         agreed = labelled.where("ancestor_src = ancestor_dst and descendant_src = descendant_dst")
         live.save(agreed.select("src", "dst"))
 
-    labels = materialize(_label_all(edges, union_all(*found)))
+    finals = union_all(*found).toDF("label", "final")
+    followed = salted_join(_label_all(edges, merges.rows), finals, ["label"], hot_keys(merges, "label"), "left")
+    labels = materialize(followed.select("id", F.coalesce("final", "label").alias("label")))
     leaving = attach(all_links, labels, ["src", "dst"], hot).where(F.col("label_src") != F.col("label_dst"))
     exits = leaving.select(F.col("src").alias("id")).distinct().withColumn("is_exit", F.lit(True))
     return name_groups(labels.join(exits, "id", "left"), "component", is_closed=F.count("is_exit") == 0)
 
 
+def _merges_into_pivots(edges: DataFrame) -> ScratchTable:
+    """Each linked ``id`` with a ``label`` from its strong component: a busy vertex near it both ways, or else itself.
+
+    Every vertex learns the busiest pivot that reaches it and the busiest that it reaches. Only news travels.
+    """
+    n_edges = edges.count()
+    sample = without_loops(edges).sample(_EDGES_TO_CHOOSE_PIVOTS / max(n_edges, _EDGES_TO_CHOOSE_PIVOTS), seed=0)
+    busiest = degrees(sample).orderBy((F.col("in_degree") * F.col("out_degree")).desc(), F.desc("degree"), "id")
+    pivots = np.array([row.id for row in reversed(busiest.limit(_MAX_PIVOTS).collect())], np.int64)
+
+    def start(block: Block, given: Columns) -> tuple:
+        numbers = np.zeros((2, len(block.ids)), np.uint8)
+        _, places, ranks = np.intersect1d(block.ids, pivots, return_indices=True)
+        numbers[:, places] = ranks + 1
+        return numbers, numbers
+
+    def send(block: Block, state: tuple) -> tuple[tuple, Iterator]:
+        numbers, (along, against) = state
+        return (numbers, None), zip(block.send(along, np.maximum), block.send(against, np.maximum, backward=True))
+
+    def update(block: Block, kept: tuple, messages: list) -> tuple[tuple, bool]:
+        earlier, heard = kept[0], np.zeros((2, len(block.ids)), np.uint8)
+        for way, arrived in enumerate(zip(*messages)):
+            block.receive(arrived, heard[way], np.maximum, backward=way == 1)
+        news = heard * (heard > earlier)
+        return (np.maximum(earlier, heard), news), bool(news.any())
+
+    def finish(block: Block, state: tuple) -> Columns:
+        (ancestors, descendants), labels = state[0], block.ids.copy()
+        merged = (ancestors == descendants) & (ancestors > 0)
+        labels[merged] = pivots[ancestors[merged] - 1]
+        return {"id": block.ids, "label": labels}
+
+    with in_blocks(links(edges), n_edges) as blocks:
+        merges, _ = blocks.run(Loop(start, send, update, finish), "id bigint, label bigint", _PIVOT_PASSES)
+        return ScratchTable(merges)
+
+
 def _without_dead_ends(live: DataFrame, hot: list[int]) -> DataFrame:
     """Drop the links of pure sources and pure sinks, which lie on no cycle."""
     inner = degrees(live).where((F.col("in_degree") > 0) & (F.col("out_degree") > 0)).select("id")
