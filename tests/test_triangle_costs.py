@@ -23,3 +23,10 @@ def test_triangles_on_changed_pairs_intersect_lists(spark, graph):
     found, n_bytes = shuffled(spark, lambda: triangles.triangles_on(wanted, others).collect())
     assert sorted(found) == sorted(tuple(sorted((a, b, c))) for a, b in PAIRS[::5] for c in around[a] & around[b])
     assert n_bytes / len(ROWS) < 60
+
+
+def test_a_truss_lists_its_triangles_without_joining_all_degrees(spark, graph):
+    edges = graph(circles(1, 5_000, 6))
+    found, n_bytes = shuffled(spark, lambda: cohesion.triangle_truss(edges).collect())
+    assert not found
+    assert n_bytes / 30_000 < 70
