@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from edgeframe.functions.pairs import ordered_pair, ordered_triple
 from edgeframe.operators.changes import adds
 from edgeframe.operators.edges import undirected_edges
-from edgeframe.operators.triangles import sides, triangles_on
+from edgeframe.operators.triangles import sides, triangles_around
 from edgeframe.operators.undirected import arcs
 from edgeframe.plans.edge_store import EdgeStore
 from edgeframe.plans.refresh import StoredDegrees
@@ -87,11 +87,11 @@ class NewTriangles(StreamJob):
         old = self._arcs.read(0, only=earliest.select("a", "b"))
         new = materialize(earliest.join(old, ["a", "b"], "left_anti"))
         self._arcs.write_changes(version, arcs(new, "a", "b"))
-        around = self._arcs.read(version, only=arcs(new, "a", "b").select("a").distinct())
-        pairs = materialize(around.select(*ordered_pair("a", "b"), "added_at").distinct())
-        found = ScratchTable(triangles_on(new.select("a", "b"), pairs).distinct())
-        hot = hot_keys(found, "a", "b", "c")
-        timed = salted_join(sides(found.rows), pairs.dropna(subset=["added_at"]), ["a", "b"], hot)
+        around = materialize(self._arcs.read(version, only=arcs(new, "a", "b").select("a").distinct()))
+        neighbors = around.select("a", "b").toDF("id", "neighbor")
+        found = ScratchTable(triangles_around(new.select("a", "b"), neighbors).distinct())
+        added = around.dropna(subset=["added_at"]).select(*ordered_pair("a", "b"), "added_at").distinct()
+        timed = salted_join(sides(found.rows), added, ["a", "b"], hot_keys(found, "a", "b", "c"))
         closed = timed.groupBy(*ordered_triple("a", "b", "opposite")).agg(
             F.count("*").alias("n_new_sides"), F.max("added_at").alias("closed_at")
         )

@@ -30,3 +30,13 @@ def test_a_truss_lists_its_triangles_without_joining_all_degrees(spark, graph):
     found, n_bytes = shuffled(spark, lambda: cohesion.triangle_truss(edges).collect())
     assert not found
     assert n_bytes / 30_000 < 70
+
+
+def test_a_stream_batch_reads_its_neighbourhoods_once(spark, tmp_path):
+    _, _, _, _, *times = next(row for row in made_up.odd_tables()["edge_changes"] if None not in row)
+    adds = [(number, a, b, "add", *times) for number, (a, b) in enumerate(PAIRS[::5])]
+    tables = {"follow_edges": sorted(set(PAIRS) - set(PAIRS[::5])), "edge_changes": adds}
+    folder, around = made_up.write_tables(tmp_path, tables), neighbors_in(PAIRS)
+    found, n_bytes = shuffled(spark, lambda: streams.stream_new_triangles(spark, folder).collect())
+    assert sum(row.n_new_sides for row in found) == sum(len(around[a] & around[b]) for a, b in PAIRS[::5])
+    assert n_bytes / len(PAIRS) < 300
