@@ -22,3 +22,12 @@ def test_follow_suggestions_shuffle_a_few_bytes_per_path(spark, graph):
     found, n_bytes = shuffled(spark, lambda: recommendations.recommend_follows(graph(rows)).collect())
     assert sorted(found) == top_ten(paths)
     assert n_bytes / len(paths) < 7
+
+
+def test_accounts_followed_together_shuffle_a_few_bytes_per_path(spark, graph):
+    rows = circles(1, 2_000, 15)
+    followed = Graph(rows).followed
+    paths = [(dst, other) for src, dst in rows for other in followed[src] if other != dst]
+    found, n_bytes = shuffled(spark, lambda: recommendations.also_followed(graph(rows)).collect())
+    assert sorted(found) == top_ten(paths)
+    assert n_bytes / len(paths) < 7
