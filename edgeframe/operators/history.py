@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from edgeframe.functions.pairs import each_of, ordered_pair, record
 from edgeframe.functions.time import period_number
 from edgeframe.operators.changes import ADD, is_valid_change
-from edgeframe.operators.edges import clean_edges, links
+from edgeframe.operators.edges import DOWNWARD, UPWARD, clean_edges, pair_directions, undirected_edges
 from edgeframe.operators.triangles import list_triangles
 from edgeframe.operators.undirected import UndirectedGraph
 from edgeframe.support.frames import union_all
@@ -56,21 +56,29 @@ def daily_growth(edges: DataFrame, changes: DataFrame) -> DataFrame:
 
     It has ``n_vertices``, ``n_links``, ``n_friendships`` and ``n_triangles``, and ``n_gained`` and ``n_lost`` links
     since the row before. No day's graph is built: each link, vertex, pair and triangle is found once, with the days on
-    which it comes and goes, and those steps are summed.
+    which it comes and goes, and those steps are summed. A pair that no change names has no history to work out.
     """
     dated = changes.where(is_valid_change()).withColumn("day", period_number("changed_at", timedelta(days=1)))
     last_is_add = F.max(record(at="changed_at", change="change_id", on=F.col("op") == ADD)).on.alias("on")
     decided = dated.where(F.col("src") != F.col("dst")).groupBy(*_EDGE, "day").agg(last_is_add)
-    first = links(edges).withColumns({"day": F.lit(_SNAPSHOT_DAY), "on": F.lit(True)})
+    changed = undirected_edges(dated).withColumn("changed", F.lit(True))
+    pairs = materialize(pair_directions(edges).join(changed, ["a", "b"], "left"))
+    pairs = pairs.withColumn("day", F.lit(_SNAPSHOT_DAY))
+    steady = pairs.where(F.col("changed").isNull()).select("a", "b", "day", F.bit_count("ways").alias("step"))
+    up, down = (F.col("ways").bitwiseAND(way) != 0 for way in (UPWARD, DOWNWARD))
+    each_way = each_of(record(src="a", dst="b", on=up), record(src="b", dst="a", on=down))
+    first = pairs.where(F.col("changed")).select(each_way, "day").where(F.col("on"))
     link_steps = materialize(_steps(union_all(first, decided), _EDGE, F.col("on")))
 
-    by_vertex = _running_totals(link_steps.withColumn("id", F.explode(F.array(*_EDGE))), ["id"])
+    all_steps = union_all(link_steps, steady.toDF(*_EDGE, "day", "step"))
+    by_vertex = _running_totals(all_steps.withColumn("id", F.explode(F.array(*_EDGE))), ["id"])
     by_pair = materialize(_running_totals(link_steps.select("*", *ordered_pair(*_EDGE)), ["a", "b"]))
+    steady_friends = steady.where(F.col("step") == 2).withColumn("step", F.lit(1))
     steps = {
         "n_vertices": _steps(by_vertex, ["id"], F.col("total") > 0),
-        "n_links": link_steps,
-        "n_friendships": _steps(by_pair, ["a", "b"], F.col("total") == 2),
-        "n_triangles": _triangle_steps(_steps(by_pair, ["a", "b"], F.col("total") > 0)),
+        "n_links": all_steps,
+        "n_friendships": union_all(_steps(by_pair, ["a", "b"], F.col("total") == 2), steady_friends),
+        "n_triangles": _triangle_steps(_steps(by_pair, ["a", "b"], F.col("total") > 0), steady.select("a", "b")),
     }
     named = [rows.select("day", F.col("step").alias(name)) for name, rows in steps.items()]
     stacked = union_all(dated.select("day"), *named)
@@ -93,14 +101,15 @@ def _running_totals(steps: DataFrame, key: list[str]) -> DataFrame:
     return net.select(*key, "day", F.sum("net").over(Window.partitionBy(*key).orderBy("day")).alias("total"))
 
 
-def _triangle_steps(tie_steps: DataFrame) -> DataFrame:
-    """A triangle exists while a span of each of its sides does."""
+def _triangle_steps(tie_steps: DataFrame, steady: DataFrame) -> DataFrame:
+    """A triangle exists while a span of each of its sides does. ``steady`` pairs always exist and carry no spans."""
     until = F.lead("day", default=_NEVER).over(Window.partitionBy("a", "b").orderBy("day"))
     opened = tie_steps.withColumn("until", until).where(F.col("step") == 1)
     spans = F.sort_array(F.collect_list(F.struct("day", "until"))).alias("spans")
-    listed = list_triangles(UndirectedGraph(opened.groupBy("a", "b").agg(spans)), "spans")
+    listed = list_triangles(UndirectedGraph(union_all(opened.groupBy("a", "b").agg(spans), steady)), "spans")
+    always = F.array(record(day=F.lit(_SNAPSHOT_DAY), until=F.lit(_NEVER)))
     for side in ("ab", "ac", "bc"):
-        listed = listed.withColumn(side, F.explode(side))
+        listed = listed.withColumn(side, F.explode(F.coalesce(side, always)))
     since, until = F.greatest("ab.day", "ac.day", "bc.day"), F.least("ab.until", "ac.until", "bc.until")
     steps = each_of(record(day=since, step=F.lit(1)), record(day=until, step=F.lit(-1)))
     return listed.where(since < until).select(steps)

@@ -64,31 +64,40 @@ def triangle_fans(graph: UndirectedGraph) -> DataFrame:
     return met.select("u", "v", F.array_intersect("u_later", "v_later").alias("thirds"))
 
 
-def list_triangles(graph: UndirectedGraph, attribute: str | None = None) -> DataFrame:
-    """Each triangle as ``a < b < c``. With ``attribute``, that column of its sides comes as ``ab``, ``ac``, ``bc``.
+def _closed_with_sides(graph: UndirectedGraph, side: Column) -> DataFrame:
+    """Each triangle ``u``, ``v``, ``w`` with the ``side`` values ``uv``, ``uw`` and ``vw``.
 
-    Neighbours are then kept in one list per value, so an intersection knows its sides without looking them up. That
-    suits an attribute with few values around any one vertex.
+    Where lists are too long to search, neighbours are kept in one list per value, so an intersection knows its sides.
     """
-    if not attribute:
-        closed = triangle_fans(graph).select("u", "v", F.explode_outer("thirds").alias("w")).dropna()
-        return closed.select(*ordered_triple("u", "v", "w"))
-
-    by_value = _pointed(graph, F.col(attribute).alias("side")).groupBy("id", "side")
-    listed = by_value.agg(F.collect_list("later").alias("later"))
+    thirds = F.explode(F.array_intersect("u_later", "v_later")).alias("w")
+    plain = _later_lists(graph, side)
+    if (plain.metrics["longest"] or 0) <= _MAX_SEARCHED_LIST:
+        found = (F.element_at(f"{end}_side", F.array_position(f"{end}_later", F.col("w")).cast("int")) for end in "uv")
+        met = _facing_lists(graph, plain.rows, F.get("side", "place").alias("uv"))
+        return met.select("*", thirds).select("u", "v", "w", "uv", *found).toDF("u", "v", "w", "uv", "uw", "vw")
+
+    plain.drop()
+    listed = _pointed(graph, side).groupBy("id", "side").agg(F.collect_list("later").alias("later"))
     lists = materialize(listed.groupBy("id").agg(F.collect_list(F.struct("side", "later")).alias("lists")))
     opened = lists.select(F.col("id").alias("u"), "lists", F.inline("lists").alias("uv", "later"))
     opened = opened.where(F.size("lists") + F.size("later") > 2).withColumn("v", F.explode("later")).drop("later")
     met = salted_join(opened, lists.toDF("v", "v_lists"), ["v"], graph.hot)
     met = met.select("*", F.inline("lists").alias("uw", "u_later"))
     met = met.select("*", F.inline("v_lists").alias("vw", "v_later"))
-    closed = met.select("u", "v", "uv", "uw", "vw", F.explode(F.array_intersect("u_later", "v_later")).alias("w"))
+    return met.select("u", "v", "uv", "uw", "vw", thirds)
+
+
+def list_triangles(graph: UndirectedGraph, attribute: str | None = None) -> DataFrame:
+    """Each triangle as ``a < b < c``. With ``attribute``, that column of its sides comes as ``ab``, ``ac``, ``bc``."""
+    if not attribute:
+        closed = triangle_fans(graph).select("u", "v", F.explode_outer("thirds").alias("w")).dropna()
+        return closed.select(*ordered_triple("u", "v", "w"))
 
     def opposite(corner: str) -> Column:
         vertex = F.col(corner)
         return F.when(vertex == F.col("u"), F.col("vw")).when(vertex == F.col("v"), F.col("uw")).otherwise(F.col("uv"))
 
-    found = closed.select("*", *ordered_triple("u", "v", "w"))
+    found = _closed_with_sides(graph, F.col(attribute).alias("side")).select("*", *ordered_triple("u", "v", "w"))
     return found.select("a", "b", "c", opposite("c").alias("ab"), opposite("b").alias("ac"), opposite("a").alias("bc"))
 
 

@@ -40,3 +40,19 @@ def test_a_stream_batch_reads_its_neighbourhoods_once(spark, tmp_path):
     found, n_bytes = shuffled(spark, lambda: streams.stream_new_triangles(spark, folder).collect())
     assert sum(row.n_new_sides for row in found) == sum(len(around[a] & around[b]) for a, b in PAIRS[::5])
     assert n_bytes / len(PAIRS) < 300
+
+
+def test_daily_growth_works_out_no_history_for_unchanged_pairs(spark, graph):
+    _, _, _, _, *times = next(row for row in made_up.odd_tables()["edge_changes"] if None not in row)
+    changes, around = made_up.table(spark, "edge_changes", [(1, -1, -2, "add", *times)]), neighbors_in(PAIRS)
+    [day], n_bytes = shuffled(spark, lambda: history.daily_growth(graph(ROWS), changes).collect())
+    assert (day.n_vertices, day.n_links, day.n_friendships) == (3_002, len(ROWS) + 1, len(ROWS) - len(PAIRS))
+    assert 3 * day.n_triangles == sum(len(around[a] & around[b]) for a, b in PAIRS)
+    assert n_bytes / len(ROWS) < 100
+
+
+def test_long_and_short_lists_give_triangles_the_same_sides(graph, monkeypatch):
+    edges = graph(circles(1, 100, 40))
+    by_search = triangles.directed_triangles(edges).collect()
+    monkeypatch.setattr(triangles, "_MAX_SEARCHED_LIST", 1)
+    assert by_search and sorted(triangles.directed_triangles(edges).collect()) == sorted(by_search)
