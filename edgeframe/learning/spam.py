@@ -3,6 +3,7 @@
 import logging
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +12,10 @@ from edgeframe.learning.scoring import Scored, assess, fit_probability
 from edgeframe.operators.edges import pair_directions, vertices
 from edgeframe.operators.profile import link_counts
 from edgeframe.operators.undirected import UndirectedGraph
+from edgeframe.support.blocks import Columns
+from edgeframe.support.parts import Parts
 from edgeframe.support.scratch import materialize
-from edgeframe.support.skew import salted_join
+from edgeframe.support.skew import all_hot, salted_join
 
 log = logging.getLogger(__name__)
 
@@ -32,13 +35,26 @@ def account_features(edges: DataFrame) -> DataFrame:
         F.try_divide("n_triangles", pairs_among(n_neighbors)).alias("clustering"),
     )
     own = materialize(own.fillna(0.0))
-    shown = salted_join(graph.arcs, own.select("id", *_NEIGHBOR_FEATURES), ["id"], graph.hot)
-    around = shown.groupBy(F.col("neighbor").alias("id")).agg(
-        *(F.avg(name).alias(f"neighbors_{name}") for name in _NEIGHBOR_FEATURES)
-    )
+    around = _neighbor_means(graph, own.select("id", *_NEIGHBOR_FEATURES))
     return vertices(edges).join(own, "id", "left").join(around, "id", "left").fillna(0.0)
 
 
+def _neighbor_means(graph: UndirectedGraph, features: DataFrame) -> DataFrame:
+    """Per ``id``, the mean of each of its neighbours' ``features``. The sums of a hub come from many parts."""
+    names = features.drop("id").columns
+
+    def add_up(shown: Columns) -> Columns:
+        ids, places, counts = np.unique(shown["neighbor"], return_inverse=True, return_counts=True)
+        return {"id": ids, "count": counts, **{name: np.bincount(places, shown[name]) for name in names}}
+
+    parts = Parts(features.sparkSession, 2 * graph.n_pairs, graph.hot)
+    sender_at_hubs = F.when(all_hot(["neighbor"], graph.hot), F.col("id")).otherwise(0)
+    shown = salted_join(graph.arcs, features, ["id"], graph.hot).withColumn("id", sender_at_hubs)
+    shown = parts.scatter(shown, "neighbor", "id")
+    sums = parts.apply(add_up, "id bigint, count bigint" + "".join(f", {name} double" for name in names), shown=shown)
+    return sums.groupBy("id").agg(*((F.sum(name) / F.sum("count")).alias(f"neighbors_{name}") for name in names))
+
+
 def spam_scores(edges: DataFrame, reviews: DataFrame, cutoff: datetime) -> Scored:
     """``id`` and ``score``, the probability of being spam, for every vertex.
 
@@ -54,7 +70,7 @@ def spam_scores(edges: DataFrame, reviews: DataFrame, cutoff: datetime) -> Score
             F.bool_or("is_spam").alias("ever"),
         )
     )
-    reviewed = accounts.join(verdicts, "id")
+    reviewed = materialize(accounts.join(verdicts, "id"))
     examples = reviewed.dropna(subset=["early"]).withColumnRenamed("early", "label")
     score = fit_probability(examples, accounts.drop("id").columns).alias("score")
     quality = assess(reviewed.where(F.col("early").isNull()).select(score, F.col("ever").alias("label")))

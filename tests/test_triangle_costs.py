@@ -56,3 +56,12 @@ def test_long_and_short_lists_give_triangles_the_same_sides(graph, monkeypatch):
     by_search = triangles.directed_triangles(edges).collect()
     monkeypatch.setattr(triangles, "_MAX_SEARCHED_LIST", 1)
     assert by_search and sorted(triangles.directed_triangles(edges).collect()) == sorted(by_search)
+
+
+def test_the_features_of_neighbours_travel_as_columns(spark, graph):
+    rows = circles(1, 5_000, 6)
+    found, n_bytes = shuffled(spark, lambda: spam.account_features(graph(rows)).collect())
+    own, around = {row.id: row.log_unreturned for row in found}, neighbors_in(rows)
+    for row in found:
+        assert abs(row.neighbors_log_unreturned - sum(map(own.get, around[row.id])) / len(around[row.id])) < 1e-12
+    assert n_bytes / len(rows) < 106
