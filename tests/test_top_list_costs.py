@@ -31,3 +31,13 @@ def test_accounts_followed_together_shuffle_a_few_bytes_per_path(spark, graph):
     found, n_bytes = shuffled(spark, lambda: recommendations.also_followed(graph(rows)).collect())
     assert sorted(found) == top_ten(paths)
     assert n_bytes / len(paths) < 7
+
+
+def test_friend_suggestions_fetch_shared_friends_from_lists(spark, graph):
+    rows = circles(1, 2_000, 8)
+    rows += [(dst, src) for src, dst in rows]
+    friends = Graph(rows).friends
+    found, n_bytes = shuffled(spark, lambda: recommendations.recommend_friends(graph(rows), limit=5).collect())
+    assert len(found) == 10_000
+    assert all(row.mutual == sorted(friends[row.id] & friends[row.candidate]) for row in found)
+    assert n_bytes / len(rows) < 200
