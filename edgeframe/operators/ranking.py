@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeframe.operators.edges import clean_edges, links, vertices
-from edgeframe.support.blocks import Block, BlockGraph, Columns, Loop, in_blocks
+from edgeframe.support.blocks import Block, BlockGraph, Columns, Loop, compacted, expanded, in_blocks
 from edgeframe.support.ordering import with_offsets
 from edgeframe.support.passes import LinkLayout, check_passes, laid_out, repeat, with_own_links
 from edgeframe.support.scratch import ScratchTable, frees_scratch, materialize
@@ -30,6 +30,10 @@ MIN_DIGITS, MAX_DIGITS = 1, 20
 
 RANKS_SCHEMA = "id bigint, rank double"
 
+# The last binary digit of a double just below 1. Damping and rounding would never shrink a change of under four.
+_LAST_DIGIT = 2.0**-53
+_MIN_LAST_DIGITS = 4
+
 
 def check_digits(digits: int) -> None:
     """Refuse a tolerance outside 1 to 20 digits."""
@@ -77,30 +81,39 @@ def rank_loop(tolerance: float = 0.0) -> Loop:
     """Passes from the given ``rank`` of each ``id``, or else from 1, until no rank moves by ``tolerance`` or more.
 
     After the first pass, an edge carries only the change in its share. That has ever fewer digits as the ranks settle,
-    so the shuffle shrinks. A state holds the ranks, the changes yet to be sent and whether it is the first.
+    so the shuffle shrinks. So has what a rank gained since the last save, and the ranks themselves rest on disk. A
+    state holds those gains, the changes yet to be sent and whether it is the first.
     """
 
     def shares(block: Block, ranks: np.ndarray) -> np.ndarray:
         return ranks / np.maximum(block.out_weights, 1)
 
+    def to_last_digit(changes: np.ndarray) -> np.ndarray:
+        digits = np.rint(changes / _LAST_DIGIT)
+        return digits * (np.abs(digits) >= _MIN_LAST_DIGITS) * _LAST_DIGIT
+
     def start(block: Block, given: Columns) -> tuple:
-        ranks = np.ones(len(block.ids))
-        if "rank" in given:
-            _, places, rows = np.intersect1d(block.ids, given["id"], return_indices=True)
-            ranks[places] = given["rank"][rows]
-        return ranks, shares(block, ranks), True
+        ranks = block.values(given, "rank", 1.0)
+        return compacted(ranks), shares(block, ranks), True
 
     def send(block: Block, state: tuple) -> tuple[tuple, Iterator]:
-        ranks, unsent, is_first = state
-        return (ranks, None, is_first), block.send(unsent)
+        gains, unsent, is_first = state
+        return (gains, np.zeros(0), is_first), block.send(expanded(*unsent) if isinstance(unsent, tuple) else unsent)
 
     def update(block: Block, state: tuple, messages: list) -> tuple[tuple, bool]:
-        earlier, _, is_first = state
-        ranks = (BASE_RANK if is_first else earlier) + DAMPING * block.sums(messages)
-        unsent = shares(block, ranks) - shares(block, earlier)
-        return (ranks, unsent, False), bool((np.abs(ranks - earlier) >= tolerance).any())
-
-    return Loop(start, send, update, lambda block, state: {"id": block.ids, "rank": state[0]})
+        gains, _, is_first = state
+        gains, received = expanded(*gains), DAMPING * block.sums(messages)
+        changes = to_last_digit(BASE_RANK + received - gains if is_first else received)
+        gains = BASE_RANK + received if is_first else gains + changes
+        unsent = to_last_digit(shares(block, changes))
+        return (compacted(gains), unsent, False), bool((np.abs(changes) >= tolerance).any())
+
+    def settle(resting: tuple | None, state: tuple) -> tuple[tuple, tuple]:
+        gains, unsent, _ = state
+        ranks = expanded(*gains) + (expanded(*resting) if resting else 0.0)
+        return compacted(ranks), (compacted(np.zeros_like(ranks)), compacted(unsent), False)
+
+    return Loop(start, send, update, lambda block, ranks: {"id": block.ids, "rank": expanded(*ranks)}, settle)
 
 
 @frees_scratch

@@ -21,6 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeframe.support.frames import union_all
 from edgeframe.support.passes import PASSES_PER_SAVE, LoopState, check_passes, sized_for
 from edgeframe.support.scratch import ScratchTable
 
@@ -42,6 +43,7 @@ _LINKS_PER_DEAL = 1_000_000
 
 # A parcel without a sender holds a block's own state.
 _PARCELS = "block int, sender int, active boolean, content binary"
+_RESTING = -1
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,14 @@ class Block:
     outgoing: list[_Half]
     incoming: list[_Half]
 
+    def values(self, given: Columns, name: str, default: float) -> np.ndarray:
+        """Each vertex's value in the column ``name`` of the rows ``given``, or ``default`` if it has none there."""
+        values = np.full(len(self.ids), default)
+        if name in given:
+            _, places, rows = np.intersect1d(self.ids, given["id"], return_indices=True)
+            values[places] = given[name][rows]
+        return values
+
     def send(self, values: np.ndarray, combine: np.ufunc = np.add, backward: bool = False) -> Iterator[tuple]:
         """A message for each block, which carries ``values`` along the links. Sums count a link by its weight."""
         for half in self.incoming if backward else self.outgoing:
@@ -184,7 +194,9 @@ class Loop:
     update: Callable[[Block, Any, list], tuple[Any, bool]]
     """The next state, from what was kept and the messages, and whether the block asks for another pass."""
     finish: Callable[[Block, Any], Columns]
-    """The result columns for the last state, or for what ``send`` kept of it."""
+    """The result columns for the last state, or for what ``send`` kept of it; with ``settle``, for what rests."""
+    settle: Callable[[Any, Any], tuple[Any, Any]] | None = None
+    """At each save, renews what rests on disk (None at first) and the state. What rests is not shuffled in a pass."""
 
 
 @dataclass(frozen=True)
@@ -206,14 +218,17 @@ class BlockGraph:
         if passes is not None:
             check_passes(passes)
         rows, read, saved = self._given(given), _starting(loop), LoopState()
-        left, active = passes or math.inf, True
+        left, active, resting = passes or math.inf, True, []
         while left and active:
             for _ in range(min(passes_per_save, left)):
                 rows, read = self._stage(rows, read, _posting(loop, self.keys)), _updating(loop)
                 left -= 1
-            active = saved.save(self._stage(rows, read, _keeping), active=F.bool_or("active")).metrics["active"]
-            rows, read = saved.rows, lambda block, table: (_opened(table)[0], True)
-        return self._stage(rows, read, _finishing(loop), schema), bool(active)
+            saving = (_settling(loop), _keeping_apart) if loop.settle else (read, _keeping)
+            states = self._stage(union_all(rows, *resting), *saving)
+            active = saved.save(states, active=F.bool_or("active")).metrics["active"]
+            rows, read = saved.rows.where(F.isnull("sender")), lambda block, table: (_opened(table)[0], True)
+            resting = [saved.rows.where(F.col("sender") == _RESTING)] if loop.settle else []
+        return self._stage(resting[0] if resting else rows, read, _finishing(loop), schema), bool(active)
 
     def poll(self, given: DataFrame, ballot: Sequence[str], decide: Callable[..., Columns], schema: str) -> DataFrame:
         """The plan of one pass in which each link votes for its source's ``ballot``: a label and any details of it.
@@ -273,6 +288,21 @@ def _updating(loop: Loop) -> Callable:
     return update
 
 
+def _settling(loop: Loop) -> Callable:
+    def settle(block: Block, parcels: pa.Table) -> tuple[tuple, bool | None]:
+        rests = parcels["sender"].to_numpy() == _RESTING
+        (resting,) = _opened(parcels.filter(rests)) or [None]
+        state, active = _updating(loop)(block, parcels.filter(~rests))
+        return loop.settle(resting, state), active
+
+    return settle
+
+
+def _keeping_apart(key: int, block: Block, settled: tuple, active: bool | None) -> pa.Table:
+    resting, state = settled
+    return _parcels([(key, _RESTING, resting), (key, None, state)], active)
+
+
 def _finishing(loop: Loop) -> Callable:
     return lambda key, block, state, active: pa.table(loop.finish(block, state))
 

@@ -36,3 +36,12 @@ def test_edges_reach_their_blocks_as_compressed_columns(spark, graph):
     ranks, n_bytes = shuffled(spark, lambda: ranking.pagerank_passes(graph(rows), 1).collect())
     assert_rows(ranks, zip(ids, history[-1]))
     assert n_bytes / len(rows) < 20
+
+
+def test_settling_ranks_rest_on_disk_between_saves(spark, graph):
+    rows = circles(1, 20_000, 2)
+    ids, history = plain_passes(rows, 60)
+    settled = 1 + np.argmax(np.abs(np.diff(history, axis=0)).max(axis=1) < 1e-8)
+    ranks, n_bytes = shuffled(spark, lambda: ranking.pagerank(graph(rows)).collect())
+    assert dict(ranks) == pytest.approx(dict(zip(ids, history[settled])), rel=1e-12)
+    assert n_bytes / len(ids) / settled < 14
