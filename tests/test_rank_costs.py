@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from edgeframe.operators import ranking
+from edgeframe.plans.edge_store import EdgeStore
+from edgeframe.plans.refresh import StoredRanks
 from edgeframe.support import blocks
 from tests.comparing import assert_rows
 from tests.costs import circles, shuffled
@@ -45,3 +47,10 @@ def test_settling_ranks_rest_on_disk_between_saves(spark, graph):
     ranks, n_bytes = shuffled(spark, lambda: ranking.pagerank(graph(rows)).collect())
     assert dict(ranks) == pytest.approx(dict(zip(ids, history[settled])), rel=1e-12)
     assert n_bytes / len(ids) / settled < 14
+
+
+def test_stored_ranks_settle_on_few_bytes(spark, graph, tmp_path):
+    stored = StoredRanks(EdgeStore(spark, str(tmp_path)).create(graph(circles(1, 20_000, 2))))
+    _, n_bytes = shuffled(spark, stored.refresh)
+    assert stored.table.read().groupBy().sum("rank").first()[0] == pytest.approx(20_000, rel=1e-12)
+    assert n_bytes / 20_000 < 580
