@@ -68,7 +68,8 @@ class ScratchTable:
         observation = Observation()
         named = [metric.alias(name) for name, metric in metrics.items()]
         with session_settings(spark, _FREE_SHUFFLE_FILES):
-            rows.observe(observation, F.count("*").alias("_count"), *named).write.parquet(self._folder)
+            observed = rows.observe(observation, F.count("*").alias("_count"), *named)
+            observed.write.parquet(self._folder, compression="zstd")
         self.metrics = dict(observation.get)
         self.count = self.metrics.pop("_count")
         self.rows = spark.read.schema(rows.schema).parquet(self._folder)
