@@ -5,6 +5,7 @@ import pytest
 
 from edgeframe.operators import ranking
 from edgeframe.plans.edge_store import EdgeStore
+from edgeframe.plans.jobs import PageRankJob, analyze_graph
 from edgeframe.plans.refresh import StoredRanks
 from edgeframe.support import blocks
 from tests.comparing import assert_rows
@@ -54,3 +55,9 @@ def test_stored_ranks_settle_on_few_bytes(spark, graph, tmp_path):
     _, n_bytes = shuffled(spark, stored.refresh)
     assert stored.table.read().groupBy().sum("rank").first()[0] == pytest.approx(20_000, rel=1e-12)
     assert n_bytes / 20_000 < 580
+
+
+def test_the_pagerank_job_settles_on_few_bytes(spark, graph):
+    (report,), n_bytes = shuffled(spark, lambda: analyze_graph(graph(circles(1, 20_000, 2)), [PageRankJob()]))
+    assert report.n_rows == 20_000
+    assert n_bytes / 20_000 < 580
