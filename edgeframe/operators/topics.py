@@ -8,15 +8,18 @@ import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.functions.pairs import each_of, record
-from edgeframe.operators.edges import links, vertices
-from edgeframe.operators.ranking import BASE_RANK, DAMPING, share_links
+from edgeframe.operators.edges import edge_ends, links
+from edgeframe.operators.ranking import BASE_RANK, DAMPING, rank_blocks
+from edgeframe.support.blocks import Block, BlockGraph, Columns, Loop, compacted, expanded
 from edgeframe.support.frames import literal_table, union_all
-from edgeframe.support.passes import GrowingTable, LinkLayout, LoopState, laid_out, repeat
-from edgeframe.support.scratch import frees_scratch, materialize
+from edgeframe.support.passes import GrowingTable, LinkLayout, LoopState, laid_out
+from edgeframe.support.scratch import ScratchTable, frees_scratch, materialize
+from edgeframe.support.skew import sized_join
 
 _TOPICS_PER_BATCH = 24
 
@@ -50,8 +53,9 @@ class _TopicBatch:
 
 
 def _topic_batches(edges: DataFrame, roots: DataFrame) -> Iterator[_TopicBatch]:
-    named = roots.select("topic", F.col("vertex_id").alias("id")).dropna().distinct()
-    known = materialize(named.join(vertices(edges), "id", "left_semi"))
+    named = ScratchTable(roots.select("topic", F.col("vertex_id").alias("id")).dropna().distinct())
+    found = sized_join(edge_ends(edges), named.rows.select("id").distinct(), named.count, "id", "left_semi").distinct()
+    known = materialize(named.rows.join(found, "id", "left_semi"))
     sizes = remaining = known.groupBy("topic").count()
     while batch := dict(remaining.orderBy("topic").limit(_TOPICS_PER_BATCH).collect()):
         yield _TopicBatch(known, batch)
@@ -65,22 +69,40 @@ def topic_pagerank(edges: DataFrame, roots: DataFrame, passes: int = 20) -> Data
     A topic's k roots start at 1/k and regain 0.15/k in each pass; all other score comes along the edges.
     """
     scores = [literal_table(edges.sparkSession, [], "topic string, id bigint, score double")]
-    with laid_out(share_links(edges), _TOPICS_PER_BATCH) as layout:
-        scores += [_spread_scores(layout, batch, passes) for batch in _topic_batches(edges, roots)]
+    if batches := list(_topic_batches(edges, roots)):
+        with rank_blocks(edges, len(batches[0].n_roots)) as blocks:
+            scores += [_spread_scores(blocks, batch, passes) for batch in batches]
     return union_all(*scores)
 
 
-def _spread_scores(layout: LinkLayout, batch: _TopicBatch, passes: int) -> DataFrame:
+def _spread_scores(blocks: BlockGraph, batch: _TopicBatch, passes: int) -> DataFrame:
+    """A pass needs only the messages and the stakes of the roots, so the scores themselves are not kept."""
     columns = batch.columns("score")
-    start = materialize(batch.start(score=[F.lit(1 / n_roots) for n_roots in batch.n_roots.values()]))
-    regained = start.select("id", *(BASE_RANK * F.col(name) for name in columns))
-    passed_on = [(DAMPING * F.col("share") * F.col(name)).alias(name) for name in columns]
-    sums = [F.sum(name).alias(name) for name in columns]
 
-    def step(scores: DataFrame) -> DataFrame:
-        return layout.send(scores).select(F.col("dst").alias("id"), *passed_on).union(regained).groupBy("id").agg(*sums)
-
-    return batch.by_topic(repeat(start, step, passes), "score")
+    def scaled(scores: np.ndarray, factor: np.ndarray) -> np.ndarray:
+        # A vertex counts as reached by its score, which must therefore not underflow to 0 on a very long path.
+        products = scores * factor
+        products[(products == 0) & (scores > 0)] = np.finfo(float).smallest_subnormal
+        return products
+
+    def start(block: Block, given: Columns) -> tuple:
+        stakes = [np.nan_to_num(block.values(given, name, 0.0)) for name in columns]
+        return list(map(compacted, stakes)), stakes
+
+    def send(block: Block, state: tuple) -> tuple[list, Iterator]:
+        stakes, scores = state
+        share = DAMPING / np.maximum(block.out_weights, 1)
+        return stakes, zip(*(block.send(scaled(of_topic, share)) for of_topic in scores))
+
+    def update(block: Block, stakes: list, messages: list) -> tuple[tuple, bool]:
+        scores = [BASE_RANK * expanded(*stake) + block.sums(sent) for stake, sent in zip(stakes, zip(*messages))]
+        return (stakes, scores), True
+
+    loop = Loop(start, send, update, lambda block, state: {"id": block.ids, **dict(zip(columns, state[1]))})
+    stakes = batch.start(score=[F.lit(1 / n_roots) for n_roots in batch.n_roots.values()])
+    schema = ", ".join(["id bigint", *(f"{name} double" for name in columns)])
+    wide, _ = blocks.run(loop, schema, passes, stakes.withColumn("id", F.col("id").cast("long")))
+    return batch.by_topic(materialize(wide), "score").where(F.col("score") > 0)
 
 
 @frees_scratch

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from edgeframe.operators import ranking
+from edgeframe.operators import ranking, topics
 from edgeframe.plans.edge_store import EdgeStore
 from edgeframe.plans.jobs import PageRankJob, analyze_graph
 from edgeframe.plans.refresh import StoredRanks
@@ -61,3 +61,12 @@ def test_the_pagerank_job_settles_on_few_bytes(spark, graph):
     (report,), n_bytes = shuffled(spark, lambda: analyze_graph(graph(circles(1, 20_000, 2)), [PageRankJob()]))
     assert report.n_rows == 20_000
     assert n_bytes / 20_000 < 580
+
+
+def test_topic_scores_travel_as_bare_numbers(spark, graph):
+    rows = circles(1, 5_000, 4)
+    ids, history = plain_passes(rows, 20, roots=[rows[0][0]])
+    roots = spark.sql(f"SELECT 'chess' AS topic, {rows[0][0]}L AS vertex_id")
+    scores, n_bytes = shuffled(spark, lambda: topics.topic_pagerank(graph(rows), roots).collect())
+    assert_rows(scores, [("chess", vertex, score) for vertex, score in zip(ids, history[-1]) if score > 0])
+    assert n_bytes / len(ids) / 20 < 20
