@@ -11,6 +11,9 @@ from edgeframe.support.passes import LoopState
 from edgeframe.support.scratch import ScratchTable, frees_scratch, materialize
 from edgeframe.support.skew import attach, hot_keys, salted_join
 
+_STEPS_PER_LANDMARK = 16
+_STRETCH_BITS = 10
+
 
 @frees_scratch
 def spanning_forest(pairs: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ def subtrees(forest: DataFrame) -> DataFrame:
         F.when(F.col("has_parent"), onward % F.col("degree")).otherwise(onward).alias("offset"),
     )
     turns = arrivals.join(exits, ["id", "offset"], "left").select("arrival", F.coalesce("step", "arrival"))
-    toured = exits.join(_chain_ends(turns).toDF("step", "tree", "place"), "step")
+    toured = exits.join(_chain_ends(turns, are_long=True).toDF("step", "tree", "place"), "step")
     descent = F.max_by(record(id="neighbor", parent="id"), "place").alias("descent")
     ranges = toured.groupBy("tree", "number").agg(descent, F.min("place").alias("first"), F.max("place").alias("last"))
     children = ScratchTable(ranges.select("descent.*", "tree", "first", "last"))
@@ -88,7 +91,9 @@ def subtree_extremes(members: DataFrame) -> DataFrame:
 
     extremes = F.min("low").alias("low"), F.max("high").alias("high")
     children = members.where(F.col("parent").isNotNull())
-    blocks = children.withColumn("level", levels(2 * F.col("n_members")))
+    # Neighbouring steps meet in one task first, which then sends each of their blocks once.
+    stretches = children.repartition("tree", F.shiftright("last", _STRETCH_BITS))
+    blocks = stretches.withColumn("level", levels(2 * F.col("n_members")))
     blocks = blocks.groupBy("tree", "level", block_of(F.col("last")).alias("block")).agg(*extremes)
 
     start, stop = block_of(F.col("first") - 1) + 1, block_of(F.col("last") + 1)
@@ -101,13 +106,38 @@ def subtree_extremes(members: DataFrame) -> DataFrame:
     return salted_join(parts, blocks, ["key"], hot_keys(parts, "key"), also_on=block).groupBy("id").agg(*extremes)
 
 
-def _chain_ends(pointers: DataFrame) -> DataFrame:
+def _chain_ends(pointers: DataFrame, are_long: bool = False) -> DataFrame:
     """Follow pointers between ids: each ``id``, the ``target`` that points to itself, and the ``steps`` to it."""
-    state = LoopState()
-    state.save(pointers.toDF("id", "target").withColumn("steps", F.expr("bigint(id != target)")))
+    steps = pointers.toDF("id", "target").selectExpr("*", "bigint(id != target) AS steps", "id = target AS ended")
+    return _follow(steps, 0 if are_long else None).drop("ended")
+
+
+def _follow(pointers: DataFrame, seed: int | None) -> DataFrame:
+    """Double the reach of each pointer until it has ``ended``.
+
+    With a ``seed``, pointers stop at the next of some random landmarks, and only the landmarks are followed further.
+    The work per pointer then does not grow with the length of its chain.
+    """
+
+    def is_landmark(name: str) -> Column:
+        return F.lit(False) if seed is None else F.xxhash64(F.lit(seed), name) % _STEPS_PER_LANDMARK == 0
+
+    def jump(rows: DataFrame, onward: DataFrame, hot: list[int]) -> DataFrame:
+        met = salted_join(rows.drop("ended"), onward.toDF("target", "further", "more", "ended"), ["target"], hot)
+        return met.selectExpr("id", "further AS target", "steps + more AS steps", "ended")
+
+    ended = F.col("ended")
+    moving, waiting = ~ended & ~is_landmark("target"), ~ended & is_landmark("target")
+    stopped, n_waiting = [], 0
     while True:
-        reached = state.rows.select("id", "target", "steps")
-        jumped = salted_join(reached, reached.toDF("target", "further", "more"), ["target"], state.hot_keys("target"))
-        doubled = jumped.selectExpr("id", "further AS target", "steps + more AS steps", "more")
-        if not state.save(doubled, more=F.max("more")).metrics["more"]:
-            return state.rows.drop("more")
+        table = ScratchTable(pointers, moving=F.count_if(moving), waiting=F.count_if(waiting))
+        n_waiting += table.metrics["waiting"]
+        reached = union_all(*stopped, table.rows)
+        if not table.metrics["moving"]:
+            break
+        stopped.append(table.rows.where(~moving))
+        pointers = jump(table.rows.where(moving), reached, hot_keys(table, "target"))
+    if not n_waiting:
+        return reached
+    landmarks = _follow(reached.where(is_landmark("id")), seed + 1)
+    return materialize(union_all(reached.where(ended), jump(reached.where(~ended), landmarks, [])))
