@@ -116,6 +116,20 @@ def rank_loop(tolerance: float = 0.0) -> Loop:
     return Loop(start, send, update, lambda block, ranks: {"id": block.ids, "rank": expanded(*ranks)}, settle)
 
 
+def packed_rank_pass(blocks: BlockGraph, ranks: DataFrame | None) -> DataFrame:
+    """``rank_pass`` over ``rank_blocks``, from the given ``ranks`` or else from 1."""
+
+    def send(block: Block, earlier: np.ndarray) -> tuple[tuple, Iterator]:
+        return compacted(earlier), block.send(earlier / np.maximum(block.out_weights, 1))
+
+    def update(block: Block, earlier: tuple, messages: list) -> tuple[Columns, bool]:
+        rank = BASE_RANK + DAMPING * block.sums(messages)
+        return {"id": block.ids, "rank": rank, "change": np.abs(rank - expanded(*earlier))}, True
+
+    loop = Loop(lambda block, given: block.values(given, "rank", 1.0), send, update, lambda block, rows: rows)
+    return blocks.one_pass(loop, f"{RANKS_SCHEMA}, change double", ranks)
+
+
 @frees_scratch
 def pagerank(edges: DataFrame, digits: int = 8, max_passes: int = 200, start: DataFrame | None = None) -> DataFrame:
     """``id`` and ``rank`` of every vertex after the first pass that moves no rank by ``10 ** -digits`` or more.

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeframe.operators.ranking import rank_links, rank_pass, starting_ranks
+from edgeframe.operators.edges import clean_edges
+from edgeframe.operators.ranking import packed_rank_pass, rank_blocks
 from edgeframe.sources.versioned import VersionedTable
-from edgeframe.support.passes import laid_out
+from edgeframe.support.scratch import FREE_SHUFFLE_FILES
+from edgeframe.support.settings import session_settings
 
 
 class ResumablePageRank:
@@ -26,16 +28,13 @@ class ResumablePageRank:
     def run(self, edges: DataFrame, passes: int) -> None:
         """Go on from the last finished pass until ``passes`` are finished. Half-written state is ignored."""
         finished = self.finished_passes()
-        if finished >= passes:
+        if finished >= passes or clean_edges(edges).isEmpty():
             return
-        with laid_out(rank_links(edges)) as layout:
-            if not layout.n_links:
-                return
-            ranks = self._ranks.read(finished) if finished else starting_ranks(layout)
+        with rank_blocks(edges) as blocks, session_settings(edges.sparkSession, FREE_SHUFFLE_FILES):
             for pass_no in range(finished + 1, passes + 1):
-                self._ranks.write_snapshot(pass_no, rank_pass(layout, ranks))
-                ranks = self._ranks.read(pass_no)
-                entry = ranks.agg(
+                earlier = self._ranks.read(pass_no - 1).drop("change") if pass_no > 1 else None
+                self._ranks.write_snapshot(pass_no, packed_rank_pass(blocks, earlier))
+                entry = self._ranks.read(pass_no).agg(
                     F.max("change").alias("max_change"),
                     F.sum("change").alias("total_change"),
                     F.sum("rank").alias("total_rank"),

@@ -241,6 +241,10 @@ class BlockGraph:
             update=lambda block, own, messages: (decide(block, own, *block.tallies(messages)), False),
             finish=lambda block, decided: decided,
         )
+        return self.one_pass(loop, schema, given)
+
+    def one_pass(self, loop: Loop, schema: str, given: DataFrame | None = None) -> DataFrame:
+        """The plan of a single pass of a ``loop`` without ``settle``. Nothing is saved."""
         sent = self._stage(self._given(given), _starting(loop), _posting(loop, self.keys))
         return self._stage(sent, _updating(loop), _finishing(loop), schema)
 

@@ -23,7 +23,7 @@ from edgeframe.support.settings import session_settings
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Otherwise shuffle files stay until a garbage collection happens to find them, and a loop fills the disks.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
 Arguments = ParamSpec("Arguments")
 
@@ -67,7 +67,7 @@ class ScratchTable:
             scoped.append(self)
         observation = Observation()
         named = [metric.alias(name) for name, metric in metrics.items()]
-        with session_settings(spark, _FREE_SHUFFLE_FILES):
+        with session_settings(spark, FREE_SHUFFLE_FILES):
             observed = rows.observe(observation, F.count("*").alias("_count"), *named)
             observed.write.parquet(self._folder, compression="zstd")
         self.metrics = dict(observation.get)

@@ -7,6 +7,7 @@ from edgeframe.operators import ranking, topics
 from edgeframe.plans.edge_store import EdgeStore
 from edgeframe.plans.jobs import PageRankJob, analyze_graph
 from edgeframe.plans.refresh import StoredRanks
+from edgeframe.plans.resumable import ResumablePageRank
 from edgeframe.support import blocks
 from tests.comparing import assert_rows
 from tests.costs import circles, shuffled
@@ -70,3 +71,13 @@ def test_topic_scores_travel_as_bare_numbers(spark, graph):
     scores, n_bytes = shuffled(spark, lambda: topics.topic_pagerank(graph(rows), roots).collect())
     assert_rows(scores, [("chess", vertex, score) for vertex, score in zip(ids, history[-1]) if score > 0])
     assert n_bytes / len(ids) / 20 < 20
+
+
+def test_resumable_passes_travel_as_bare_numbers(spark, graph, tmp_path):
+    rows = circles(1, 5_000, 10)
+    ids, history = plain_passes(rows, 4)
+    changes = np.abs(np.diff(history, axis=0))
+    job = ResumablePageRank(spark, str(tmp_path))
+    _, n_bytes = shuffled(spark, lambda: job.run(graph(rows), passes=4))
+    assert_rows(job.log(), zip(range(1, 5), changes.max(axis=1), changes.sum(axis=1), history[1:].sum(axis=1)))
+    assert n_bytes / len(ids) / 4 < 100
