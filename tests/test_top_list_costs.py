@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 from edgeframe.operators import recommendations
+from edgeframe.support.skew import crowded_keys
 from tests.brute_force import Graph
 from tests.costs import circles, shuffled
 
@@ -41,3 +42,10 @@ def test_friend_suggestions_fetch_shared_friends_from_lists(spark, graph):
     assert len(found) == 10_000
     assert all(row.mutual == sorted(friends[row.id] & friends[row.candidate]) for row in found)
     assert n_bytes / len(rows) < 200
+
+
+def test_crowded_accounts_are_found_without_shuffling_every_key(spark):
+    hops = spark.range(200_000).selectExpr("if(id < 708, 7, xxhash64(id)) AS via")
+    found, n_bytes = shuffled(spark, lambda: crowded_keys(hops, hops, "via").rows.collect())
+    assert found == [(7, 708, 708)]
+    assert n_bytes / 200_000 < 3
