@@ -16,7 +16,7 @@ from edgeframe.operators.triangles import count_by_side
 from edgeframe.operators.two_hops import Scoring, TwoHops, best_candidates
 from edgeframe.operators.undirected import UndirectedGraph, arcs
 from edgeframe.support.ordering import sorted_lists, top_per_group, with_offsets
-from edgeframe.support.scratch import frees_scratch, materialize
+from edgeframe.support.scratch import ScratchTable, frees_scratch, materialize
 
 
 def friend_hops(graph: UndirectedGraph, own_arcs: DataFrame | None = None) -> TwoHops:
@@ -30,6 +30,17 @@ def _best_friend_candidates(graph: UndirectedGraph, limit: int, scoring: Scoring
     return best_candidates(friend_hops(graph), limit, scoring).withColumnRenamed("n_paths", "n_mutual")
 
 
+def _best_with_mutual_friends(graph: UndirectedGraph, limit: int) -> DataFrame:
+    """The paths name the shared friends, so only the pairs that share a hub have to be looked up."""
+    best = best_candidates(friend_hops(graph), limit, with_vias=True)
+    lacks_hubs = F.size("mutual") < F.col("n_mutual")
+    best = ScratchTable(best.withColumnsRenamed({"n_paths": "n_mutual", "vias": "mutual"}), any=F.bool_or(lacks_hubs))
+    if not best.metrics["any"]:
+        return best.rows
+    looked_up = mutual_friends(graph, best.rows.where(lacks_hubs).drop("n_mutual", "mutual"), "id", "candidate")
+    return best.rows.where(~lacks_hubs).unionByName(looked_up)
+
+
 def _check_limit(limit: int) -> None:
     if limit < 0:
         raise ValueError(f"limit must be 0 (all) or more, not {limit}")
@@ -40,12 +51,12 @@ def recommend_friends(edges: DataFrame, limit: int = 0, rule: FriendRule = "reci
     """``id``, ``position``, ``candidate``, ``n_mutual`` and ``mutual``, most shared friends first.
 
     Keeps ``limit`` candidates per person, or all if it is 0. With a limit, candidates are ranked on counts alone and
-    the shared friends are fetched only for those who made the list.
+    the shared friends are listed only for those who made the list.
     """
     _check_limit(limit)
     graph = friend_graph(edges, rule)
     if limit:
-        ranked = mutual_friends(graph, _best_friend_candidates(graph, limit).drop("n_mutual"), "id", "candidate")
+        ranked = _best_with_mutual_friends(graph, limit)
     else:
         offers = arcs(candidate_pairs(graph), "id", "candidate")
         placed = with_offsets(offers, ["id"], [F.desc("n_mutual"), "candidate"])

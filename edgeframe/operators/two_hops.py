@@ -19,6 +19,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,8 +89,11 @@ class Scoring:
         return materialize(second.withColumns({name: F.col(name).cast("double") for name in numbers}))
 
 
-def best_candidates(hops: TwoHops, limit: int, scoring: Scoring = Scoring()) -> DataFrame:
-    """The best ``limit`` candidates per ``id``, with ``position``, ``n_paths`` and the columns of ``scoring``."""
+def best_candidates(hops: TwoHops, limit: int, scoring: Scoring = Scoring(), with_vias: bool = False) -> DataFrame:
+    """The best ``limit`` candidates per ``id``, with ``position``, ``n_paths`` and the columns of ``scoring``.
+
+    ``with_vias`` adds the ascending ``vias`` of the paths. It leaves out hubs, so it can be shorter than ``n_paths``.
+    """
     if limit < 1:
         raise ValueError(f"limit must be positive, not {limit}")
     crowded = crowded_keys(hops.first, hops.second, "via")
@@ -105,7 +109,8 @@ def best_candidates(hops: TwoHops, limit: int, scoring: Scoring = Scoring()) ->
         tables["heads"] = hubs.heads(*requests)
     n_rows, hot = _loads(first, [second, *tags], hops.known, requests)
     with enough_partitions(first.sparkSession, n_rows, _LISTED_PATHS_PER_TASK):
-        tables["paths"] = spread_join(first, second, "via", crowded, as_lists=True).drop("via")
+        paths = spread_join(first, second, "via", crowded, as_lists=True)
+        tables["paths"] = paths if with_vias else paths.drop("via")
         if hubs:
             tables["tags"] = spread_join(beside_hubs.rows, *tags, "via", crowded, as_lists=True).drop("via")
     parts = Parts(first.sparkSession, n_rows, hot)
@@ -113,6 +118,7 @@ def best_candidates(hops: TwoHops, limit: int, scoring: Scoring = Scoring()) ->
     if hubs:
         tables["entered"] = parts.replicate(hubs.entered(), "id")
     extras = "".join(f", {name} double" for name in ("score", "priority") if name in hops.second.columns)
+    extras += ", vias array<bigint>" if with_vias else ""
     schema = f"id bigint, position bigint, candidate bigint, n_paths bigint{extras}"
     return parts.merge_tops(parts.apply(_choosing(limit), schema, **tables), scoring.order(), limit)
 
@@ -155,6 +161,13 @@ def _choosing(limit: int) -> Callable[..., Columns]:
         if "priority" in offers:
             offers["priority"][headed] = heads["priority"]
 
+    def vias_of(listed: np.ndarray, n_pairs: int, walked: np.ndarray, vias: np.ndarray) -> pa.ListArray:
+        rows = np.full(n_pairs, -1)
+        rows[listed] = np.arange(len(listed))
+        wanted = rows[walked] >= 0
+        rows, vias, _ = distinct_pairs((rows[walked[wanted]], vias[wanted]))
+        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(listed) + 1)).astype(np.int32), vias)
+
     def choose(paths: Columns, known: Columns, **of_hubs: Columns) -> Columns:
         tables = [paths, known, *(of_hubs[name] for name in ("heads", "tags") if of_hubs)]
         ids, candidates, places = distinct_pairs(*((table["id"], table["candidate"]) for table in tables))
@@ -171,7 +184,11 @@ def _choosing(limit: int) -> Callable[..., Columns]:
         allowed[excluded] = False
         compared = ("score" if "score" in offers else "n_paths", "priority")
         merits = [offers[name].round(COMPARED_DECIMALS) for name in compared if name in offers]
-        return top_rows(offers, allowed, merits, limit)
+        best = top_rows({**offers, "pair": np.arange(len(ids))}, allowed, merits, limit)
+        listed = best.pop("pair")
+        if "via" in paths:
+            best["vias"] = vias_of(listed, len(ids), walked, paths["via"])
+        return best
 
     return choose
 

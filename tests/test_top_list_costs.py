@@ -49,3 +49,12 @@ def test_crowded_accounts_are_found_without_shuffling_every_key(spark):
     found, n_bytes = shuffled(spark, lambda: crowded_keys(hops, hops, "via").rows.collect())
     assert found == [(7, 708, 708)]
     assert n_bytes / 200_000 < 3
+
+
+def test_shared_friends_come_with_the_paths(spark, graph):
+    rows = circles(1, 5_000, 2)
+    rows += [(dst, src) for src, dst in rows]
+    friends = Graph(rows).friends
+    found, n_bytes = shuffled(spark, lambda: recommendations.recommend_friends(graph(rows), limit=5).collect())
+    assert found and all(row.mutual == sorted(friends[row.id] & friends[row.candidate]) for row in found)
+    assert n_bytes / len(rows) < 90
