@@ -11,6 +11,8 @@ from edgeframe.support.passes import LoopState
 from edgeframe.support.scratch import ScratchTable, frees_scratch, materialize
 from edgeframe.support.skew import attach, hot_keys, salted_join
 
+# Landmarks take some more passes, which only pays for many steps.
+_MIN_STEPS_FOR_LANDMARKS = 50_000
 _STEPS_PER_LANDMARK = 16
 _STRETCH_BITS = 10
 
@@ -62,7 +64,8 @@ def subtrees(forest: DataFrame) -> DataFrame:
         F.when(F.col("has_parent"), onward % F.col("degree")).otherwise(onward).alias("offset"),
     )
     turns = arrivals.join(exits, ["id", "offset"], "left").select("arrival", F.coalesce("step", "arrival"))
-    toured = exits.join(_chain_ends(turns, are_long=True).toDF("step", "tree", "place"), "step")
+    places = _chain_ends(turns, are_long=2 * numbered.count >= _MIN_STEPS_FOR_LANDMARKS)
+    toured = exits.join(places.toDF("step", "tree", "place"), "step")
     descent = F.max_by(record(id="neighbor", parent="id"), "place").alias("descent")
     ranges = toured.groupBy("tree", "number").agg(descent, F.min("place").alias("first"), F.max("place").alias("last"))
     children = ScratchTable(ranges.select("descent.*", "tree", "first", "last"))
@@ -139,5 +142,6 @@ def _follow(pointers: DataFrame, seed: int | None) -> DataFrame:
         pointers = jump(table.rows.where(moving), reached, hot_keys(table, "target"))
     if not n_waiting:
         return reached
-    landmarks = _follow(reached.where(is_landmark("id")), seed + 1)
+    are_many = n_waiting // _STEPS_PER_LANDMARK >= _MIN_STEPS_FOR_LANDMARKS
+    landmarks = _follow(reached.where(is_landmark("id")), seed + 1 if are_many else None)
     return materialize(union_all(reached.where(ended), jump(reached.where(~ended), landmarks, [])))
