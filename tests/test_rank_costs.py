@@ -81,3 +81,30 @@ def test_resumable_passes_travel_as_bare_numbers(spark, graph, tmp_path):
     _, n_bytes = shuffled(spark, lambda: job.run(graph(rows), passes=4))
     assert_rows(job.log(), zip(range(1, 5), changes.max(axis=1), changes.sum(axis=1), history[1:].sum(axis=1)))
     assert n_bytes / len(ids) / 4 < 100
+
+
+@pytest.mark.parametrize("n_bits", [1, 9, 17, 25, 33, 41, 49, 57, 62, 80])
+def test_fixed_point_arrays_lose_nothing(n_bits):
+    unit = 2.0**-53
+    values = np.rint(np.random.default_rng(0).standard_cauchy(5_000) * 2.0**n_bits) * unit
+    values[1:10] = [np.nan, np.inf, -np.inf, 1e300, -1e300, 5e-324, unit / 3, 1024, -1024]
+    np.testing.assert_array_equal(blocks.expanded(*blocks.compacted(values, unit)), values, strict=True)
+
+
+def test_a_pass_reads_few_bytes_per_edge(graph):
+    rows = circles(1, 20_000, 3)
+    with ranking.rank_blocks(graph(rows)) as packed:
+        n_bytes = packed.packed.selectExpr("sum(length(content))").first()[0]
+    assert n_bytes / len(rows) < 8
+
+
+def test_stored_edges_meet_their_changes_in_one_shuffle(spark, graph, tmp_path):
+    rows = circles(1, 10_000, 3)
+    store = EdgeStore(spark, str(tmp_path)).create(graph(rows))
+    times = (f"timestamp'2025-03-01' AS {name}" for name in ("changed_at", "received_at"))
+    store.merge(graph(rows[:1]).selectExpr("1L AS change_id", "*", "'remove' AS op", *times))
+    _, once = shuffled(spark, lambda: store.edges(0).repartition("src", "dst").toArrow())
+    merged, n_bytes = shuffled(spark, lambda: store.edges().toArrow())
+    assert len(merged) == len(rows) - 1
+    assert n_bytes < 1.5 * once
+    assert_rows(store.differences(0, 1), [(*rows[0], "removed")])
