@@ -81,8 +81,8 @@ def rank_loop(tolerance: float = 0.0) -> Loop:
     """Passes from the given ``rank`` of each ``id``, or else from 1, until no rank moves by ``tolerance`` or more.
 
     After the first pass, an edge carries only the change in its share. That has ever fewer digits as the ranks settle,
-    so the shuffle shrinks. So has what a rank gained since the last save, and the ranks themselves rest on disk. A
-    state holds those gains, the changes yet to be sent and whether it is the first.
+    so the shuffle shrinks. So has what a rank gained since the last save. Each save leaves those gains on disk, and
+    they are summed only at the end. A state holds the gains, the changes yet to be sent and whether it is the first.
     """
 
     def shares(block: Block, ranks: np.ndarray) -> np.ndarray:
@@ -112,12 +112,15 @@ def rank_loop(tolerance: float = 0.0) -> Loop:
         unsent = to_last_digit(shares(block, changes))
         return (compacted(gains, _LAST_DIGIT), unsent, False), bool((np.abs(changes) >= tolerance).any())
 
-    def settle(resting: tuple | None, state: tuple) -> tuple[tuple, tuple]:
+    def settle(state: tuple) -> tuple[tuple | None, tuple]:
         gains, unsent, _ = state
-        ranks = expanded(*gains) + (expanded(*resting) if resting else 0.0)
-        return compacted(ranks), (compacted(np.zeros_like(ranks)), compacted(unsent, _LAST_DIGIT), False)
+        afresh = compacted(np.zeros_like(unsent)), compacted(unsent, _LAST_DIGIT), False
+        return gains if expanded(*gains).any() else None, afresh
 
-    return Loop(start, send, update, lambda block, ranks: {"id": block.ids, "rank": expanded(*ranks)}, settle)
+    def finish(block: Block, gains: list[tuple]) -> Columns:
+        return {"id": block.ids, "rank": sum((expanded(*part) for part in gains), np.zeros(len(block.ids)))}
+
+    return Loop(start, send, update, finish, settle)
 
 
 def packed_rank_pass(blocks: BlockGraph, ranks: DataFrame | None) -> DataFrame:

@@ -49,7 +49,6 @@ _LINKS_PER_DEAL = 1_000_000
 
 # A parcel without a sender holds a block's own state.
 _PARCELS = "block int, sender int, active boolean, content binary"
-_RESTING = -1
 
 
 @dataclass(frozen=True)
@@ -275,9 +274,9 @@ class Loop:
     update: Callable[[Block, Any, list], tuple[Any, bool]]
     """The next state, from what was kept and the messages, and whether the block asks for another pass."""
     finish: Callable[[Block, Any], Columns]
-    """The result columns for the last state, or for what ``send`` kept of it; with ``settle``, for what rests."""
-    settle: Callable[[Any, Any], tuple[Any, Any]] | None = None
-    """At each save, renews what rests on disk (None at first) and the state. What rests is not shuffled in a pass."""
+    """The result columns for the last state, or for what ``send`` kept of it; with ``settle``, for all its parts."""
+    settle: Callable[[Any], tuple[Any, Any]] | None = None
+    """At each save, splits the state into a part that rests on disk until the end, or None, and the next state."""
 
 
 @dataclass(frozen=True)
@@ -304,12 +303,17 @@ class BlockGraph:
             for _ in range(min(passes_per_save, left)):
                 rows, read = self._stage(rows, read, _posting(loop, self.keys)), _updating(loop)
                 left -= 1
-            saving = (_settling(loop), _keeping_apart) if loop.settle else (read, _keeping)
-            states = self._stage(union_all(rows, *resting), *saving)
-            active = saved.save(states, active=F.bool_or("active")).metrics["active"]
-            rows, read = saved.rows.where(F.isnull("sender")), lambda block, table: (_opened(table)[0], True)
-            resting = [saved.rows.where(F.col("sender") == _RESTING)] if loop.settle else []
-        return self._stage(resting[0] if resting else rows, read, _finishing(loop), schema), bool(active)
+            states = self._stage(rows, read, _settling(loop, len(resting)) if loop.settle else _keeping)
+            table = ScratchTable(states, active=F.bool_or("active"), n_parts=F.count("sender"))
+            if table.metrics["n_parts"]:
+                resting.append(table.rows.where(F.isnotnull("sender")))
+            else:
+                saved.adopt(table)
+            active = table.metrics["active"]
+            rows, read = table.rows.where(F.isnull("sender")), lambda block, parcels: (_opened(parcels)[0], True)
+        if loop.settle:
+            rows, read = union_all(rows.where(F.lit(False)), *resting), lambda block, parts: (_opened(parts), True)
+        return self._stage(rows, read, _finishing(loop), schema), bool(active)
 
     def poll(self, given: DataFrame, ballot: Sequence[str], decide: Callable[..., Columns], schema: str) -> DataFrame:
         """The plan of one pass in which each link votes for its source's ``ballot``: a label and any details of it.
@@ -373,19 +377,14 @@ def _updating(loop: Loop) -> Callable:
     return update
 
 
-def _settling(loop: Loop) -> Callable:
-    def settle(block: Block, parcels: pa.Table) -> tuple[tuple, bool | None]:
-        rests = parcels["sender"].to_numpy() == _RESTING
-        (resting,) = _opened(parcels.filter(rests)) or [None]
-        state, active = _updating(loop)(block, parcels.filter(~rests))
-        return loop.settle(resting, state), active
-
-    return settle
+def _settling(loop: Loop, part_no: int) -> Callable:
+    """A resting part has its number in place of a sender, which keeps the parts in order."""
 
+    def settle(key: int, block: Block, state: Any, active: bool | None) -> pa.Table:
+        part, state = loop.settle(state)
+        return _parcels([(key, None, state), *([] if part is None else [(key, part_no, part)])], active)
 
-def _keeping_apart(key: int, block: Block, settled: tuple, active: bool | None) -> pa.Table:
-    resting, state = settled
-    return _parcels([(key, _RESTING, resting), (key, None, state)], active)
+    return settle
 
 
 def _finishing(loop: Loop) -> Callable:

@@ -9,6 +9,7 @@ from edgeframe.plans.jobs import PageRankJob, analyze_graph
 from edgeframe.plans.refresh import StoredRanks
 from edgeframe.plans.resumable import ResumablePageRank
 from edgeframe.support import blocks
+from edgeframe.support.scratch import ScratchTable
 from tests.comparing import assert_rows
 from tests.costs import circles, shuffled
 from tests.made_up import HIGHEST, LOWEST
@@ -108,3 +109,22 @@ def test_stored_edges_meet_their_changes_in_one_shuffle(spark, graph, tmp_path):
     assert len(merged) == len(rows) - 1
     assert n_bytes < 1.5 * once
     assert_rows(store.differences(0, 1), [(*rows[0], "removed")])
+
+
+def test_settled_ranks_are_not_saved_again(graph, monkeypatch):
+    # The ranks of the pure sinks are final after two passes, while the pair beside them takes over a hundred.
+    rng = np.random.default_rng(0)
+    rows = [*zip(rng.integers(10, 1_000, 30_000).tolist(), rng.integers(-5_000, 0, 30_000).tolist())]
+    rows += [(1, 2), (2, 3), (3, 2)]
+    save, sizes = ScratchTable.__init__, []
+
+    def save_and_measure(table, rows, **metrics):
+        save(table, rows, **metrics)
+        if "active" in metrics:
+            sizes.append(table.rows.selectExpr("sum(length(content))").first()[0])
+
+    monkeypatch.setattr(ScratchTable, "__init__", save_and_measure)
+    ids, history = plain_passes(rows, 21)
+    ranks = ranking.pagerank(graph(rows), max_passes=21).collect()
+    assert dict(ranks) == pytest.approx(dict(zip(ids, history[-1])), rel=1e-12)
+    assert max(sizes[1:]) < sizes[0] / 4
